@@ -13,6 +13,7 @@ from cnpjflow.operators import learning as ML
 from cnpjflow.operators import resolution as RS
 from cnpjflow.operators import similarity as SIM
 from cnpjflow.operators.history import current_establishments
+from cnpjflow.plans import duck
 from cnpjflow.plans.common import NEWEST
 from cnpjflow.sources.registry import load_registry, read_municipios, read_table
 
@@ -144,3 +145,106 @@ def closure_risk_score(spark: SparkSession, tables: str) -> DataFrame:
     reg = load_registry(spark, tables)
     releases = sorted(r[0] for r in reg.estabelecimentos.select(RELEASE_COL).distinct().collect())
     return ML.closure_risk(reg.estabelecimentos, reg.empresas, reg.socios, releases)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views) that the tests compare jobs with.
+
+ACTIVE_BY_CITY_ACTIVITY_SQL = f"""SELECT c.municipio, c.cnae_fisc_prin, m.nome AS municipio_nome, m.uf AS municipio_uf,
+       count(*) AS active_establishments, count(DISTINCT c.cnpj_basico) AS active_companies
+FROM {duck.CURRENT_EST} c LEFT JOIN municipios m ON m.codigo = c.municipio
+WHERE c.situ_cad = '02' GROUP BY ALL"""
+
+COMPANY_PROFILE_SQL = f"""WITH c AS {duck.CURRENT_EMP},
+b AS (SELECT cnpj_basico, count(*) AS establishments, count(*) FILTER (WHERE situ_cad = '02') AS active_establishments,
+             count(DISTINCT upper(uf)) AS states, max(municipio) FILTER (WHERE cnpj_ordem = '0001') AS head_office_municipio
+      FROM {duck.CURRENT_EST} GROUP BY cnpj_basico),
+lm AS (SELECT cnpj_basico, max(ref_month) AS m FROM socios GROUP BY cnpj_basico),
+p AS (SELECT s.cnpj_basico, count(DISTINCT (s.id_socio, s.nom_socio, s.cnpj_cpf_socio)) AS partners
+      FROM socios s JOIN lm ON lm.cnpj_basico = s.cnpj_basico AND lm.m = s.ref_month GROUP BY s.cnpj_basico)
+SELECT c.cnpj_basico, c.razao_soc, c.nat_jurid, c.porte_empresa, c.capital_social,
+       {duck.capital('c.capital_social')} AS capital_value,
+       coalesce(b.establishments, 0) AS establishments, coalesce(b.active_establishments, 0) AS active_establishments,
+       coalesce(b.states, 0) AS states, b.head_office_municipio, coalesce(p.partners, 0) AS partners
+FROM c LEFT JOIN b USING (cnpj_basico) LEFT JOIN p USING (cnpj_basico)"""
+
+LARGEST_CHAINS_SQL = f"""SELECT (row_number() OVER (ORDER BY n DESC, cnpj_basico))::INTEGER AS rank, cnpj_basico,
+       n AS active_establishments, cities
+FROM (SELECT cnpj_basico, count(*) AS n, count(DISTINCT municipio) AS cities FROM {duck.CURRENT_EST}
+      WHERE situ_cad = '02' GROUP BY cnpj_basico)
+ORDER BY n DESC, cnpj_basico LIMIT 100"""
+
+PARTNERS_MANY_SQL = f"""SELECT partner_name, partner_doc, count(DISTINCT cnpj_basico) AS companies FROM (
+  SELECT trim(regexp_replace(upper({duck.fold('nom_socio')}), ' +', ' ', 'g'), ' ') AS partner_name,
+         cnpj_cpf_socio AS partner_doc, cnpj_basico
+  FROM socios WHERE id_socio = '2')
+WHERE partner_name <> '' AND partner_doc IS NOT NULL AND partner_doc <> ''
+GROUP BY ALL HAVING count(DISTINCT cnpj_basico) >= 3"""
+
+SHARED_EMAILS_SQL = """SELECT e AS email_norm, count(DISTINCT cnpj_basico) AS companies,
+       count(DISTINCT (cnpj_basico, cnpj_ordem)) AS establishments
+FROM (SELECT trim(lower(email), ' ') AS e, cnpj_basico, cnpj_ordem FROM estabelecimentos)
+WHERE e IS NOT NULL AND e <> '' GROUP BY e HAVING count(DISTINCT cnpj_basico) >= 10"""
+
+TOP_DOMAINS_SQL = """WITH d AS (
+  SELECT split_part(e, '@', 2) AS domain, cnpj_basico, cnpj_ordem
+  FROM (SELECT trim(lower(email), ' ') AS e, cnpj_basico, cnpj_ordem FROM estabelecimentos)
+  WHERE length(e) - length(replace(e, '@', '')) = 1 AND split_part(e, '@', 1) <> '' AND split_part(e, '@', 2) <> '')
+SELECT (row_number() OVER (ORDER BY companies DESC, domain))::INTEGER AS rank, domain, companies, establishments
+FROM (SELECT domain, count(DISTINCT cnpj_basico) AS companies, count(DISTINCT (cnpj_basico, cnpj_ordem)) AS establishments
+      FROM d GROUP BY domain)
+ORDER BY companies DESC, domain LIMIT 50"""
+
+OPENINGS_CLOSURES_SQL = f"""WITH c AS (SELECT upper(uf) AS state, {duck.real_date('dat_ini_ativ')} AS o,
+                  CASE WHEN situ_cad = '08' THEN {duck.real_date('dat_sit_cad')} END AS x FROM {duck.CURRENT_EST}),
+ev AS (SELECT strftime(o, '%Y-%m') AS month, state, 1 AS op, 0 AS cl FROM c WHERE o IS NOT NULL
+       UNION ALL SELECT strftime(x, '%Y-%m'), state, 0, 1 FROM c WHERE x IS NOT NULL)
+SELECT month, state, sum(op)::BIGINT AS openings, sum(cl)::BIGINT AS closures FROM ev GROUP BY ALL"""
+
+SECONDARY_COUNTS_SQL = f"""WITH a AS (SELECT * FROM {duck.CURRENT_EST} WHERE situ_cad = '02'),
+s AS (SELECT DISTINCT cnpj_basico, cnpj_ordem, trim(x, ' ') AS cnae
+      FROM a, unnest(string_split(coalesce(cnae_fisc_sec, ''), ',')) t(x) WHERE trim(x, ' ') <> ''),
+m AS (SELECT cnae_fisc_prin AS cnae, count(*) AS n FROM a WHERE cnae_fisc_prin IS NOT NULL GROUP BY 1),
+sc AS (SELECT cnae, count(*) AS n FROM s GROUP BY 1)
+SELECT coalesce(m.cnae, sc.cnae) AS cnae, coalesce(m.n, 0) AS as_main, coalesce(sc.n, 0) AS as_secondary
+FROM m FULL OUTER JOIN sc ON m.cnae = sc.cnae"""
+
+AREA_CODE_MISMATCH_SQL = f"""WITH k(key, code) AS (VALUES {duck.state_values()}),
+d(ddd, uf) AS (VALUES {duck.ddd_values()})
+SELECT c.cnpj_basico, c.cnpj_ordem, c.dd1, c.uf, d.uf AS code_state, k.code AS address_state
+FROM {duck.CURRENT_EST} c JOIN d ON d.ddd = c.dd1 JOIN k ON k.key = lower({duck.fold('c.uf')})
+WHERE d.uf <> k.code"""
+
+CLOSURE_AGE_SQL = f"""WITH c AS (SELECT substr(cnae_fisc_prin, 1, 2) AS division,
+    {duck.real_date('dat_sit_cad')} - {duck.real_date('dat_ini_ativ')} AS age
+  FROM {duck.CURRENT_EST} WHERE situ_cad = '08')
+SELECT division, count(*) AS closed, quantile_disc(age, 0.5)::INTEGER AS median_age_days, avg(age) AS mean_age_days
+FROM c WHERE age IS NOT NULL AND age >= 0 GROUP BY division"""
+
+PARTNERS_DISTRIBUTION_SQL = """WITH c AS (SELECT DISTINCT cnpj_basico FROM empresas WHERE ref_month = '2026-12'),
+p AS (SELECT cnpj_basico, count(*) AS n FROM (SELECT DISTINCT * FROM socios WHERE ref_month = '2026-12')
+      GROUP BY cnpj_basico)
+SELECT coalesce(p.n, 0) AS partners, count(*) AS companies FROM c LEFT JOIN p USING (cnpj_basico) GROUP BY 1"""
+
+LEGAL_FORM_SIZE_SQL = """SELECT nat_jurid, porte_empresa, count(DISTINCT cnpj_basico) AS companies
+FROM empresas WHERE ref_month = '2026-12' GROUP BY ALL"""
+
+CAPITAL_BY_STATE_SQL = f"""WITH c AS (SELECT cnpj_basico, {duck.capital('capital_social')} AS cap FROM {duck.CURRENT_EMP}),
+h AS (SELECT cnpj_basico, upper(uf) AS state FROM {duck.CURRENT_EST} WHERE cnpj_ordem = '0001')
+SELECT h.state, count(*) AS companies, sum(c.cap)::DECIMAL(38,2) AS total_capital
+FROM c LEFT JOIN h USING (cnpj_basico) WHERE c.cap IS NOT NULL GROUP BY h.state"""
+
+_EDGES = """(SELECT DISTINCT cnpj_basico AS child, substr(cnpj_cpf_socio, 1, 8) AS parent FROM socios
+   WHERE id_socio = '1' AND regexp_matches(cnpj_cpf_socio, '^[0-9]{14}$') AND cnpj_basico <> substr(cnpj_cpf_socio, 1, 8))"""
+
+CORPORATE_GROUPS_SQL = f"""WITH RECURSIVE e AS (SELECT child AS a, parent AS b FROM {_EDGES} UNION SELECT parent, child FROM {_EDGES}),
+r(node, other) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.other),
+g AS (SELECT node, min(other) AS group_id FROM r GROUP BY node)
+SELECT node AS cnpj_basico, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
+ULTIMATE_PARENT_SQL = f"""WITH RECURSIVE e AS {_EDGES},
+r(start, node, depth) AS (SELECT child, parent, 1 FROM e
+  UNION SELECT r.start, e.parent, r.depth + 1 FROM r JOIN e ON e.child = r.node WHERE r.depth < 64),
+tops AS (SELECT DISTINCT parent AS node FROM e WHERE parent NOT IN (SELECT child FROM e))
+SELECT start AS cnpj_basico, r.node AS ultimate_parent, min(depth)::INTEGER AS depth
+FROM r JOIN tops ON tops.node = r.node GROUP BY ALL"""

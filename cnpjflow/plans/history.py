@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cnpjflow.layouts import RELEASE_COL
+from cnpjflow.layouts import ESTABELECIMENTOS, RELEASE_COL
 from cnpjflow.operators import analytics as AN
 from cnpjflow.operators import history as H
 from cnpjflow.operators import profiling as PR
+from cnpjflow.plans import duck
 from cnpjflow.plans.common import NEWEST, PREVIOUS, output_root
 from cnpjflow.sources.registry import load_registry, read_table
 
@@ -79,3 +80,54 @@ __all__ = [
     "current_registry_snapshot", "duplicate_registry_rows", "head_office_consistency", "registry_orphans",
     "release_status_changes",
 ]
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views) that the tests compare jobs with.
+
+CURRENT_SNAPSHOT_SQL = f"SELECT * FROM {duck.CURRENT_EST}"
+
+_RELEASE_ROW = f"""(SELECT * EXCLUDE (__rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY cnpj_basico, cnpj_ordem, ref_month ORDER BY {duck.EST_ORDER}) AS __rn
+    FROM estabelecimentos) WHERE __rn = 1)"""
+
+STATUS_CHANGES_SQL = f"""SELECT o.cnpj_basico, o.cnpj_ordem, o.situ_cad AS situ_cad_before, n.situ_cad AS situ_cad_after,
+       n.dat_sit_cad AS dat_sit_cad_after,
+       CASE WHEN n.situ_cad IS NOT DISTINCT FROM '02' THEN 'activated'
+            WHEN o.situ_cad IS NOT DISTINCT FROM '02' THEN 'deactivated' ELSE 'other' END AS change
+FROM {_RELEASE_ROW} o JOIN {_RELEASE_ROW} n ON o.cnpj_basico = n.cnpj_basico AND o.cnpj_ordem = n.cnpj_ordem
+WHERE o.ref_month = '2026-11' AND n.ref_month = '2026-12' AND o.situ_cad IS DISTINCT FROM n.situ_cad"""
+
+ACTIVE_BY_RELEASE_SQL = f"""WITH k(key, code) AS (VALUES {duck.state_values()})
+SELECT e.ref_month, k.code AS state, count(DISTINCT (e.cnpj_basico, e.cnpj_ordem)) AS active_establishments,
+       count(DISTINCT e.cnpj_basico) AS active_companies
+FROM estabelecimentos e LEFT JOIN k ON k.key = lower({duck.fold('e.uf')})
+WHERE e.situ_cad = '02' GROUP BY ALL"""
+
+DUPLICATES_SQL = """SELECT 'empresas' AS table_name, cnpj_basico AS row_key, ref_month, count(*) AS row_count,
+       count(DISTINCT e) AS distinct_rows
+FROM empresas e GROUP BY cnpj_basico, ref_month HAVING count(*) > 1
+UNION ALL
+SELECT 'estabelecimentos', cnpj_basico || '/' || cnpj_ordem, ref_month, count(*), count(DISTINCT e)
+FROM estabelecimentos e GROUP BY cnpj_basico || '/' || cnpj_ordem, ref_month HAVING count(*) > 1"""
+
+ORPHANS_SQL = """SELECT 'estabelecimentos' AS table_name, cnpj_basico, count(*) AS rows FROM estabelecimentos
+WHERE cnpj_basico NOT IN (SELECT cnpj_basico FROM empresas) GROUP BY cnpj_basico
+UNION ALL
+SELECT 'socios', cnpj_basico, count(*) FROM socios
+WHERE cnpj_basico NOT IN (SELECT cnpj_basico FROM empresas) GROUP BY cnpj_basico
+UNION ALL
+SELECT 'empresas', cnpj_basico, count(*) FROM empresas
+WHERE cnpj_basico NOT IN (SELECT cnpj_basico FROM estabelecimentos) GROUP BY cnpj_basico"""
+
+HEAD_OFFICE_SQL = f"""SELECT cnpj_basico, count(*) AS establishments,
+       count(*) FILTER (WHERE id_matriz_filial = '1') AS head_offices
+FROM {duck.CURRENT_EST} GROUP BY cnpj_basico HAVING count(*) FILTER (WHERE id_matriz_filial = '1') <> 1"""
+
+_LONG = "\nUNION ALL\n".join(
+    f"SELECT ref_month, '{c}' AS column_name, {c} AS value FROM estabelecimentos" for c in ESTABELECIMENTOS)
+
+NULL_PROFILE_SQL = f"""SELECT ref_month, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') = '') AS blanks,
+       count(DISTINCT value) AS distinct_values, max(length(value))::INTEGER AS max_length
+FROM ({_LONG}) GROUP BY ALL"""

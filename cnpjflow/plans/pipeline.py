@@ -15,6 +15,7 @@ from cnpjflow.layouts import RELEASE_COL
 from cnpjflow.operators import leads as L
 from cnpjflow.operators import prospects as P
 from cnpjflow.operators import segments as S
+from cnpjflow.plans import duck
 from cnpjflow.plans.common import NEWEST, PREVIOUS, SKEW_ROWS, hot_roots, output_root
 from cnpjflow.sources import sinks
 from cnpjflow.sources.registry import Registry, load_registry, read_municipios
@@ -173,3 +174,52 @@ def enriched_prospects(spark: SparkSession, tables: str, release: str = NEWEST,
     registry = load_registry(spark, tables, release)
     hot = hot_roots(P.filter_active(registry.estabelecimentos, segment), skew_rows)
     return S.enriched_prospects(registry, read_municipios(spark, tables), segment, load_month, hot)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the registry tables as views) that the tests compare jobs with.
+
+PROSPECTS_SQL = duck.prospects()
+
+LEADS_SQL = duck.leads()
+
+SNAPSHOT_MONTH_SQL = "SELECT *, ref_month AS data_atualizacao FROM estabelecimentos WHERE ref_month = '2026-12'"
+
+PROSPECTS_BY_RELEASE_SQL = duck.prospects(by_release=True)
+
+SEGMENT_LEADS_SQL = f"""SELECT {duck.lead_columns()}, p.cnae_fisc_prin FROM ({duck.prospects()}) p
+WHERE p.email IS NOT NULL AND p.municipio = '7107' AND p.cnae_fisc_prin IN ('9609207', '4789004')"""
+
+LEADS_BY_CITY_ACTIVITY_SQL = f"""SELECT p.municipio, p.cnae_fisc_prin,
+       {duck.lead_columns("m.nome || ', ' || m.uf || ', Brazil'")}
+FROM ({duck.prospects()}) p LEFT JOIN municipios m ON m.codigo = p.municipio
+WHERE p.email IS NOT NULL"""
+
+SEGMENT_LEAD_COUNTS_SQL = f"""SELECT municipio, cnae_fisc_prin, count(*) AS prospect_rows,
+       count(email) AS lead_rows, count(DISTINCT email) AS distinct_emails,
+       count(DISTINCT (cnpj_basico, cnpj_completo)) AS establishments
+FROM ({duck.prospects()}) GROUP BY ALL"""
+
+LEADS_WITH_SECONDARY_SQL = f"""SELECT {duck.lead_columns()},
+       CASE WHEN p.cnae_fisc_prin = '9609207' THEN 'main' ELSE 'secondary' END AS match
+FROM ({duck.prospects(extra_est=", e.cnae_fisc_sec")}) p
+WHERE p.email IS NOT NULL AND p.municipio = '7107'
+  AND (p.cnae_fisc_prin = '9609207'
+       OR list_contains(list_transform(string_split(coalesce(p.cnae_fisc_sec, ''), ','), lambda x: trim(x, ' ')), '9609207'))"""
+
+DISTINCT_LEAD_CONTACTS_SQL = f"""SELECT CNPJ_COMPLETO, trim(lower(email), ' ') AS email_norm,
+       list_sort(list_distinct(list(first_name) FILTER (WHERE first_name IS NOT NULL))) AS first_names,
+       count(*) AS lead_rows
+FROM ({duck.leads()}) GROUP BY ALL"""
+
+NEW_LEADS_SQL = f"""SELECT DISTINCT CNPJ_COMPLETO, email FROM ({duck.leads('2026-12')})
+EXCEPT SELECT DISTINCT CNPJ_COMPLETO, email FROM ({duck.leads('2026-11')})"""
+
+ENRICHED_PROSPECTS_SQL = f"""SELECT p.* EXCLUDE (dd1, telefone1), p.dd1, p.telefone1,
+       CASE WHEN p.email IS NULL OR p.email = '' THEN 'missing'
+            WHEN regexp_matches(p.email, {duck.q(duck.EMAIL_RE)}) THEN 'valid' ELSE 'invalid' END AS email_status,
+       CASE WHEN p.dd1 || p.telefone1 IS NULL THEN NULL
+            WHEN length(p.dd1 || p.telefone1) = 11 AND substr(p.dd1 || p.telefone1, 3, 1) = '9' THEN 'mobile'
+            WHEN length(p.dd1 || p.telefone1) = 10 THEN 'fixo' ELSE '0' END AS phone1_type,
+       m.nome AS municipio_nome
+FROM ({duck.prospects(extra_est=", e.dd1, e.telefone1")}) p LEFT JOIN municipios m ON m.codigo = p.municipio"""
