@@ -1,9 +1,9 @@
 """Learned models over the registry, trained and applied with Spark ML.
 
 * Activity division (first two digits of the main activity code) predicted from the words of
-  the trade and legal names: hashed term frequencies, IDF weighting and multinomial naive
-  Bayes.  Training is a distributed aggregation of term counts per class, so it scales with
-  the registry and needs no driver-side data.
+  the trade and legal names: hashed term counts and multinomial naive Bayes.  Training is one
+  distributed aggregation of term counts per class, so it scales with the registry and needs
+  no driver-side data beyond the model (classes x hashed features).
 * Closure risk: the chance that an active establishment leaves the active status by the next
   release, learned by logistic regression from consecutive past releases and applied to the
   newest one.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def name_words(*cols: str) -> F.Column:
 
 
 def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: float = 0.2,
-                        num_features: int = 1 << 18) -> DataFrame:
+                        num_features: int = 1 << 16) -> DataFrame:
     """Predicted activity division for every current establishment, with a held-out split.
 
     Columns: cnpj_basico, cnpj_ordem, division (actual, NULL when unknown), predicted_division,
@@ -49,17 +49,23 @@ def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: flo
     'test' rows measures how well names predict activities.
     """
     names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select("cnpj_basico", "razao_soc")
-    rows = current.select(*_EST_KEY, "nom_fantasia", F.substring("cnae_fisc_prin", 1, 2).alias("division")).join(
-        names, "cnpj_basico", "left"
+    return predict_activity(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin").join(names, "cnpj_basico", "left"),
+                            test_share, num_features)
+
+
+def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_features: int = 1 << 16) -> DataFrame:
+    """Train on the 'train' share of ``establishments`` (key, nom_fantasia, razao_soc,
+    cnae_fisc_prin) and predict the division of every row."""
+    rows = establishments.select(
+        *_EST_KEY, "nom_fantasia", "razao_soc", F.substring("cnae_fisc_prin", 1, 2).alias("division")
     ).withColumn("words", name_words("nom_fantasia", "razao_soc")).withColumn("split", _holdout(test_share))
     labelled = rows.where(F.col("division").rlike("^[0-9]{2}$"))
     train = labelled.where(F.col("split") == "train")
 
     indexer = StringIndexer(inputCol="division", outputCol="label").fit(train)
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features")
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    model = Pipeline(stages=[tf, idf, nb]).fit(indexer.transform(train))
+    model = Pipeline(stages=[tf, nb]).fit(indexer.transform(train))
 
     labels = F.array(*[F.lit(lab) for lab in indexer.labels])
     return model.transform(rows).select(
@@ -111,7 +117,7 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
 
     Training pairs: an establishment active ('02') in release r and present in the next release;
     label 1 when its status there is no longer '02'.  Columns: cnpj_basico, cnpj_ordem,
-    closure_probability, risk_rank (1 = riskiest).
+    closure_probability.
     """
     releases = sorted(releases)
     newest = releases[-1]

@@ -73,8 +73,8 @@ def column_null_profile(estabelecimentos: DataFrame, layout: list[str] | None =
     )
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per (table, column): exact row count and a HyperLogLog++ estimate of distinct non-NULL values.
+def approx_distinct_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """Per (table, column): exact row count and an HLL sketch estimate of distinct non-NULL values.
 
     Each table is unpivoted to (column, value) in the scan and aggregated per column: one
     fixed-size sketch per column and task, merged after a shuffle of sketches only.  Every row
@@ -88,7 +88,7 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         ])).alias("cv")).select("cv.*")
         per_column = long.groupBy("column_name").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("value", rsd).cast("double").alias("distinct_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).cast("double").alias("distinct_approx"),
         )
         stacked = per_column.select(F.lit(name).alias("table_name"), "column_name", "rows", "distinct_approx")
         out = stacked if out is None else out.unionByName(stacked)
