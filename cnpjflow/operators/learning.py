@@ -18,6 +18,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,8 @@ def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_fea
     rows = establishments.select(
         *_EST_KEY, "nom_fantasia", "razao_soc", F.substring("cnae_fisc_prin", 1, 2).alias("division")
     ).withColumn("words", name_words("nom_fantasia", "razao_soc")).withColumn("split", _holdout(test_share))
+    # Fitting the label index and the model, then scoring, each read the rows: keep them once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = rows.where(F.col("division").rlike("^[0-9]{2}$"))
     train = labelled.where(F.col("split") == "train")
 
@@ -130,8 +133,12 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
         pairs = feats.join(nxt, _EST_KEY)
         training = pairs if training is None else training.unionByName(pairs)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
+                            standardization=True)
+    # The optimiser passes over the training rows once per iteration: keep them once.
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[assembler, lr]).fit(training)
+    training.unpersist()
     current = _features(estabelecimentos, empresas, socios, newest).where(F.col("situ_cad") == "02")
     scored = model.transform(current).select(
         *_EST_KEY, vector_to_array("probability")[1].alias("closure_probability")

@@ -8,6 +8,7 @@ session's checkpoint root when not given) and return what they stored, read back
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,14 +122,18 @@ def export_segment_leads(spark: SparkSession, tables: str, target: str | None =
 
 def leads_by_city_activity(spark: SparkSession, tables: str, target: str | None = None, release: str = NEWEST,
                            segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
-    """Leads for every city and main activity of the segment's states, one folder per segment."""
+    """Leads for every city and main activity of the segment's states, one folder per segment.
+
+    The leads are computed once and kept (memory, spilling to disk) for both the segment
+    folders and the returned rows, so the job never re-lists thousands of folders it just
+    wrote.  A lost cached block is recomputed from the registry."""
     root = output_root(spark, target, "leads_by_segment")
     registry = load_registry(spark, tables, release)
     est = P.filter_active(registry.estabelecimentos, segment).where(F.col("email").isNotNull())
     leads = S.leads_by_city_activity(registry, read_municipios(spark, tables), segment, hot_roots(est, skew_rows))
-    path = f"{root}/leads"
-    sinks.write_partitions(leads, path, ["municipio", "cnae_fisc_prin"])
-    return sinks.read_partitioned(leads.schema, spark, path, ["municipio", "cnae_fisc_prin"])
+    leads = leads.persist(StorageLevel.MEMORY_AND_DISK)
+    sinks.write_partitions(leads, f"{root}/leads", ["municipio", "cnae_fisc_prin"])
+    return leads
 
 
 def segment_lead_counts(spark: SparkSession, tables: str, release: str = NEWEST,

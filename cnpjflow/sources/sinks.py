@@ -21,10 +21,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str])
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Rows are first shuffled by the partition columns so that each partition folder is written
-    by few tasks (few files), while the work upstream stays parallel."""
+    by one task (one file), while the work upstream stays parallel.  The shuffle's width is
+    given explicitly (the session's shuffle partitions): adaptive execution would otherwise
+    coalesce a small result into a single task that then writes every folder one by one."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(*cols)
+        df.repartition(width, *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
