@@ -60,7 +60,12 @@ def conform_layout(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFr
     return df.select([F.col(src).cast("string").alias(dst) for src, dst in mapping.items()])
 
 
-def version_order(layout: list[str]) -> Column:
-    """Ordering value for choosing among versions of one key: release first, then the layout
-    columns in order as strings.  Struct comparison puts NULL below any value."""
-    return F.struct(F.col(RELEASE_COL), *[F.col(c) for c in layout])
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of an unambiguous encoding of the given columns (32 bytes).
+
+    Each value is written as ``<length>:<value>`` and NULL as ``-``, so no two different rows
+    share an encoding; comparing digests instead of whole rows lets jobs that only need to
+    know whether rows are equal shuffle 32 bytes per row instead of the row itself.
+    """
+    parts = [F.coalesce(F.concat(F.length(F.col(c)).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cols]
+    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.layouts import EMPRESAS, RELEASE_COL
+from cnpjflow.layouts import EMPRESAS, RELEASE_COL, row_digest
 from cnpjflow.operators.history import latest_versions
 
 
@@ -208,7 +208,11 @@ def closure_age_by_activity(current: DataFrame) -> DataFrame:
 def partners_per_company_distribution(empresas: DataFrame, socios: DataFrame) -> DataFrame:
     """Companies per number of distinct partner rows (0 for companies without partners)."""
     companies = empresas.select("cnpj_basico").distinct()
-    partners = socios.distinct().groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("partners"))
+    # Distinct partner rows per root, compared by digest: only (root, 32 bytes) is shuffled.
+    partners = (
+        socios.select("cnpj_basico", row_digest(socios.columns).alias("__row")).distinct()
+        .groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("partners"))
+    )
     per_company = companies.join(partners, "cnpj_basico", "left").select(
         F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.layouts import ESTABELECIMENTOS, RELEASE_COL
+from cnpjflow.layouts import ESTABELECIMENTOS, RELEASE_COL, row_digest
 
 VALID_STATUSES = ("01", "02", "03", "04", "08")
 
@@ -14,11 +14,13 @@ VALID_STATUSES = ("01", "02", "03", "04", "08")
 def duplicate_keys(df: DataFrame, table_name: str, row_key) -> DataFrame:
     """Keys occurring more than once within one release: row count and number of distinct rows.
 
-    Rows are first collapsed to (distinct row, multiplicity), then counted per key and release,
-    so both shuffles carry pre-aggregated data."""
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    Rows are first collapsed to (key, release, row digest, multiplicity), then counted per key
+    and release.  Both shuffles carry pre-aggregated data, and the first carries a 32-byte
+    digest of each row instead of the row (see :func:`cnpjflow.layouts.row_digest`)."""
+    keyed = df.select(row_key.alias("row_key"), RELEASE_COL, row_digest(df.columns).alias("__row"))
+    rows = keyed.groupBy("row_key", RELEASE_COL, "__row").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        rows.groupBy(row_key.alias("row_key"), RELEASE_COL)
+        rows.groupBy("row_key", RELEASE_COL)
         .agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("row_count") > 1)
         .select(F.lit(table_name).alias("table_name"), "row_key", RELEASE_COL, "row_count", "distinct_rows")

@@ -53,25 +53,27 @@ def quarantine_malformed_lines(spark: SparkSession, tables: str, target: str | N
 def landing_file_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per landed file: rows, distinct lines, malformed and late lines, arrival window.
 
-    Repeated lines (same id) are collapsed before parsing, so each distinct line is parsed once."""
-    raw = _raw(spark, tables)
-    lines = raw.groupBy("file_name", "line_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("line").alias("line"), F.max("loaded_at").alias("loaded_at"),
-        F.min("loaded_at").alias("first_at"), F.max("line_no").alias("line_no"),
+    Every line is validated where it is read (a narrow step); only (file, line id, arrival,
+    verdict) is then shuffled to collapse repeated lines, never the line bytes."""
+    classified = classify_lines(_raw(spark, tables)).select(
+        "file_name", "line_id", "loaded_at", "dataset", "ref_month", F.col("reason").isNotNull().alias("bad")
     )
-    classified = classify_lines(lines)
-    month_start = F.to_date(F.concat(F.substring_index("file_name", "/", 1), F.lit("-01")))
+    lines = classified.groupBy("file_name", "line_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"),
+        F.max("bad").alias("bad"), F.first("dataset").alias("dataset"), F.first("ref_month").alias("ref_month"),
+    )
+    month_start = F.to_date(F.concat(F.col("ref_month"), F.lit("-01")))
     late_from = F.add_months(month_start, 2)
     late_ts = F.make_timestamp(F.year(late_from), F.month(late_from), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
                                F.lit("UTC"))
-    return classified.groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.first("dataset").alias("dataset"),
         F.first("ref_month").alias("ref_month"),
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
-        F.count("reason").alias("malformed"),
+        F.count(F.when(F.col("bad"), 1)).alias("malformed"),
         F.min("first_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+        F.max("last_at").alias("last_loaded_at"),
         F.count(F.when(F.col("first_at") >= late_ts, 1)).alias("late_lines"),
     )
 
