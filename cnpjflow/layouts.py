@@ -61,11 +61,12 @@ def conform_layout(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFr
 
 
 def row_digest(cols: list[str]) -> Column:
-    """SHA-256 of an unambiguous encoding of the given columns (32 bytes).
+    """A 96-bit digest of the given columns: (xxhash64, murmur3) over the values and their NULL
+    flags (the flags keep ``(NULL, 'a')`` and ``('a', NULL)`` apart).
 
-    Each value is written as ``<length>:<value>`` and NULL as ``-``, so no two different rows
-    share an encoding; comparing digests instead of whole rows lets jobs that only need to
-    know whether rows are equal shuffle 32 bytes per row instead of the row itself.
+    Jobs that only need to know whether two rows of the same key are equal compare digests
+    and shuffle 12 bytes per row instead of the row.  Rows are only ever compared within one
+    key, a handful of rows, so an accidental collision is out of reach (about 2^-96 per pair).
     """
-    parts = [F.coalesce(F.concat(F.length(F.col(c)).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cols]
-    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
+    values = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+    return F.struct(F.xxhash64(*values).alias("h1"), F.hash(*values).alias("h2"))
