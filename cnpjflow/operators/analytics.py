@@ -248,3 +248,29 @@ def head_office_consistency(current: DataFrame) -> DataFrame:
              F.count(F.when(F.col("id_matriz_filial") == "1", 1)).alias("head_offices"))
         .where(F.col("head_offices") != 1)
     )
+
+
+def contact_quality_by_city(current: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Per city: active establishments and how many can be reached by email, mobile or landline.
+
+    A valid email matches the address pattern; a valid mobile or landline is a first phone that
+    normalises to an international number of that type.  ``contactable`` counts establishments
+    with any of the three."""
+    active = _active(current).select(
+        "municipio",
+        F.expr(R.email_valid("email")).alias("email_ok"),
+        F.expr(R.phone_kind("dd1", "telefone1")).alias("kind"),
+    )
+    counts = active.groupBy("municipio").agg(
+        F.count(F.lit(1)).alias("active_establishments"),
+        F.count(F.when(F.col("email_ok"), 1)).alias("with_email"),
+        F.count(F.when(F.col("kind") == "mobile", 1)).alias("with_mobile"),
+        F.count(F.when(F.col("kind") == "fixo", 1)).alias("with_landline"),
+        F.count(F.when(F.coalesce(F.col("email_ok"), F.lit(False)) | F.col("kind").isNotNull(), 1)).alias("contactable"),
+    )
+    return (
+        counts.join(_city_names(municipios), F.col("municipio") == F.col("__code"), "left")
+        .select("municipio", "municipio_nome", "municipio_uf", "active_establishments", "with_email",
+                "with_mobile", "with_landline", "contactable",
+                (F.col("contactable") / F.col("active_establishments")).alias("contactable_share"))
+    )

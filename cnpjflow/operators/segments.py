@@ -126,3 +126,14 @@ __all__ = [
     "segment_establishments",
     "segment_lead_counts",
 ]
+
+
+def without_shared_emails(leads: DataFrame, shared: DataFrame) -> DataFrame:
+    """Leads whose normalised email is not one of ``shared`` (column ``email_norm``).
+
+    The shared-email list is an aggregate (one row per email used by many companies) and is
+    joined by a left anti join on the normalised email."""
+    keyed = leads.withColumn("__email_norm", F.trim(F.lower(F.col("email"))))
+    return keyed.join(shared.select(F.col("email_norm").alias("__email_norm")), "__email_norm", "left_anti").drop(
+        "__email_norm"
+    )

@@ -90,6 +90,11 @@ def capital_by_state(spark: SparkSession, tables: str) -> DataFrame:
     return AN.capital_by_state(reg.empresas, current_establishments(reg.estabelecimentos))
 
 
+def contact_quality_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Reachability of each city's currently active establishments (email, mobile, landline)."""
+    return AN.contact_quality_by_city(_current(spark, tables), read_municipios(spark, tables))
+
+
 def approx_distinct_companies_by_city(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct companies with an active establishment per city."""
     return AP.approx_distinct_companies_by_city(read_table(spark, tables, "estabelecimentos"))
@@ -234,6 +239,27 @@ h AS (SELECT cnpj_basico, upper(uf) AS state FROM {duck.CURRENT_EST} WHERE cnpj_
 SELECT h.state, count(*) AS companies, sum(c.cap)::DECIMAL(38,2) AS total_capital
 FROM c LEFT JOIN h USING (cnpj_basico) WHERE c.cap IS NOT NULL GROUP BY h.state"""
 
+CONTACT_QUALITY_SQL = f"""WITH k(ddd, uf) AS (VALUES {duck.ddd_values()}),
+a AS (SELECT municipio, email, regexp_replace(telefone1, '[^0-9]', '', 'g') AS d, dd1
+      FROM {duck.CURRENT_EST} WHERE situ_cad = '02'),
+b AS (SELECT *, CASE WHEN length(d) IN (12, 13) AND starts_with(d, '55') THEN substr(d, 3) ELSE d END AS d2 FROM a),
+c AS (SELECT *, CASE WHEN length(d2) IN (10, 11) THEN substr(d2, 1, 2)
+                     WHEN length(d2) IN (8, 9) THEN regexp_replace(dd1, '^0', '') END AS area,
+                CASE WHEN length(d2) IN (10, 11) THEN substr(d2, 3) WHEN length(d2) IN (8, 9) THEN d2 END AS num
+      FROM b),
+e AS (SELECT c.*, regexp_matches(email, {duck.q(duck.EMAIL_RE)}) AS email_ok,
+             CASE WHEN k.ddd IS NULL THEN NULL
+                  WHEN length(num) = 8 AND substr(num, 1, 1) BETWEEN '2' AND '5' THEN 'fixo'
+                  WHEN length(num) = 9 AND substr(num, 1, 1) = '9' THEN 'mobile' END AS kind
+      FROM c LEFT JOIN k ON k.ddd = c.area),
+g AS (SELECT municipio, count(*) AS active_establishments, count(*) FILTER (WHERE email_ok) AS with_email,
+             count(*) FILTER (WHERE kind = 'mobile') AS with_mobile, count(*) FILTER (WHERE kind = 'fixo') AS with_landline,
+             count(*) FILTER (WHERE coalesce(email_ok, false) OR kind IS NOT NULL) AS contactable
+      FROM e GROUP BY municipio)
+SELECT g.municipio, m.nome AS municipio_nome, m.uf AS municipio_uf, active_establishments, with_email, with_mobile,
+       with_landline, contactable, contactable / active_establishments AS contactable_share
+FROM g LEFT JOIN municipios m ON m.codigo = g.municipio"""
+
 _EDGES = """(SELECT DISTINCT cnpj_basico AS child, substr(cnpj_cpf_socio, 1, 8) AS parent FROM socios
    WHERE id_socio = '1' AND regexp_matches(cnpj_cpf_socio, '^[0-9]{14}$') AND cnpj_basico <> substr(cnpj_cpf_socio, 1, 8))"""
 

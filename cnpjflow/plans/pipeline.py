@@ -19,7 +19,7 @@ from cnpjflow.operators import segments as S
 from cnpjflow.plans import duck
 from cnpjflow.plans.common import NEWEST, PREVIOUS, SKEW_ROWS, hot_roots, output_root
 from cnpjflow.sources import sinks
-from cnpjflow.sources.registry import Registry, load_registry, read_municipios
+from cnpjflow.sources.registry import Registry, load_registry, read_municipios, read_table
 
 
 def _prospects(registry: Registry, segment: P.Segment, load_month: str, skew_rows: int | None,
@@ -173,6 +173,17 @@ def new_leads_since_previous_release(spark: SparkSession, tables: str, newest: s
                        _segment_leads(spark, tables, previous, segment, skew_rows))
 
 
+def segment_leads_without_shared_emails(spark: SparkSession, tables: str, release: str = NEWEST,
+                                        segment: P.Segment = P.DEFAULT_SEGMENT, min_companies: int = 10,
+                                        skew_rows: int | None = SKEW_ROWS) -> DataFrame:
+    """Segment leads without office emails (emails used by ``min_companies`` or more company
+    roots across all releases), so outreach reaches the business rather than its accountant."""
+    from cnpjflow.operators.analytics import shared_contact_emails
+
+    shared = shared_contact_emails(read_table(spark, tables, "estabelecimentos"), min_companies)
+    return S.without_shared_emails(_segment_leads(spark, tables, release, segment, skew_rows), shared)
+
+
 def enriched_prospects(spark: SparkSession, tables: str, release: str = NEWEST, load_month: str = NEWEST,
                        segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Prospects with the first phone, email and phone quality, and the city name."""
@@ -220,6 +231,11 @@ FROM ({duck.leads()}) GROUP BY ALL"""
 NEW_LEADS_SQL = f"""SELECT DISTINCT CNPJ_COMPLETO, email FROM ({duck.leads('2026-12')})
 EXCEPT SELECT DISTINCT CNPJ_COMPLETO, email FROM ({duck.leads('2026-11')})"""
 
+LEADS_WITHOUT_SHARED_EMAILS_SQL = f"""SELECT l.* FROM ({duck.leads()}) l
+WHERE trim(lower(l.email), ' ') IS NULL OR trim(lower(l.email), ' ') NOT IN (
+  SELECT trim(lower(email), ' ') FROM estabelecimentos WHERE trim(lower(email), ' ') <> ''
+  GROUP BY 1 HAVING count(DISTINCT cnpj_basico) >= 10)"""
+
 ENRICHED_PROSPECTS_SQL = f"""SELECT p.* EXCLUDE (dd1, telefone1), p.dd1, p.telefone1,
        CASE WHEN p.email IS NULL OR p.email = '' THEN 'missing'
             WHEN regexp_matches(p.email, {duck.q(duck.EMAIL_RE)}) THEN 'valid' ELSE 'invalid' END AS email_status,

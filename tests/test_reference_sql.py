@@ -65,6 +65,8 @@ PAIRS = [
     (analytics.capital_by_state, analytics.CAPITAL_BY_STATE_SQL),
     (streams.stream_current_establishments, history.CURRENT_SNAPSHOT_SQL),
     (streams.stream_segment_leads, pipeline.LEADS_SQL),
+    (analytics.contact_quality_by_city, analytics.CONTACT_QUALITY_SQL),
+    (pipeline.segment_leads_without_shared_emails, pipeline.LEADS_WITHOUT_SHARED_EMAILS_SQL),
 ]
 
 
@@ -80,3 +82,19 @@ def tables(request, data_root):
 def test_job_matches_reference(spark, tables, job, sql):
     problem = diff(job(spark, tables), tables, sql)
     assert problem is None, problem
+
+
+SALTED = [
+    (pipeline.build_prospects, pipeline.PROSPECTS_SQL),
+    (pipeline.build_leads, pipeline.LEADS_SQL),
+    (pipeline.prospects_by_release, pipeline.PROSPECTS_BY_RELEASE_SQL),
+    (pipeline.leads_by_city_activity, pipeline.LEADS_BY_CITY_ACTIVITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SALTED, ids=[j.__name__ for j, _ in SALTED])
+def test_salted_joins_match_reference(spark, medium, job, sql):
+    # A threshold of 20 rows makes the largest chains hot at this scale, so their rows are
+    # spread over salt buckets; the result must not change.
+    problem = diff(job(spark, medium, skew_rows=20), medium, sql)
+    assert problem is None, problem
