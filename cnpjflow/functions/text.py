@@ -30,11 +30,19 @@ def derive_first_name(df: DataFrame, partner: str = "nom_socio", legal: str = "r
 
 
 def derive_company_name(df: DataFrame, trade: str = "nom_fantasia", legal: str = "razao_soc",
-                        out: str = "company_name", tokens: int = 3) -> DataFrame:
-    """Trade name, else legal name; trimmed, 'LTDA' and '-' deleted, first ``tokens`` words."""
-    tmp = "__company_label"
-    return (
-        df.withColumn(tmp, F.expr(R.company_label(R.ident(trade), R.ident(legal))))
-        .withColumn(out, F.expr(R.first_tokens(R.ident(tmp), tokens)))
-        .drop(tmp)
-    )
+                        out: str = "company_name") -> DataFrame:
+    """Trade name when longer than one character, else the legal name, else NULL; trimmed, with
+    every 'LTDA' and then every '-' deleted."""
+    return df.withColumn(out, F.expr(R.company_label(R.ident(trade), R.ident(legal))))
+
+
+def shorten_company_name(df: DataFrame, col: str = "company_name", tokens: int = 3) -> DataFrame:
+    """The first ``tokens`` words split at single spaces (missing ones as ''), joined by spaces;
+    NULL stays NULL."""
+    return df.withColumn(col, F.expr(R.first_tokens(R.ident(col), tokens)))
+
+
+def stamp_load_month(df: DataFrame, name: str = "dat_ref_carga", as_of: str | None = None) -> DataFrame:
+    """Add the load month ``yyyy-MM``: ``as_of`` (a date or month text) or today's date."""
+    day = F.current_date() if as_of is None else F.to_date(F.lit(as_of[:7] + "-01"))
+    return df.withColumn(name, F.date_format(day, "yyyy-MM"))

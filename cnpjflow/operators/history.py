@@ -44,11 +44,6 @@ def current_establishments(estabelecimentos: DataFrame) -> DataFrame:
     return latest_versions(estabelecimentos, EST_KEY, ESTABELECIMENTOS)
 
 
-def release_version(df: DataFrame, release: str, key: list[str], layout: list[str]) -> DataFrame:
-    """One row per key of one release (greatest row when the release repeats a key)."""
-    return latest_versions(df.where(F.col(RELEASE_COL) == release), key, layout)
-
-
 def status_changes(estabelecimentos: DataFrame, previous: str = "2026-11", newest: str = "2026-12") -> DataFrame:
     """Keys present in both releases whose status differs (NULL equals NULL).
 

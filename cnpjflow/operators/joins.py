@@ -80,7 +80,3 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: HotK
     if SALT not in left.columns:
         left = salt_rows(left, key, hot)
     return left.join(copy_per_salt(right, key, hot), [*on, SALT], how)
-
-
-def drop_salt(df: DataFrame) -> DataFrame:
-    return df.drop(SALT) if SALT in df.columns else df

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.layouts import RELEASE_COL
+from cnpjflow.functions import text as X
 from cnpjflow.operators import leads as L
 from cnpjflow.operators import prospects as P
 from cnpjflow.operators import segments as S
@@ -72,6 +72,32 @@ def registry_to_leads_run(spark: SparkSession, tables: str, target: str | None =
     return leads
 
 
+def run_pipeline(spark: SparkSession, source: str, target: str, segment: P.Segment = P.DEFAULT_SEGMENT,
+                 as_of: str | None = None, snapshots: bool = False, skew_rows: int | None = SKEW_ROWS,
+                 **reader_options: str) -> DataFrame:
+    """The whole run from registry CSV folders (``source/Empresas``, ``Estabelecimentos``,
+    ``Socios``; headerless, ``;``-separated, ISO-8859-1) to stored prospects and exported leads.
+
+    ``as_of`` is the load month (``yyyy-MM``; today when None).  Files carry no release column,
+    so every row read belongs to the run's release."""
+    from cnpjflow.sources.delimited import load_registry_files
+
+    month = as_of[:7] if as_of else None
+    registry = load_registry_files(spark, source, **reader_options)
+    if snapshots:
+        for name, df in (("empresas", registry.empresas), ("estabelecimentos", registry.estabelecimentos),
+                         ("socios", registry.socios)):
+            stamped = X.stamp_load_month(df, "data_atualizacao", month)
+            sinks.write_partitions(stamped, f"{target}/snapshots/{name}", "data_atualizacao")
+    active = P.filter_active(registry.estabelecimentos, segment)
+    prospects = P.join_prospects(registry, active, "", hot=hot_roots(active, skew_rows))
+    prospects = X.stamp_load_month(prospects, "dat_ref_carga", month)
+    stored = sinks.store_table(prospects, f"{target}/prospects")
+    leads = L.build_leads(stored, segment)
+    sinks.export_csv(leads, f"{target}/leads", labels=L.EXPORT_LABELS)
+    return leads
+
+
 def snapshot_registry_month(spark: SparkSession, tables: str, target: str | None = None,
                             month: str = NEWEST) -> DataFrame:
     """Monthly Parquet snapshots of the three datasets, partitioned by load month.

@@ -26,9 +26,6 @@ UTF8_PAIR = "[Â-ß][\u0080-¿]"
 # Dataset names as they open a landed file's name, and the layout each one uses.
 FILE_PREFIX = {"Empresas": "empresas", "Estabelecimentos": "estabelecimentos", "Socios": "socios"}
 
-QUARANTINE_REASONS = ("empty", "encoding", "quotes", "width", "key")
-
-
 def _unquote_at(fields: str, i: int) -> Column:
     f = f"get({fields}, {i})"
     return F.expr(

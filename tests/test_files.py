@@ -93,3 +93,49 @@ def test_current_table_redoes_a_half_written_merge(spark, workdir):
     apply_release(table, est, "2026-12")
     assert table.read().count() == 2
     assert table.version() == 2
+
+
+def test_conform_layout(spark):
+    from cnpjflow.layouts import conform_layout
+
+    df = spark.createDataFrame([("1", "x", 7)], "_c0 string, _c1 string, _c2 int")
+    out = conform_layout(df, ["a", "b", "c"])
+    assert out.columns == ["a", "b", "c"] and out.first().c == "7"
+    renamed = conform_layout(df, {"_c1": "name", "_c0": "id"})
+    assert renamed.columns == ["name", "id"]
+    import pytest
+    with pytest.raises(ValueError):
+        conform_layout(df, {"missing": "m"})
+
+
+def test_run_pipeline_from_csv_folders(spark, workdir):
+    from cnpjflow.plans.pipeline import run_pipeline
+
+    # Invented registry lines in the published file format.
+    _write(f"{workdir}/src/Empresas/K3241.EMPRECSV", ['"00000001";"PET SÃO JOÃO LTDA";"2062";"49";"1000,00";"01";""',
+                                                     '"00000002";"MARIA D\'ÁVILA 123";"2135";"50";"0,00";"01";""'])
+    est = [["00000001", "0001", "10", "1", "CÃO - GATO LTDA", "02"] + [""] * 5 + ["9609207"] + [""] * 7
+           + ["SP", "7107"] + [""] * 6 + ["a@example.com", "", ""],
+           ["00000002", "0001", "20", "1", "", "02"] + [""] * 5 + ["9609207"] + [""] * 7
+           + ["SP", "7107"] + [""] * 6 + ["b@example.com", "", ""]]
+    _write(f"{workdir}/src/Estabelecimentos/e.csv", [";".join(f'"{v}"' for v in row) for row in est])
+    _write(f"{workdir}/src/Socios/s.csv", ['"00000001";"2";"JOSÉ DA SILVA";"***456789**";"49";"20200101";"";"";"";"";"5"'])
+    leads = run_pipeline(spark, f"{workdir}/src", f"{workdir}/out", as_of="2026-12-05", snapshots=True)
+    got = sorted((r.CNPJ_COMPLETO, r.first_name, r.company_name) for r in leads.collect())
+    assert got == [("00000001/0001-10", "JOSE", "CÃO  GATO"), ("00000002/0001-20", "MARIA", "MARIA D AVILA")]
+    assert {r.dat_ref_carga for r in spark.read.parquet(f"{workdir}/out/prospects").collect()} == {"2026-12"}
+    assert spark.read.parquet(f"{workdir}/out/snapshots/socios").first().data_atualizacao == "2026-12"
+
+
+def test_text_jobs(spark):
+    from cnpjflow.functions import text as X
+
+    # Invented names.
+    df = spark.createDataFrame([("CÃO - GATO LTDA", "RAZAO", "JOSÉ SILVA", "00000001", "0001", None)],
+                               "nom_fantasia string, razao_soc string, nom_socio string, cnpj_basico string, "
+                               "cnpj_ordem string, cnpj_dv string")
+    out = X.shorten_company_name(X.derive_company_name(df)).first()
+    assert out.company_name == "CÃO  GATO"
+    assert X.derive_first_name(X.normalize_names(df, ["nom_socio"])).first().first_name == "JOSE"
+    assert X.assemble_cnpj(df).first().cnpj_completo is None
+    assert X.stamp_load_month(df, "m", "2026-12-31").first().m == "2026-12"
