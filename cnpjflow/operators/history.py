@@ -73,77 +73,118 @@ def status_changes(estabelecimentos: DataFrame, previous: str = "2026-11", newes
 
 
 class CurrentTable:
-    """A stored current-establishment table that releases (or stream batches) are merged into.
+    """A stored current-establishment table that releases or stream batches are merged into.
 
-    Layout on disk (``root`` is a shared folder)::
+    Merge-on-read layout (``root`` is a shared folder)::
 
-        root/v=<n>/             one complete version of the table (Parquet)
-        root/_applied/<id>.json one marker per merged batch, written after its version
+        root/deltas/batch=<id>/   rows of one merged batch, one row per key (newest version)
+        root/base/v=<n>/          a compacted version of the whole table
+        root/_base.json           newest complete base: its version and the batches it holds
+        root/_applied/<id>.json   one marker per merged batch, written after its delta
 
-    Each merge reads the newest complete version, merges the batch by key with the
-    newest-version rule and writes version n+1, then its marker.  A merge that stops part-way
-    leaves no marker; rerunning it rewrites the same version.  Reapplying a batch that was
-    already merged gives an identical table, because the rule keeps the greatest version.
+    The newest-version rule (greatest release, then greatest row) is commutative and
+    idempotent, so the table is the rule applied to the base and every delta not yet
+    compacted, in any order.  A merge writes only its batch (its own partition, replaced if
+    the batch is replayed); :meth:`compact` folds deltas into a new base.  A merge or
+    compaction that stops part-way leaves no marker and is redone by the next call.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ESTABELECIMENTOS + [RELEASE_COL]])
 
-    def _markers(self) -> list[dict]:
-        fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied")
-        fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(fs_path):
-            return []
-        out = []
-        for status in fs.listStatus(fs_path):
-            stream = fs.open(status.getPath())
-            try:
-                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            out.append(json.loads(data.decode("utf-8")))
-        return sorted(out, key=lambda m: m["version"])
-
-    def _write_marker(self, batch_id: str, version: int) -> None:
+    # -- small metadata files, read and written through Hadoop's file system API ------------
+
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{batch_id}.json")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = fs.create(path, True)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _read_json(self, path: str) -> dict | None:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        return json.loads(data.decode("utf-8"))
+
+    def _write_json(self, path: str, value: dict) -> None:
+        tmp, fs = self._fs(path + ".tmp")
+        out = fs.create(tmp, True)
         try:
-            out.write(bytearray(json.dumps({"batch": batch_id, "version": version}).encode("utf-8")))
+            out.write(bytearray(json.dumps(value).encode("utf-8")))
         finally:
             out.close()
+        final, _ = self._fs(path)
+        fs.delete(final, False)
+        fs.rename(tmp, final)
+
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.root}/_applied/{batch_id}.json"
+
+    # -- state ---------------------------------------------------------------------------------
 
     def applied(self) -> list[str]:
         """Identifiers of the batches merged so far, in merge order."""
-        return [m["batch"] for m in self._markers()]
+        p, fs = self._fs(f"{self.root}/_applied")
+        if not fs.exists(p):
+            return []
+        marks = [self._read_json(st.getPath().toString()) for st in fs.listStatus(p)
+                 if st.getPath().getName().endswith(".json")]
+        return [m["batch"] for m in sorted(marks, key=lambda m: m["seq"])]
+
+    def _base(self) -> dict:
+        return self._read_json(f"{self.root}/_base.json") or {"version": 0, "batches": []}
 
     def version(self) -> int:
-        markers = self._markers()
-        return markers[-1]["version"] if markers else 0
+        """Version of the newest compacted base (0 before the first compaction)."""
+        return self._base()["version"]
 
     def read(self) -> DataFrame:
-        """The newest complete version (empty when nothing has been merged)."""
-        v = self.version()
-        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ESTABELECIMENTOS + [RELEASE_COL]])
-        if v == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={v}")
+        """The current table: one row per key, newest version across base and pending deltas."""
+        base = self._base()
+        pending = [b for b in self.applied() if b not in set(base["batches"])]
+        parts = []
+        if base["version"]:
+            parts.append(self.spark.read.schema(self._schema).parquet(f"{self.root}/base/v={base['version']}"))
+        if pending:
+            deltas = self.spark.read.schema(self._schema).parquet(*[f"{self.root}/deltas/batch={b}" for b in pending])
+            parts.append(deltas)
+        if not parts:
+            return self.spark.createDataFrame([], self._schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if len(parts) == 1 and not pending:
+            return rows
+        return latest_versions(rows, EST_KEY, ESTABELECIMENTOS)
+
+    # -- writes --------------------------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge establishment rows (any releases) into the table under ``batch_id``."""
-        markers = self._markers()
-        if any(m["batch"] == batch_id for m in markers):
+        """Merge establishment rows (any releases) under ``batch_id``; a repeated id is skipped."""
+        if self._read_json(self._marker(batch_id)) is not None:
+            return
+        rows = latest_versions(batch.select(*ESTABELECIMENTOS, RELEASE_COL), EST_KEY, ESTABELECIMENTOS)
+        rows.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
+        self._write_json(self._marker(batch_id), {"batch": batch_id, "seq": len(self.applied())})
+
+    def compact(self) -> None:
+        """Fold every merged batch into a new base version (no-op when nothing is pending)."""
+        base = self._base()
+        applied = self.applied()
+        if base["version"] and set(applied) <= set(base["batches"]):
+            return
+        if not applied:
             return
-        current = self.read()
-        rows = batch.select(*ESTABELECIMENTOS, RELEASE_COL)
-        merged = latest_versions(current.unionByName(rows), EST_KEY, ESTABELECIMENTOS)
-        version = (markers[-1]["version"] if markers else 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        self._write_marker(batch_id, version)
+        version = base["version"] + 1
+        self.read().write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
+        self._write_json(f"{self.root}/_base.json", {"version": version, "batches": applied})
 
 
 def apply_release(table: CurrentTable, estabelecimentos: DataFrame, release: str) -> None:
-    """Merge one monthly release into a stored current table (idempotent)."""
+    """Merge one monthly release into a stored current table and compact it (idempotent)."""
     table.merge(estabelecimentos.where(F.col(RELEASE_COL) == release), f"release-{release}")
+    table.compact()

@@ -40,7 +40,9 @@ def stream_current_establishments(spark: SparkSession, tables: str, target: str
     q = RS.start_current_upserts(spark, tables, f"{root}/current", f"{root}/_checkpoint",
                                  "estabelecimentos.parquet")
     q.awaitTermination()
-    return CurrentTable(spark, f"{root}/current").read()
+    table = CurrentTable(spark, f"{root}/current")
+    table.compact()
+    return table.read()
 
 
 def stream_segment_leads(spark: SparkSession, tables: str, target: str | None = None,

@@ -2,7 +2,8 @@
 
 * :func:`start_current_upserts` keeps a stored current-establishment table up to date: each
   micro-batch is merged by key into :class:`cnpjflow.operators.history.CurrentTable` under the
-  batch's id, so a replayed batch is recognised and a half-written merge is redone.
+  batch's id (a replayed batch is recognised, a half-written merge is redone), and every
+  ``compact_every`` batches the pending batches are folded into a new base.
 * :func:`start_segment_leads` emits default-segment leads as establishment rows arrive, joined
   to static company and partner tables.  The file sink commits each batch to its log, so a
   restart neither loses nor repeats leads.
@@ -37,12 +38,19 @@ def read_establishment_stream(spark: SparkSession, source: str, file_glob: str |
 
 
 def start_current_upserts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                          file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                          file_glob: str | None = None, available_now: bool = True,
+                          compact_every: int = 10) -> StreamingQuery:
     """Start merging streamed establishment rows into the current table at ``table_root``."""
     table = CurrentTable(spark, table_root)
     rows = read_establishment_stream(spark, source, file_glob)
+
+    def upsert(df: DataFrame, batch_id: int) -> None:
+        table.merge(df, f"stream-{batch_id:012d}")
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
+
     writer = (
-        rows.writeStream.foreachBatch(lambda df, bid: table.merge(df, f"stream-{bid}"))
+        rows.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

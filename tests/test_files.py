@@ -85,14 +85,32 @@ def test_current_table_merges_in_any_order(spark, workdir):
 
 
 def test_current_table_redoes_a_half_written_merge(spark, workdir):
-    est = _est_rows(spark, [("00000001", "0001", "02", "2026-11"), ("00000002", "0001", "08", "2026-12")])
+    est = _est_rows(spark, [("00000001", "0001", "02", "2026-11"), ("00000002", "0001", "08", "2026-12"),
+                            ("00000001", "0001", "08", "2026-12")])
     table = CurrentTable(spark, f"{workdir}/current")
     apply_release(table, est, "2026-11")
-    # A stop after the data files of version 2 but before its marker: the version is rewritten.
-    est.where("ref_month = '2026-12'").write.parquet(f"{workdir}/current/v=2")
+    # A stop after the delta files of a release but before its marker, and after a base
+    # version's files but before its pointer: both are redone, nothing is doubled.
+    est.where("ref_month = '2026-12'").write.parquet(f"{workdir}/current/deltas/batch=release-2026-12")
+    est.write.parquet(f"{workdir}/current/base/v=2")
     apply_release(table, est, "2026-12")
-    assert table.read().count() == 2
+    got = {(r.cnpj_basico, r.situ_cad) for r in table.read().collect()}
+    assert got == {("00000001", "08"), ("00000002", "08")}
     assert table.version() == 2
+    assert table.applied() == ["release-2026-11", "release-2026-12"]
+
+
+def test_current_table_reads_pending_batches(spark, workdir):
+    est = _est_rows(spark, [("00000001", "0001", "02", "2026-11"), ("00000001", "0001", "08", "2026-12"),
+                            ("00000003", "0001", "02", "2026-10")])
+    table = CurrentTable(spark, f"{workdir}/current")
+    table.merge(est.where("ref_month = '2026-12'"), "b1")
+    table.compact()
+    table.merge(est.where("ref_month <> '2026-12'"), "b2")
+    table.merge(est.where("ref_month <> '2026-12'"), "b2")
+    got = {(r.cnpj_basico, r.situ_cad) for r in table.read().collect()}
+    assert got == {("00000001", "08"), ("00000003", "02")}
+    assert table.version() == 1
 
 
 def test_conform_layout(spark):
