@@ -158,7 +158,7 @@ def leads_by_city_activity(spark: SparkSession, tables: str, target: str | None
     est = P.filter_active(registry.estabelecimentos, segment).where(F.col("email").isNotNull())
     leads = S.leads_by_city_activity(registry, read_municipios(spark, tables), segment, hot_roots(est, skew_rows))
     leads = leads.persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_partitions(leads, f"{root}/leads", ["municipio", "cnae_fisc_prin"])
+    sinks.write_partitions(leads, f"{root}/leads", ["municipio", "cnae_fisc_prin"], cluster=True)
     return leads
 
 

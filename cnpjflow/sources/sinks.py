@@ -17,18 +17,21 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str], cluster: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    Rows are first shuffled by the partition columns so that each partition folder is written
-    by one task (one file), while the work upstream stays parallel.  The shuffle's width is
-    given explicitly (the session's shuffle partitions): adaptive execution would otherwise
-    coalesce a small result into a single task that then writes every folder one by one."""
+    Without ``cluster`` every task writes its own rows into the folders they belong to, which
+    keeps big partitions (a month of the registry) spread over all tasks.  With ``cluster`` the
+    rows are first shuffled by the partition columns so that each folder is written by one task
+    (one file): right for many small partitions such as lead segments.  The shuffle's width is
+    then given explicitly (the session's shuffle partitions), because adaptive execution would
+    otherwise coalesce a small result into a single task that writes every folder in turn."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df
+    if cluster:
+        out = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
     (
-        df.repartition(width, *cols)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
