@@ -1,8 +1,9 @@
 """Where jobs keep intermediate tables and checkpoints.
 
 Jobs that cut lineage (iterative graph jobs) or that need a place for their outputs when the
-caller gives none use the folder the cluster names in ``spark.checkpoint.dir``.  Only when the
-session has none (a local run or a test) is a fresh local folder created and registered.
+caller gives none use the folder the cluster names in ``spark.checkpoint.dir``.  Only a local
+session (``local[...]`` master, as in tests) without one gets a fresh local folder; on a
+cluster a missing setting is an error, because executors cannot share a machine-local folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a random sub-folder to the folder it was given; use its parent.
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="cnpjflow-")
     sc.setCheckpointDir(local)
     return local
