@@ -32,7 +32,7 @@ def latest_versions(df: DataFrame, key: list[str] | None = None, layout: list[st
     order = [F.col(RELEASE_COL).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in layout]]
     newest_first = Window.partitionBy(*key).orderBy(*order)
     return (
-        df.select(*layout, RELEASE_COL)
+        df.select(*dict.fromkeys([*key, *layout, RELEASE_COL]))
         .withColumn("__rank", F.row_number().over(newest_first))
         .where(F.col("__rank") == 1)
         .drop("__rank")

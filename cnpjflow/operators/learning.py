@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.layouts import EMPRESAS, RELEASE_COL
+from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, RELEASE_COL
 from cnpjflow.operators.history import latest_versions
 
 _EST_KEY = ["cnpj_basico", "cnpj_ordem"]
@@ -80,23 +80,29 @@ def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_fea
     )
 
 
-def _features(est: DataFrame, empresas: DataFrame, socios: DataFrame, release: str) -> DataFrame:
-    """Numeric features of one release's establishments."""
-    e = latest_versions(est.where(F.col(RELEASE_COL) == release), _EST_KEY, None)
-    company = latest_versions(empresas.where(F.col(RELEASE_COL) <= release), ["cnpj_basico"], EMPRESAS).select(
-        "cnpj_basico", F.expr(R.capital_value("capital_social")).cast("double").alias("capital"),
-        "porte_empresa", "nat_jurid",
+def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame) -> DataFrame:
+    """Numeric features of every (establishment, release), computed for all releases at once.
+
+    Each input is read once: establishments and companies are reduced to one row per key and
+    release (greatest row), partners and branches are counted per root and release, and the
+    pieces are joined on (root, release)."""
+    key_release = [*_EST_KEY, RELEASE_COL]
+    e = latest_versions(est, key_release, [c for c in ESTABELECIMENTOS if c not in _EST_KEY]).select(
+        *_EST_KEY, "situ_cad", "dat_ini_ativ", "email", "dd1", "id_matriz_filial", RELEASE_COL
     )
-    partners = socios.where(F.col(RELEASE_COL) == release).groupBy("cnpj_basico").agg(
-        F.count(F.lit(1)).alias("partners")
+    company = latest_versions(empresas, ["cnpj_basico", RELEASE_COL], [c for c in EMPRESAS if c != "cnpj_basico"]).select(
+        "cnpj_basico", RELEASE_COL, F.expr(R.capital_value("capital_social")).cast("double").alias("capital"),
+        "porte_empresa", "nat_jurid",
     )
-    branches = e.groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("branches"))
+    partners = socios.groupBy("cnpj_basico", RELEASE_COL).agg(F.count(F.lit(1)).alias("partners"))
+    branches = e.groupBy("cnpj_basico", RELEASE_COL).agg(F.count(F.lit(1)).alias("branches"))
     opened = F.expr(R.real_date("dat_ini_ativ"))
-    as_of = F.to_date(F.concat(F.lit(release), F.lit("-01")))
+    as_of = F.to_date(F.concat(F.col(RELEASE_COL), F.lit("-01")))
+    on = ["cnpj_basico", RELEASE_COL]
     return (
-        e.join(company, "cnpj_basico", "left").join(partners, "cnpj_basico", "left").join(branches, "cnpj_basico", "left")
+        e.join(company, on, "left").join(partners, on, "left").join(branches, on, "left")
         .select(
-            *_EST_KEY, "situ_cad",
+            *_EST_KEY, RELEASE_COL, "situ_cad",
             F.coalesce(F.datediff(as_of, opened) / 365.25, F.lit(0.0)).alias("age_years"),
             F.log1p(F.coalesce("capital", F.lit(0.0))).alias("log_capital"),
             F.coalesce("partners", F.lit(0)).cast("double").alias("partners"),
@@ -118,29 +124,24 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
                  releases: list[str]) -> DataFrame:
     """Closure probability for each active establishment of the newest of ``releases``.
 
-    Training pairs: an establishment active ('02') in release r and present in the next release;
-    label 1 when its status there is no longer '02'.  Columns: cnpj_basico, cnpj_ordem,
-    closure_probability.
+    Training pairs: an establishment active ('02') in release r and present in the release
+    after r; label 1 when its status there is no longer '02'.  Columns: cnpj_basico,
+    cnpj_ordem, closure_probability.
     """
     releases = sorted(releases)
     newest = releases[-1]
-    training = None
-    for before, after in zip(releases[:-1], releases[1:]):
-        feats = _features(estabelecimentos, empresas, socios, before).where(F.col("situ_cad") == "02")
-        nxt = latest_versions(estabelecimentos.where(F.col(RELEASE_COL) == after), _EST_KEY, None).select(
-            *_EST_KEY, F.when(F.col("situ_cad") == "02", 0.0).otherwise(1.0).alias("label")
-        )
-        pairs = feats.join(nxt, _EST_KEY)
-        training = pairs if training is None else training.unionByName(pairs)
+    feats = release_features(estabelecimentos, empresas, socios).persist(StorageLevel.MEMORY_AND_DISK)
+    following = F.create_map(*[F.lit(x) for pair in zip(releases[:-1], releases[1:]) for x in pair])
+    before = feats.where(F.col("situ_cad") == "02").withColumn("__next", F.try_element_at(following, F.col(RELEASE_COL)))
+    after = feats.select(*_EST_KEY, F.col(RELEASE_COL).alias("__next"),
+                         F.when(F.col("situ_cad") == "02", 0.0).otherwise(1.0).alias("label"))
+    training = before.join(after, [*_EST_KEY, "__next"]).persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
                             standardization=True)
-    # The optimiser passes over the training rows once per iteration: keep them once.
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[assembler, lr]).fit(training)
     training.unpersist()
-    current = _features(estabelecimentos, empresas, socios, newest).where(F.col("situ_cad") == "02")
-    scored = model.transform(current).select(
+    current = feats.where((F.col(RELEASE_COL) == newest) & (F.col("situ_cad") == "02"))
+    return model.transform(current).select(
         *_EST_KEY, vector_to_array("probability")[1].alias("closure_probability")
     )
-    return scored
