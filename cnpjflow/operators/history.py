@@ -184,7 +184,8 @@ class CurrentTable:
         self._write_json(f"{self.root}/_base.json", {"version": version, "batches": applied})
 
 
-def apply_release(table: CurrentTable, estabelecimentos: DataFrame, release: str) -> None:
-    """Merge one monthly release into a stored current table and compact it (idempotent)."""
+def apply_release(table: CurrentTable, estabelecimentos: DataFrame, release: str, compact: bool = True) -> None:
+    """Merge one monthly release into a stored current table (idempotent), then compact it."""
     table.merge(estabelecimentos.where(F.col(RELEASE_COL) == release), f"release-{release}")
-    table.compact()
+    if compact:
+        table.compact()

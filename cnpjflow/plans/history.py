@@ -30,7 +30,8 @@ def apply_monthly_release(spark: SparkSession, tables: str, target: str | None =
         releases = sorted(r[0] for r in est.select(RELEASE_COL).distinct().collect())
     table = H.CurrentTable(spark, output_root(spark, target, "current_table"))
     for month in releases:
-        H.apply_release(table, est, month)
+        H.apply_release(table, est, month, compact=False)
+    table.compact()
     return table.read()
 
 
