@@ -36,3 +36,22 @@ def test_current_versions_use_one_aggregation(spark, small):
     plan = _plan(history.current_registry_snapshot(spark, small))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
     assert "Window" in plan
+
+
+def _exchanges(plan: str) -> list[str]:
+    return re.findall(r"Arguments: (hashpartitioning\([^\n]*)", plan)
+
+
+def test_prospect_joins_shuffle_each_input_once(spark, medium):
+    from cnpjflow.operators.joins import HotKeys
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reg = load_registry(spark, medium, "2026-12")
+        plain = _exchanges(_plan(build_prospects(reg)))
+        assert len(plain) == 3 and all("cnpj_basico" in e for e in plain)
+        salted = _exchanges(_plan(build_prospects(reg, hot=HotKeys({"00000001": 4}))))
+        assert len(salted) == 3 and all("__salt" in e for e in salted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
