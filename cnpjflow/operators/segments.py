@@ -7,6 +7,8 @@ and :mod:`cnpjflow.operators.leads`; the segment filters are applied to the esta
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,10 @@ def leads_including_secondary(registry: Registry, segment: Segment = DEFAULT_SEG
     """Segment leads whose activity is the main one or one of the secondary ones."""
     activities = list(segment.activities)
     est = segment_establishments(registry, segment, main_only=False)
-    secondary = F.transform(F.split(F.coalesce(F.col("cnae_fisc_sec"), F.lit("")), ","), lambda s: F.trim(s))
-    in_secondary = F.exists(secondary, lambda s: s.isin(activities))
+    # One of the comma-separated pieces, spaces around it ignored, is a target activity: an
+    # anchored pattern over the whole list, evaluated in generated code (no lambda per piece).
+    codes = "|".join(re.escape(a) for a in activities)
+    in_secondary = F.coalesce(F.col("cnae_fisc_sec").rlike(f"(^|,) *({codes}) *(,|\\z)"), F.lit(False))
     est = est.where(F.col("cnae_fisc_prin").isin(activities) | in_secondary)
     prospects = join_prospects(registry, est, "", hot=hot)
     match = F.when(F.col("cnae_fisc_prin").isin(activities), "main").otherwise("secondary")

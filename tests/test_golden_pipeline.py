@@ -106,3 +106,21 @@ def test_whole_run_writes_files_and_reruns(spark, workdir):
     assert len(lines) == 1 + len(EXPECTED_LEADS)
     snap = spark.read.parquet(f"{target}/snapshots/estabelecimentos")
     assert snap.count() == len(ESTABLISHMENTS)
+
+
+def test_secondary_activity_matching(spark):
+    from cnpjflow.operators.segments import leads_including_secondary
+
+    reg = _registry(spark)
+    secs = {"0001": " 9609207 ,4789004", "0002": "96092070", "0003": "1111111,9609207", "0004": None,
+            "0005": ",,9609207"}
+    rows = []
+    for ordem, sec in secs.items():
+        d = dict.fromkeys(ESTABELECIMENTOS)
+        d.update(cnpj_basico="00000003", cnpj_ordem=ordem, cnpj_dv="00", situ_cad="02", uf="SP",
+                 municipio="7107", cnae_fisc_prin="4711302", cnae_fisc_sec=sec, email=f"{ordem}@example.com")
+        rows.append(tuple(d[c] for c in ESTABELECIMENTOS) + ("2026-12",))
+    est = spark.createDataFrame(rows, schema_of(ESTABELECIMENTOS + ["ref_month"]))
+    got = sorted((r.email, r.match) for r in leads_including_secondary(Registry(reg.empresas, est, reg.socios)).collect())
+    assert got == [("0001@example.com", "secondary"), ("0003@example.com", "secondary"),
+                   ("0005@example.com", "secondary")]
