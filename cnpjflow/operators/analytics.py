@@ -159,18 +159,17 @@ def openings_and_closures(current: DataFrame) -> DataFrame:
 
 
 def secondary_activity_counts(current: DataFrame) -> DataFrame:
-    """Per activity code: active establishments listing it as main and as secondary activity."""
-    secondary = F.array_distinct(
-        F.filter(F.transform(F.split(F.coalesce("cnae_fisc_sec", F.lit("")), ","), lambda s: F.trim(s)),
-                 lambda s: s != "")
-    )
-    tagged = F.concat(
-        F.array(F.struct(F.col("cnae_fisc_prin").alias("cnae"), F.lit(1).alias("m"), F.lit(0).alias("s"))),
-        F.transform(secondary, lambda s: F.struct(s.alias("cnae"), F.lit(0).alias("m"), F.lit(1).alias("s"))),
-    )
-    exploded = _active(current).select(F.explode(tagged).alias("t")).where(F.col("t.cnae").isNotNull())
-    return exploded.groupBy(F.col("t.cnae").alias("cnae")).agg(
-        F.sum("t.m").cast("bigint").alias("as_main"), F.sum("t.s").cast("bigint").alias("as_secondary")
+    """Per activity code: active establishments listing it as main and as secondary activity.
+
+    Each row becomes one array (main code first, then its distinct secondary codes), exploded
+    with positions: position 0 counts as main, the others as secondary."""
+    pieces = F.split(F.trim(F.coalesce(F.col("cnae_fisc_sec"), F.lit(""))), " *, *")
+    secondary = F.array_distinct(F.array_remove(pieces, ""))
+    codes = F.concat(F.array(F.col("cnae_fisc_prin")), secondary)
+    exploded = _active(current).select(F.posexplode(codes).alias("pos", "cnae")).where(F.col("cnae").isNotNull())
+    return exploded.groupBy("cnae").agg(
+        F.count(F.when(F.col("pos") == 0, 1)).alias("as_main"),
+        F.count(F.when(F.col("pos") > 0, 1)).alias("as_secondary"),
     )
 
 
