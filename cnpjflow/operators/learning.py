@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cnpjflow.functions import rules as R
 from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, RELEASE_COL
 from cnpjflow.operators.history import latest_versions
+from cnpjflow.operators.joins import HotKeys, salted_join
 
 _EST_KEY = ["cnpj_basico", "cnpj_ordem"]
 
@@ -42,7 +43,7 @@ def name_words(*cols: str) -> F.Column:
 
 
 def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: float = 0.2,
-                        num_features: int = 1 << 16) -> DataFrame:
+                        num_features: int = 1 << 16, hot: HotKeys | None = None) -> DataFrame:
     """Predicted activity division for every current establishment, with a held-out split.
 
     Columns: cnpj_basico, cnpj_ordem, division (actual, NULL when unknown), predicted_division,
@@ -50,8 +51,8 @@ def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: flo
     'test' rows measures how well names predict activities.
     """
     names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select("cnpj_basico", "razao_soc")
-    return predict_activity(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin").join(names, "cnpj_basico", "left"),
-                            test_share, num_features)
+    rows = salted_join(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin"), names, "cnpj_basico", "left", hot)
+    return predict_activity(rows, test_share, num_features)
 
 
 def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_features: int = 1 << 16) -> DataFrame:
@@ -80,12 +81,13 @@ def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_fea
     )
 
 
-def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame) -> DataFrame:
+def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Numeric features of every (establishment, release), computed for all releases at once.
 
     Each input is read once: establishments and companies are reduced to one row per key and
     release (greatest row), partners and branches are counted per root and release, and the
-    pieces are joined on (root, release)."""
+    pieces are joined on (root, release).  Roots in ``hot`` (large chains) are spread over
+    salt buckets for these joins."""
     key_release = [*_EST_KEY, RELEASE_COL]
     e = latest_versions(est, key_release, [c for c in ESTABELECIMENTOS if c not in _EST_KEY]).select(
         *_EST_KEY, "situ_cad", "dat_ini_ativ", "email", "dd1", "id_matriz_filial", RELEASE_COL
@@ -100,7 +102,11 @@ def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame) ->
     as_of = F.to_date(F.concat(F.col(RELEASE_COL), F.lit("-01")))
     on = ["cnpj_basico", RELEASE_COL]
     return (
-        e.join(company, on, "left").join(partners, on, "left").join(branches, on, "left")
+        salted_join(
+            salted_join(salted_join(e, company, "cnpj_basico", "left", hot, [RELEASE_COL]),
+                        partners, "cnpj_basico", "left", hot, [RELEASE_COL]),
+            branches, "cnpj_basico", "left", hot, [RELEASE_COL],
+        )
         .select(
             *_EST_KEY, RELEASE_COL, "situ_cad",
             F.coalesce(F.datediff(as_of, opened) / 365.25, F.lit(0.0)).alias("age_years"),
@@ -121,7 +127,7 @@ FEATURES = ["age_years", "log_capital", "partners", "log_branches", "has_email",
 
 
 def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataFrame,
-                 releases: list[str]) -> DataFrame:
+                 releases: list[str], hot: HotKeys | None = None) -> DataFrame:
     """Closure probability for each active establishment of the newest of ``releases``.
 
     Training pairs: an establishment active ('02') in release r and present in the release
@@ -130,7 +136,7 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
     """
     releases = sorted(releases)
     newest = releases[-1]
-    feats = release_features(estabelecimentos, empresas, socios).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = release_features(estabelecimentos, empresas, socios, hot).persist(StorageLevel.MEMORY_AND_DISK)
     following = F.create_map(*[F.lit(x) for pair in zip(releases[:-1], releases[1:]) for x in pair])
     before = feats.where(F.col("situ_cad") == "02").withColumn("__next", F.try_element_at(following, F.col(RELEASE_COL)))
     after = feats.select(*_EST_KEY, F.col(RELEASE_COL).alias("__next"),

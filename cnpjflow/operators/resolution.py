@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cnpjflow.functions import rules as R
 from cnpjflow.operators.graph import connected_components
 from cnpjflow.operators.history import latest_versions
+from cnpjflow.operators.joins import HotKeys, salted_join
 from cnpjflow.layouts import EMPRESAS
 from cnpjflow.layouts import RELEASE_COL as RELEASE
 from cnpjflow.operators.similarity import name_tokens
@@ -30,7 +31,8 @@ def star_links(keyed: DataFrame, key: str, node: str) -> DataFrame:
     )
 
 
-def company_entities(empresas: DataFrame, current: DataFrame, max_shared: int = 10) -> DataFrame:
+def company_entities(empresas: DataFrame, current: DataFrame, max_shared: int = 10,
+                     hot: HotKeys | None = None) -> DataFrame:
     """Clusters of company roots with the same normalised legal name and a shared contact.
 
     A contact is a normalised email, a first phone (area code + digits) or a street address
@@ -54,7 +56,7 @@ def company_entities(empresas: DataFrame, current: DataFrame, max_shared: int =
     ).where(F.col("contact").isNotNull()).distinct()
     usage = contacts.groupBy("contact").agg(F.count(F.lit(1)).alias("companies"))
     private = contacts.join(usage.where(F.col("companies") < max_shared), "contact").select("cnpj_basico", "contact")
-    keyed = private.join(names, "cnpj_basico").select(
+    keyed = salted_join(private, names, "cnpj_basico", "inner", hot).select(
         "cnpj_basico", F.concat_ws("#", "name_key", "contact").alias("block")
     )
     links = star_links(keyed, "block", "cnpj_basico")

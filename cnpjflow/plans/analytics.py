@@ -14,7 +14,7 @@ from cnpjflow.operators import resolution as RS
 from cnpjflow.operators import similarity as SIM
 from cnpjflow.operators.history import current_establishments
 from cnpjflow.plans import duck
-from cnpjflow.plans.common import NEWEST
+from cnpjflow.plans.common import NEWEST, SKEW_ROWS, hot_roots
 from cnpjflow.sources.registry import load_registry, read_municipios, read_table
 
 
@@ -128,10 +128,11 @@ def similar_company_names(spark: SparkSession, tables: str, release: str = NEWES
     return SIM.similar_names(names, threshold)
 
 
-def company_entity_resolution(spark: SparkSession, tables: str) -> DataFrame:
+def company_entity_resolution(spark: SparkSession, tables: str, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Clusters of company roots that are the same business."""
     reg = load_registry(spark, tables)
-    return RS.company_entities(reg.empresas, current_establishments(reg.estabelecimentos))
+    return RS.company_entities(reg.empresas, current_establishments(reg.estabelecimentos),
+                               hot=hot_roots(reg.estabelecimentos, skew_rows))
 
 
 def partner_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,17 +140,19 @@ def partner_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     return RS.partner_identities(read_table(spark, tables, "socios"))
 
 
-def activity_from_trade_name(spark: SparkSession, tables: str) -> DataFrame:
+def activity_from_trade_name(spark: SparkSession, tables: str, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Activity division predicted from names, with a held-out split for accuracy."""
     reg = load_registry(spark, tables)
-    return ML.activity_from_names(current_establishments(reg.estabelecimentos), reg.empresas)
+    return ML.activity_from_names(current_establishments(reg.estabelecimentos), reg.empresas,
+                                  hot=hot_roots(reg.estabelecimentos, skew_rows))
 
 
-def closure_risk_score(spark: SparkSession, tables: str) -> DataFrame:
+def closure_risk_score(spark: SparkSession, tables: str, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Closure probability of the newest release's active establishments."""
     reg = load_registry(spark, tables)
     releases = sorted(r[0] for r in reg.estabelecimentos.select(RELEASE_COL).distinct().collect())
-    return ML.closure_risk(reg.estabelecimentos, reg.empresas, reg.socios, releases)
+    return ML.closure_risk(reg.estabelecimentos, reg.empresas, reg.socios, releases,
+                           hot=hot_roots(reg.estabelecimentos, skew_rows))
 
 
 # ---------------------------------------------------------------------------------------------

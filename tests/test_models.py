@@ -50,3 +50,16 @@ def test_closure_risk_scores_active_newest_rows(spark, small):
     assert rows
     assert all(0.0 <= r.closure_probability <= 1.0 for r in rows)
     assert len({(r.cnpj_basico, r.cnpj_ordem) for r in rows}) == len(rows)
+
+
+def test_salting_does_not_change_models(spark, small):
+    plain = {(r.cnpj_basico, r.cnpj_ordem): r.predicted_division
+             for r in analytics.activity_from_trade_name(spark, small).collect()}
+    salted = {(r.cnpj_basico, r.cnpj_ordem): r.predicted_division
+              for r in analytics.activity_from_trade_name(spark, small, skew_rows=5).collect()}
+    assert plain == salted
+    a = {(r.cnpj_basico, r.cnpj_ordem): r.closure_probability for r in analytics.closure_risk_score(spark, small).collect()}
+    b = {(r.cnpj_basico, r.cnpj_ordem): r.closure_probability
+         for r in analytics.closure_risk_score(spark, small, skew_rows=5).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)

@@ -52,3 +52,10 @@ def test_partner_identities(spark):
     assert len(ids) == 1 and by_root["00000004"].person_id not in ids
     assert by_root["00000001"].person_cpf == "12345678909"
     assert by_root["00000001"].companies == 3
+
+
+def test_entity_resolution_salted(spark, small):
+    from cnpjflow.plans.analytics import company_entity_resolution
+
+    plain = sorted(map(tuple, company_entity_resolution(spark, small).collect()))
+    assert plain == sorted(map(tuple, company_entity_resolution(spark, small, skew_rows=5).collect()))
