@@ -18,10 +18,23 @@ from cnpjflow.streaming import landing as LS
 from cnpjflow.streaming import registry as RS
 
 
+def _source(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its own folder when it is a folder of part files, else
+    the tables folder restricted to the table's single file."""
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, None
+    return tables, f"{name}.parquet"
+
+
 def stream_raw_line_ingestion(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Ingest landed lines exactly once: dataset tables, quarantine and per-line status."""
     root = output_root(spark, target, "line_stream")
-    q = LS.start_line_ingestion(spark, tables, f"{root}/tables", f"{root}/_checkpoint", "raw_lines.parquet")
+    source, glob = _source(spark, tables, "raw_lines")
+    q = LS.start_line_ingestion(spark, source, f"{root}/tables", f"{root}/_checkpoint", glob)
     q.awaitTermination()
     return LS.read_line_status(spark, f"{root}/tables")
 
@@ -29,7 +42,8 @@ def stream_raw_line_ingestion(spark: SparkSession, tables: str, target: str | No
 def landing_volume_by_hour(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Lines and bytes per dataset and arrival hour, updated as lines arrive."""
     root = output_root(spark, target, "volume_stream")
-    q = LS.start_volume_monitor(spark, tables, f"{root}/volume", f"{root}/_checkpoint", "raw_lines.parquet")
+    source, glob = _source(spark, tables, "raw_lines")
+    q = LS.start_volume_monitor(spark, source, f"{root}/volume", f"{root}/_checkpoint", glob)
     q.awaitTermination()
     return LS.read_volume(spark, f"{root}/volume")
 
@@ -37,8 +51,8 @@ def landing_volume_by_hour(spark: SparkSession, tables: str, target: str | None
 def stream_current_establishments(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Current establishment table upserted from a stream of release rows."""
     root = output_root(spark, target, "current_stream")
-    q = RS.start_current_upserts(spark, tables, f"{root}/current", f"{root}/_checkpoint",
-                                 "estabelecimentos.parquet")
+    source, glob = _source(spark, tables, "estabelecimentos")
+    q = RS.start_current_upserts(spark, source, f"{root}/current", f"{root}/_checkpoint", glob)
     q.awaitTermination()
     table = CurrentTable(spark, f"{root}/current")
     table.compact()
@@ -49,9 +63,10 @@ def stream_segment_leads(spark: SparkSession, tables: str, target: str | None =
                          release: str = NEWEST) -> DataFrame:
     """Default-segment leads emitted as establishment rows arrive."""
     root = output_root(spark, target, "leads_stream")
+    source, glob = _source(spark, tables, "estabelecimentos")
     q = RS.start_segment_leads(
-        spark, tables, read_table(spark, tables, "empresas"), read_table(spark, tables, "socios"),
-        f"{root}/leads", f"{root}/_checkpoint", release, "estabelecimentos.parquet",
+        spark, source, read_table(spark, tables, "empresas"), read_table(spark, tables, "socios"),
+        f"{root}/leads", f"{root}/_checkpoint", release, glob,
     )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/leads")

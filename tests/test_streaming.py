@@ -43,3 +43,14 @@ def test_segment_lead_stream_restarts_without_repeats(spark, small, workdir):
     assert first == _rows(pipeline.build_leads(spark, small, f"{workdir}/batch"))
     again = _rows(streams.stream_segment_leads(spark, small, workdir))
     assert again == first
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, workdir):
+    # The same tables written by Spark as folders of part files.
+    tables = f"{workdir}/tables"
+    for name in ("empresas", "estabelecimentos", "socios", "raw_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    leads = _rows(streams.stream_segment_leads(spark, tables, f"{workdir}/out"))
+    assert leads == _rows(pipeline.build_leads(spark, small, f"{workdir}/batch"))
+    status = streams.stream_raw_line_ingestion(spark, tables, f"{workdir}/lines")
+    assert status.count() == spark.read.parquet(f"{small}/raw_lines.parquet").select("line_id").distinct().count()
