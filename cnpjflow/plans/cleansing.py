@@ -6,6 +6,7 @@ key columns with them.  They are narrow transformations: no shuffle, one scan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,19 +137,13 @@ def normalize_phone_numbers(spark: SparkSession, tables: str) -> DataFrame:
 def validate_establishment_keys(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Key parts and status validated on load; failing rows go to a quarantine table.
 
-    Returns one verdict per input row.  Valid rows are stored unchanged next to the quarantine."""
+    Every row gets a verdict in one pass; the verdicts are kept (memory, spilling to disk) for
+    the two writes (quarantine with reasons, valid rows unchanged) and the returned rows."""
     root = output_root(spark, target, "key_check")
-    verdicts = key_verdicts(_est(spark, tables)).persist()
-    try:
-        verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
-        verdicts.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(f"{root}/valid")
-    finally:
-        verdicts.unpersist()
-    stored = spark.read.parquet(f"{root}/quarantine").unionByName(
-        spark.read.parquet(f"{root}/valid").withColumn("reason", F.lit(None).cast("string"))
-        .withColumn("valid", F.lit(True))
-    )
-    return stored.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "situ_cad", "ref_month", "valid", "reason")
+    verdicts = key_verdicts(_est(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    verdicts.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(f"{root}/valid")
+    return verdicts.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "situ_cad", "ref_month", "valid", "reason")
 
 
 def register_cleansing_functions(spark: SparkSession, tables: str) -> DataFrame:
