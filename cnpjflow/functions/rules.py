@@ -103,13 +103,11 @@ def _check_digit(d: str, count: int) -> str:
     return f"((({terms}) * 10) % 11 % 10)"
 
 
-def cpf_status(raw: str, digits: str) -> str:
-    """Status of a personal tax id: missing, bad_length, repeated_digits, bad_checksum, valid.
-
-    ``digits`` is the text of ``raw`` with every non-digit removed (see :func:`only_digits`)."""
+def cpf_digits_status(digits: str) -> str:
+    """Status of the digits of a personal tax id: bad_length, repeated_digits, bad_checksum or
+    valid."""
     return (
-        f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN 'missing' "
-        f"WHEN length({digits}) <> 11 THEN 'bad_length' "
+        f"CASE WHEN length({digits}) <> 11 THEN 'bad_length' "
         f"WHEN {digits} = repeat(substr({digits}, 1, 1), 11) THEN 'repeated_digits' "
         f"WHEN {_check_digit(digits, 9)} <> {_digit(digits, 10)} "
         f"OR {_check_digit(digits, 10)} <> {_digit(digits, 11)} THEN 'bad_checksum' "
@@ -117,6 +115,13 @@ def cpf_status(raw: str, digits: str) -> str:
     )
 
 
+def cpf_status(raw: str, digits: str) -> str:
+    """Status of a personal tax id: missing, bad_length, repeated_digits, bad_checksum, valid.
+
+    ``digits`` is the text of ``raw`` with every non-digit removed (see :func:`only_digits`)."""
+    return f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN 'missing' ELSE {cpf_digits_status(digits)} END"
+
+
 # ---------------------------------------------------------------------------------------------
 # Phones and area codes
 
