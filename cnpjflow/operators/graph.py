@@ -52,18 +52,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .withColumnRenamed("a", "node")
         )
         stepped = labels.join(via_neighbours, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "node", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        )
-        jumped = _save(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        # The previous label travels with the new one, so convergence is a filter on the saved
+        # state rather than another join.
+        jumped = _save(stepped.join(hop, "label", "left").select(
+            "node", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+        ))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
 
 
