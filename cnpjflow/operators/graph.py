@@ -26,6 +26,13 @@ def ownership_edges(socios: DataFrame) -> DataFrame:
     )
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def _save(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -87,10 +94,13 @@ def ultimate_parents(socios: DataFrame) -> DataFrame:
     )
     frontier = _save(edges.select(F.col("child").alias("start"), F.col("parent").alias("node"),
                                   F.lit(1).alias("depth")))
-    reached = frontier
+    # Each level is saved once; the pairs reached so far are the union of the saved levels, so
+    # no round rewrites what earlier rounds found.
+    levels = [frontier]
     depth = 1
     while True:
         depth += 1
+        reached = _union(levels)
         step = (
             frontier.join(edges.withColumnRenamed("child", "node"), "node")
             .select("start", F.col("parent").alias("node"))
@@ -101,8 +111,8 @@ def ultimate_parents(socios: DataFrame) -> DataFrame:
         step = _save(step)
         if step.limit(1).count() == 0:
             break
-        reached = _save(reached.unionByName(step))
+        levels.append(step)
         frontier = step
-    return reached.join(tops, "node").select(
+    return _union(levels).join(tops, "node").select(
         F.col("start").alias("cnpj_basico"), F.col("node").alias("ultimate_parent"), F.col("depth").cast("int")
     )
