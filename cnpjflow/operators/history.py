@@ -169,7 +169,13 @@ class CurrentTable:
             return
         rows = latest_versions(batch.select(*ESTABELECIMENTOS, RELEASE_COL), EST_KEY, ESTABELECIMENTOS)
         rows.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
-        self._write_json(self._marker(batch_id), {"batch": batch_id, "seq": len(self.applied())})
+        self._write_json(self._marker(batch_id), {"batch": batch_id, "seq": self._marker_count()})
+
+    def _marker_count(self) -> int:
+        p, fs = self._fs(f"{self.root}/_applied")
+        if not fs.exists(p):
+            return 0
+        return sum(1 for st in fs.listStatus(p) if st.getPath().getName().endswith(".json"))
 
     def compact(self) -> None:
         """Fold every merged batch into a new base version (no-op when nothing is pending)."""
