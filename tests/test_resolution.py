@@ -59,3 +59,21 @@ def test_entity_resolution_salted(spark, small):
 
     plain = sorted(map(tuple, company_entity_resolution(spark, small).collect()))
     assert plain == sorted(map(tuple, company_entity_resolution(spark, small, skew_rows=5).collect()))
+
+
+def test_partner_identities_on_registry(spark, medium):
+    from collections import defaultdict
+
+    from cnpjflow.plans.analytics import partner_identity_resolution
+
+    rows = partner_identity_resolution(spark, medium).collect()
+    keys = defaultdict(set)
+    roots = defaultdict(set)
+    for r in rows:
+        if r.person_id is not None:
+            keys[r.person_id].add((r.person_name, r.id_digits))
+            roots[r.person_id].add(r.cnpj_basico)
+    assert keys and all(len(v) == 1 for v in keys.values())
+    for r in rows:
+        if r.person_id is not None:
+            assert r.companies == len(roots[r.person_id])
