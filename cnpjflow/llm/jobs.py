@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.llm import chat, language, mixing, secrets
+from cnpjflow.llm import chat, language, mixing, repeats, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,3 +47,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
                         F.col("language.score").alias("score"), F.col("language.accepted").alias("accepted"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document when each passage of 100 bytes stays only where it comes first."""
+    found = repeats.remove_repeats(documents(spark, tables))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a block, on average, and values in a bucket, at most if no block repeats another's.
-BLOCK_TEXT = 3 << 20
+BLOCK_TEXT = 2 << 20
 BUCKET_VALUES = 1 << 20
 
-ASKED = "bucket int, block int, codes binary, counts binary"
+ASKED = "bucket int, block int, whole boolean, codes binary, counts binary"
 ANSWERED = "block int, bucket int, answers binary"
 
 
@@ -58,6 +58,7 @@ def ask(block: int, values: np.ndarray, bits: int, counts: np.ndarray | None = N
     stops = np.r_[starts[1:], len(values)] if len(values) else starts
     return pa.table({
         "bucket": pa.array(buckets[starts], pa.int32()), "block": pa.array(np.full(len(starts), block), pa.int32()),
+        "whole": pa.array([whole] * len(starts), pa.bool_()),
         "codes": pa.array([codes[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
         "counts": pa.array([None if counts is None else counts[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, stops)], pa.binary()),
     })
@@ -67,19 +68,40 @@ def answer_shared(asked: DataFrame) -> DataFrame:
     """For each value asked, one bit: whether another block has it too."""
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x, np.uint32) for x in table["codes"].to_pylist()]
-        every = np.sort(np.concatenate(asked))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        bits = [np.packbits(np.isin(x, shared, kind="sort")).tobytes() for x in asked]
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": pa.array(bits, pa.binary())})
+        codes = [np.frombuffer(x, np.uint32) for x in table["codes"].to_pylist()]
+        every = np.concatenate(codes)
+        known = np.sort(every)
+        known = np.unique(known[1:][known[1:] == known[:-1]])
+        bits = np.split(contains(known, every), np.cumsum([len(x) for x in codes])[:-1])
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": pa.array([np.packbits(x).tobytes() for x in bits], pa.binary())})
 
     return asked.groupBy("bucket").applyInArrow(answer, ANSWERED)
 
 
-def shared_marks(answers: pa.Table, values: np.ndarray, bits: int) -> np.ndarray:
-    """The bits answered to a block, in the order of its values."""
-    found = dict(zip(answers["bucket"].to_pylist(), answers["answers"].to_pylist()))
-    buckets = (values >> np.uint64(64 - bits) if bits else np.zeros_like(values)).astype(np.int64)
-    names, sizes = np.unique(buckets, return_counts=True)
-    parts = [np.unpackbits(np.frombuffer(found[b], np.uint8), count=n) for b, n in zip(names.tolist(), sizes.tolist())]
-    return np.concatenate(parts).astype(bool) if parts else np.empty(0, bool)
+def answer_totals(asked: DataFrame) -> DataFrame:
+    """For each value asked, the sum of all blocks' counts for it (32 bits each)."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        kind = np.uint64 if table["whole"][0].as_py() else np.uint32
+        codes = [np.frombuffer(x, kind) for x in table["codes"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        _, at = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.split(np.bincount(at, counts).astype(np.uint32)[at], np.cumsum([len(x) for x in codes])[:-1])
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": pa.array([x.tobytes() for x in totals], pa.binary())})
+
+    return asked.groupBy("bucket").applyInArrow(answer, ANSWERED)
+
+
+def contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are among the known ones, which ascend."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def answered(answers: pa.Table, values: np.ndarray, bits: int, marks: bool = True) -> np.ndarray:
+    """What a block was answered, in the order of its values: marks or totals."""
+    found = {b: x for b, x in zip(answers["bucket"].to_pylist(), answers["answers"].to_pylist()) if x is not None}
+    names, sizes = np.unique(values >> np.uint64(64 - bits) if bits else np.zeros_like(values), return_counts=True)
+    read = (lambda x, n: np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool)) if marks else (lambda x, n: np.frombuffer(x, np.uint32))
+    return np.concatenate([read(found[b], n) for b, n in zip(names.tolist(), sizes.tolist())] or [np.empty(0, bool if marks else np.uint32)])
