@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.llm import chat, language, mixing, repeats, secrets
+from cnpjflow.llm import chat, language, mixing, overlap, repeats, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,3 +54,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = repeats.remove_repeats(documents(spark, tables))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences."""
+    return overlap.link_documents(documents(spark, tables), width=4, threshold=85)
