@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.llm import chat, language, mixing, overlap, repeats, secrets
+from cnpjflow.llm import bpe, chat, language, mixing, overlap, repeats, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,3 +61,14 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word sequences."""
     return overlap.link_documents(documents(spark, tables), width=4, threshold=85)
+
+
+def encode_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    `tokenizer` is a tokenizer file; by default, the 50k byte-level one in the folder TOKENIZER_DIR.
+    """
+    known = bpe.Tokenizer.read(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode(documents(spark, tables).select("doc_id", "text"), known).drop("text")
+    hashed = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bpe.decode(hashed, known).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
