@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.llm import bpe, chat, language, mixing, overlap, repeats, secrets
+from cnpjflow.llm import bpe, chat, language, mixing, neighbours, overlap, repeats, scoring, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,3 +72,15 @@ def encode_documents(spark: SparkSession, tables: str, tokenizer: str | None = N
     encoded = bpe.encode(documents(spark, tables).select("doc_id", "text"), known).drop("text")
     hashed = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return bpe.decode(hashed, known).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a model that six of seven documents train."""
+    found = scoring.score_texts(documents(spark, tables), fold(7) != 2)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = neighbours.usable(spark.read.parquet(f"{tables.rstrip('/')}/embeddings.parquet"))
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
