@@ -3,7 +3,8 @@
 A text becomes a vector of its letters' trigrams (hashed bytes of the lower-cased text), weighted by
 TF-IDF and of length 1.  The labelled texts of every language are clustered, and a new text takes the
 language of the centroid with the highest cosine.  `accepted` is false for texts whose cosine is far
-below what that language's own texts reach; whether such texts go is the caller's decision.
+below what that language's own texts reach; whether such texts go is the caller's decision.  Very
+short texts can't be told to be strange and are accepted.
 
 Null texts and texts without a letter are `und` with score 0, and not accepted.
 """
@@ -26,6 +27,8 @@ from cnpjflow.llm.secrets import schema_with
 WIDTH = 4096
 #: Most labelled texts a language is learned from: those with the lowest hashed ids.
 SAMPLE = 600
+#: Trigrams without which a text is too short to be called strange.
+ENOUGH = 60
 #: Letters of UTF-8 stay; every other byte is a blank.
 LETTERS = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32).astype(np.uint32)
 
@@ -96,10 +99,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = batch.column(batch.schema.get_field_index("text"))
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if model.languages:
-                cosines = model.vectors(trigram_counts(texts)) @ model.centroids.T
+                counts = trigram_counts(texts)
+                cosines, brief = model.vectors(counts) @ model.centroids.T, counts.sum(axis=1) < ENOUGH
                 best = cosines.argmax(axis=1)
                 score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
-                found = [(model.languages[b], float(s), bool(s >= model.least[b])) if ok else ("und", 0.0, False) for b, s, ok in zip(best, score, lettered)]
+                found = [(model.languages[b], float(s), bool(few or s >= model.least[b])) if ok else ("und", 0.0, False)
+                         for b, s, ok, few in zip(best, score, lettered, brief)]
             else:
                 found = [("und", 0.0, False)] * len(texts)
             rows = pa.array([dict(zip(("lang", "score", "accepted"), x)) for x in found], kind)
