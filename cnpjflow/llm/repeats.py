@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cnpjflow.llm.blocks import Rolling, text_bytes
+from cnpjflow.llm.blocks import Rolling, mix, text_bytes
 from cnpjflow.llm.shared import ASKED, answer_shared, answered, ask, bucket_bits, in_blocks, ordered, text_size
 
 PERIOD = 57
@@ -127,7 +127,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
             first, last = runs(sent, least)
             a, b = sent[first], sent[last] + width
             owner = np.searchsorted(ends, a, "right") - 1
-            bucket = (least[first] >> np.uint64(64 - bits)).astype(int) if bits else np.zeros(len(a), int)
+            bucket = (mix(least[first]) >> np.uint64(64 - bits)).astype(int) if bits else np.zeros(len(a), int)
             out += [(k, None, ids[o], s, e, data[s:e].tobytes()) for k, o, s, e in zip(bucket.tolist(), owner.tolist(), a.tolist(), b.tolist())]
         columns = list(zip(*out)) or [()] * 6
         columns[1] = [key[0].as_py()] * len(out)
