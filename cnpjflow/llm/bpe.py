@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cnpjflow.llm.blocks import Rolling, blocks, text_bytes
 from cnpjflow.llm.secrets import schema_with
+from cnpjflow.session import checkpoint_root
 
 #: Number of frequent words in the lexicon.
 LEXICON_WORDS = 50_000
@@ -292,7 +293,11 @@ def distinct_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The most frequent words of all texts."""
+    """The most frequent words of all texts, `most` at most.
+
+    Words are first counted by the magnitude of their frequency, which tells how rare a word may be,
+    so that only the chosen words reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -302,8 +307,16 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
             found = [raw[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    checkpoint_root(docs.sparkSession)
+    size = F.floor(F.log2("n") * 8).alias("size")
+    counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).select("word", size).checkpoint()
+    least, total = None, 0
+    for row in sorted(counted.groupBy("size").count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    return [] if least is None else [bytes(r.word) for r in counted.where(F.col("size") >= least).select("word").collect()]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, words: list[bytes] | None = None) -> DataFrame:
