@@ -7,9 +7,10 @@ only one set per class takes part.  The join goes in three steps, none of which
   looked up once and most documents drop out.
 * N-grams get one global order, rare ones first.  Two sets that link share one of the first few
   n-grams that each could miss; families are the documents connected that way.
-* The order is cut into fragments by n-gram.  Every (family, fragment) counts the overlap of its
-  sets' parts on its own, leaving out pairs that already differ in more than they may in all, and the
-  parts' counts are summed per pair.
+* The order is cut into fragments.  Within a family, each fragment's overlaps are counted on their own,
+  as a product of small tables, and summed per pair; the rest is skipped once all pairs of a block
+  differ too much.  Large families are compared in blocks of bounded size.  A block returns no pairs,
+  only the links that connect its documents, at most one for each.
 
 Null, empty and blank texts have an empty set and link with nothing.  Texts of fewer words than an
 n-gram have the whole sequence as their one element.  Repeated ids and texts are kept row by row.
@@ -18,7 +19,6 @@ n-gram have the whole sequence as their one element.  Repeated ids and texts are
 from __future__ import annotations
 
 import hashlib
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,10 @@ from cnpjflow.llm.shared import ASKED, answer_shared, answer_totals, answered, a
 from cnpjflow.operators.graph import connected_components
 from cnpjflow.session import checkpoint_root
 
-#: Parts into which the order of n-grams is cut.
-FRAGMENTS = 8
-#: Classes of documents that one task compares, unless a single family is larger.
-BUCKET_SETS = 2000
-#: Rows and columns of a piece of the table of sets and n-grams.
-PIECE = 1024
+#: Sets that one task compares with as many others.
+BLOCK_SETS = 1000
+#: N-grams in a fragment, and sets whose pairs are counted at a time.
+FRAGMENT = 1024
 
 
 def ngram_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -71,31 +69,33 @@ def union(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
 
 
-def overlaps(sets: list[np.ndarray], sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of one family (a < b) with the overlap of these parts of their sets.
+def links(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets of `left` link with which of `right`, both given by position.
 
-    A pair is left out if the parts alone differ in more n-grams than the threshold allows in all.
+    `sizes` also count n-grams that no other set has and that `sets` therefore lack.
     """
     values, at, counts = union(sets)
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    column = np.cumsum(counts > 1) - 1
-    keep = counts[at] > 1
-    owner, at = owner[keep], column[at[keep]]
-    parts = np.array([len(x) for x in sets])
-    total = int((counts > 1).sum())
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    cuts = np.searchsorted(at, np.arange(0, len(values) + FRAGMENT, FRAGMENT))
     found = []
-    for top in range(0, len(sets), PIECE):
-        common = np.zeros((min(PIECE, len(sets) - top), len(sets)), np.float32)
-        for left in range(0, total, PIECE):
-            here = (at >= left) & (at < left + PIECE)
-            table = np.zeros((len(sets), min(PIECE, total - left)), np.float32)
-            table[owner[here], at[here] - left] = 1
-            common += table[top : top + PIECE] @ table.T
-        a, b = np.nonzero(common)
-        a, b, n = a + top, b, common[a, b].astype(np.int64)
-        good = (a < b) & ((parts[a] + parts[b] - 2 * n) * (100 + threshold) <= (100 - threshold) * (sizes[a] + sizes[b]))
-        found.append((a[good], b[good], n[good]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    for top in range(0, len(left), FRAGMENT):
+        rows = left[top : top + FRAGMENT]
+        common = np.zeros((len(rows), len(right)), np.float32)
+        missed = (sizes - np.array([len(x) for x in sets])).astype(np.float32)
+        most = (100 - threshold) / (100 + threshold) * (sizes[rows][:, None] + sizes[right]) + 0.01
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            table = np.zeros((len(sets), FRAGMENT), np.float32)
+            table[owner[a:b], at[a:b] - k * FRAGMENT] = 1
+            common += table[rows] @ table[right].T
+            missed += table.sum(axis=1)
+            if (missed[rows][:, None] + missed[right] - 2 * common > most).all():
+                break
+        else:
+            x, y = np.nonzero(100 * common >= threshold * (sizes[rows][:, None] + sizes[right] - common))
+            found.append((rows[x], right[y]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (left[:0], left[:0])
 
 
 def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -185,50 +185,35 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> Data
     hubs = firsts.groupBy("ngram").agg(F.min("node").alias("hub"))
     edges = firsts.join(hubs, "ngram").where("node != hub").select("node", "hub").distinct()
     families = connected_components(edges, "node", "hub").withColumnRenamed("component", "family").checkpoint()
-    buckets = families.count() // BUCKET_SETS + 1
-
-    def cut(batches):
-        for batch in batches:
-            parts: dict[str, list] = {c: [] for c in ("bucket", "fragment", "family", "node", "size", "ngrams")}
-            for bucket, family, node, n, x in zip(*(c.to_pylist() for c in batch.columns)):
-                x = np.frombuffer(x, np.uint64)
-                for k, part in enumerate(np.split(x, np.searchsorted(x, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61)))):
-                    for name, value in zip(parts, (bucket, k, family, node, n, part.tobytes())):
-                        parts[name].append(value)
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(parts.values(), kinds)], list(parts))
-
-    def count_part(key: tuple, table: pa.Table) -> pa.Table:
-        """Overlaps of one fragment, as positions in the bucket's nodes in order of family and node."""
+    buckets = families.count() // BLOCK_SETS + 1
+    parts = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        """Connect the sets of whole families, or of two parts of a large one."""
+        part, other = key[2].as_py(), key[3].as_py()
         table = table.sort_by([("family", "ascending"), ("node", "ascending")])
-        sets, sizes, family = read(table), table["size"].to_numpy(), table["family"].to_numpy()
+        sets, nodes = read(table), table["node"].to_numpy()
+        sizes, family, own = (table[c].to_numpy() for c in ("size", "family", "own"))
         starts = np.flatnonzero(np.r_[True, family[1:] != family[:-1]])
         found = []
-        for a, b in zip(starts, chain(starts[1:], [len(sets)])):
-            x, y, n = overlaps(sets[a:b], sizes[a:b], threshold)
-            found.append((x + a, y + a, n))
-        x, y, n = (np.concatenate(c) for c in zip(*found))
-        first = key[1].as_py() == 0
-        return pa.table({
-            "bucket": pa.array([key[0].as_py()], pa.int32()), "pairs": packed([x << 32 | y]), "common": packed([n]),
-            "nodes": pa.array([table["node"].to_numpy().tobytes() if first else None], pa.binary()), "sizes": pa.array([sizes.tobytes() if first else None], pa.binary()),
-        })
-
-    def add_up(table: pa.Table) -> pa.Table:
-        """Sum the fragments' counts per pair, keep the pairs that link, and follow the links."""
-        whole = table.filter(table["nodes"].is_valid())
-        nodes, sizes = (np.frombuffer(whole[c][0].as_py(), np.int64) for c in ("nodes", "sizes"))
-        pairs, at = np.unique(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.int64), return_inverse=True)
-        common = np.bincount(at, np.frombuffer(b"".join(table["common"].to_pylist()), np.int64), len(pairs))
-        a, b = pairs >> 32, pairs & 0xFFFFFFFF
-        linked = 100 * common >= threshold * (sizes[a] + sizes[b] - common)
-        return pa.table({"node": nodes, "root": nodes[smallest_linked(len(nodes), a[linked], b[linked])]})
-
-    bucket = F.pmod(F.xxhash64("family"), F.lit(buckets)).cast("int").alias("bucket")
-    members = near.join(families, "node").select(bucket, "family", "node", "size", "ngrams")
-    cells = members.mapInArrow(cut, "bucket int, fragment int, family long, node long, size long, ngrams binary").groupBy("bucket", "fragment")
-    counts = cells.applyInArrow(count_part, "bucket int, pairs binary, common binary, nodes binary, sizes binary")
-    roots = counts.groupBy("bucket").applyInArrow(add_up, "node long, root long")
+        for a, b in zip(starts, [*starts[1:], len(sets)]):
+            left, right = np.flatnonzero(own[a:b] == part), np.flatnonzero(own[a:b] == other)
+            x, y = links(sets[a:b], sizes[a:b], left, right, threshold)
+            root = smallest_linked(b - a, x, y)
+            found.append((nodes[a:b], nodes[a:b][root]))
+        node, root = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"node": node[node != root], "root": root[node != root]})
+
+    large = F.col("parts") > 1
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    members = (
+        near.join(families.join(parts, "family"), "node")
+        .select("family", "node", "size", "ngrams", large.alias("large"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+        .withColumns({"bucket": F.when(F.col("large"), F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(buckets))),
+                      "part": F.least("own", "with"), "other": F.greatest("own", "with")})
+    )
+    found = members.groupBy("large", "bucket", "part", "other").applyInArrow(compare, "node long, root long")
+    roots = connected_components(found, "node", "root").withColumnRenamed("component", "root")
 
     labelled = classes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))

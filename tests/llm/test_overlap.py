@@ -56,7 +56,8 @@ def near_copies():
 def test_same_groups_as_all_pairs(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(shared, "BLOCK_TEXT", 6000)
     monkeypatch.setattr(shared, "BUCKET_VALUES", 500)
-    monkeypatch.setattr(overlap, "BUCKET_SETS", 20)
+    monkeypatch.setattr(overlap, "BLOCK_SETS", 7)
+    monkeypatch.setattr(overlap, "FRAGMENT", 16)
     rows = near_copies()
     found = overlap.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), width, threshold)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, width, threshold)
