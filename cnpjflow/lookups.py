@@ -7,6 +7,8 @@ Spark expressions as literal maps, so no lookup join or broadcast is needed.
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
+from itertools import zip_longest
 
 # The 27 federative units: code, official name, and extra spellings seen in the data.
 STATES = [
@@ -94,13 +96,13 @@ STREET_TYPES = [
 
 # Letters that Unicode does not decompose into a base letter plus marks, and their ASCII spelling.
 EXTRA_FOLDS = {
-    "ß": "ss", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ð": "D", "ð": "d", "Đ": "D",
+    "ß": "ss", "ẞ": "SS", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ð": "D", "ð": "d", "Đ": "D",
     "đ": "d", "Ø": "O", "ø": "o", "Þ": "Th", "þ": "th", "Ł": "L", "ł": "l", "Ħ": "H",
     "ħ": "h", "ı": "i", "Ŧ": "T", "ŧ": "t", "µ": "u",
 }
 
-# Code points covered by the folding rule: Latin-1 Supplement and Latin Extended-A.
-FOLD_RANGE = range(0x00A0, 0x0180)
+# Code points covered by the folding rule: all of the basic plane beyond ASCII.
+FOLD_RANGE = range(0x0080, 0x10000)
 
 
 def area_code_states() -> dict[str, str]:
@@ -118,24 +120,29 @@ def _fold_char(ch: str) -> str | None:
     return None
 
 
+@cache
 def fold_tables() -> tuple[str, str, dict[str, str]]:
     """Build the accent-folding tables from the rule above.
 
     Returns ``(source, target, multi)``: characters mapped one-to-one (for ``translate``) and
-    characters that become several letters (for ``replace``).
+    characters that become several letters (for ``replace``).  ``source`` ends with the combining
+    marks, which have no counterpart in ``target`` and are therefore dropped.
     """
-    src, dst, multi = [], [], {}
+    src, dst, marks, multi = [], [], [], {}
     for cp in FOLD_RANGE:
         ch = chr(cp)
+        if unicodedata.combining(ch):
+            marks.append(ch)
+            continue
         folded = _fold_char(ch)
-        if folded is None:
+        if folded is None or len(folded) > 1 and not ch.isalpha():
             continue
         if len(folded) == 1:
             src.append(ch)
             dst.append(folded)
         else:
             multi[ch] = folded
-    return "".join(src), "".join(dst), multi
+    return "".join(src + marks), "".join(dst), multi
 
 
 def fold_text(text: str | None) -> str:
@@ -143,7 +150,7 @@ def fold_text(text: str | None) -> str:
     if text is None:
         return ""
     src, dst, multi = fold_tables()
-    table = {ord(s): d for s, d in zip(src, dst)}
+    table = {ord(s): d for s, d in zip_longest(src, dst)}
     table.update({ord(k): v for k, v in multi.items()})
     return text.translate(table)
 

@@ -20,9 +20,8 @@ def _active(current: DataFrame) -> DataFrame:
 
 
 def _city_names(municipios: DataFrame) -> DataFrame:
-    # Fixed-size lookup (one row per municipality code), safe to broadcast at any registry size.
-    return F.broadcast(municipios.select(F.col("codigo").alias("__code"), F.col("nome").alias("municipio_nome"),
-                                         F.col("uf").alias("municipio_uf")))
+    return municipios.select(F.col("codigo").alias("__code"), F.col("nome").alias("municipio_nome"),
+                             F.col("uf").alias("municipio_uf"))
 
 
 def active_count_by_city_activity(current: DataFrame, municipios: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def active_count_by_city_activity(current: DataFrame, municipios: DataFrame) ->
 def company_profile(empresas: DataFrame, current: DataFrame, socios: DataFrame) -> DataFrame:
     """One wide current row per company root (all three inputs aggregated by root, then joined
     on the root; each aggregate is already partitioned by it, so the joins add no shuffle)."""
-    company = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select(
+    company = latest_versions(empresas, ["cnpj_basico"], EMPRESAS, "porte_empresa").select(
         "cnpj_basico", "razao_soc", "nat_jurid", "porte_empresa", "capital_social",
         F.expr(R.capital_value("capital_social")).alias("capital_value"),
     )
@@ -228,7 +227,7 @@ def companies_by_legal_form_and_size(empresas: DataFrame) -> DataFrame:
 
 def capital_by_state(empresas: DataFrame, current: DataFrame) -> DataFrame:
     """Count and exact total of valid share capital per head-office state."""
-    company = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select(
+    company = latest_versions(empresas, ["cnpj_basico"], EMPRESAS, "capital_social").select(
         "cnpj_basico", F.expr(R.capital_value("capital_social")).alias("capital")
     ).where(F.col("capital").isNotNull())
     head = current.where(F.col("cnpj_ordem") == "0001").select("cnpj_basico", F.upper("uf").alias("state"))

@@ -25,10 +25,18 @@ from cnpjflow.layouts import ESTABELECIMENTOS, RELEASE_COL
 EST_KEY = ["cnpj_basico", "cnpj_ordem"]
 
 
-def latest_versions(df: DataFrame, key: list[str] | None = None, layout: list[str] | None = None) -> DataFrame:
-    """One row per key: the newest release's greatest row.  Columns: layout + ref_month."""
+def latest_versions(df: DataFrame, key: list[str] | None = None, layout: list[str] | None = None,
+                    upto: str | None = None) -> DataFrame:
+    """One row per key: the newest release's greatest row.  Columns: layout + ref_month.
+
+    ``upto`` names the last layout column that the caller needs.  Rows are compared column by
+    column, so the greatest row also has the greatest leading columns, and the columns after it
+    are neither read nor sorted.
+    """
     key = key or EST_KEY
     layout = layout or ESTABELECIMENTOS
+    if upto:
+        layout = layout[: layout.index(upto) + 1]
     order = [F.col(RELEASE_COL).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in layout]]
     newest_first = Window.partitionBy(*key).orderBy(*order)
     return (
@@ -39,9 +47,9 @@ def latest_versions(df: DataFrame, key: list[str] | None = None, layout: list[st
     )
 
 
-def current_establishments(estabelecimentos: DataFrame) -> DataFrame:
-    """Current version of every establishment across all releases."""
-    return latest_versions(estabelecimentos, EST_KEY, ESTABELECIMENTOS)
+def current_establishments(estabelecimentos: DataFrame, upto: str | None = None) -> DataFrame:
+    """Current version of every establishment across all releases (layout columns up to ``upto``)."""
+    return latest_versions(estabelecimentos, EST_KEY, ESTABELECIMENTOS, upto)
 
 
 def status_changes(estabelecimentos: DataFrame, previous: str = "2026-11", newest: str = "2026-12") -> DataFrame:
@@ -51,7 +59,7 @@ def status_changes(estabelecimentos: DataFrame, previous: str = "2026-11", newes
     'other'.  The two releases are aggregated in one pass: each key's greatest row per release.
     """
     both = estabelecimentos.where(F.col(RELEASE_COL).isin(previous, newest))
-    layout_struct = F.struct(*[F.col(c) for c in ESTABELECIMENTOS])
+    layout_struct = F.struct(*[F.col(c) for c in ESTABELECIMENTOS[: ESTABELECIMENTOS.index("dat_sit_cad") + 1]])
     per_key = both.groupBy(*EST_KEY).agg(
         F.max(F.when(F.col(RELEASE_COL) == previous, layout_struct)).alias("old"),
         F.max(F.when(F.col(RELEASE_COL) == newest, layout_struct)).alias("new"),

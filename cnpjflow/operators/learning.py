@@ -31,7 +31,8 @@ _EST_KEY = ["cnpj_basico", "cnpj_ordem"]
 
 
 def _holdout(test_share: float) -> F.Column:
-    bucket = F.pmod(F.xxhash64("cnpj_basico", "cnpj_ordem"), F.lit(1000))
+    # By company: its branches share a legal name, which must not be in both parts.
+    bucket = F.pmod(F.xxhash64("cnpj_basico"), F.lit(1000))
     return F.when(bucket < int(test_share * 1000), "test").otherwise("train")
 
 
@@ -50,7 +51,7 @@ def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: flo
     confidence (posterior of the prediction), split ('train' or 'test').  Accuracy on the
     'test' rows measures how well names predict activities.
     """
-    names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select("cnpj_basico", "razao_soc")
+    names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS, "razao_soc").select("cnpj_basico", "razao_soc")
     rows = salted_join(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin"), names, "cnpj_basico", "left", hot)
     return predict_activity(rows, test_share, num_features)
 
@@ -89,10 +90,10 @@ def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame, hot
     pieces are joined on (root, release).  Roots in ``hot`` (large chains) are spread over
     salt buckets for these joins."""
     key_release = [*_EST_KEY, RELEASE_COL]
-    e = latest_versions(est, key_release, [c for c in ESTABELECIMENTOS if c not in _EST_KEY]).select(
+    e = latest_versions(est, key_release, [c for c in ESTABELECIMENTOS if c not in _EST_KEY], "email").select(
         *_EST_KEY, "situ_cad", "dat_ini_ativ", "email", "dd1", "id_matriz_filial", RELEASE_COL
     )
-    company = latest_versions(empresas, ["cnpj_basico", RELEASE_COL], [c for c in EMPRESAS if c != "cnpj_basico"]).select(
+    company = latest_versions(empresas, ["cnpj_basico", RELEASE_COL], [c for c in EMPRESAS if c != "cnpj_basico"], "porte_empresa").select(
         "cnpj_basico", RELEASE_COL, F.expr(R.capital_value("capital_social")).cast("double").alias("capital"),
         "porte_empresa", "nat_jurid",
     )
@@ -131,7 +132,7 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
     """Closure probability for each active establishment of the newest of ``releases``.
 
     Training pairs: an establishment active ('02') in release r and present in the release
-    after r; label 1 when its status there is no longer '02'.  Columns: cnpj_basico,
+    after r; label 1 when its status there is '08' (closed).  Columns: cnpj_basico,
     cnpj_ordem, closure_probability.
     """
     releases = sorted(releases)
@@ -140,10 +141,10 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
     following = F.create_map(*[F.lit(x) for pair in zip(releases[:-1], releases[1:]) for x in pair])
     before = feats.where(F.col("situ_cad") == "02").withColumn("__next", F.try_element_at(following, F.col(RELEASE_COL)))
     after = feats.select(*_EST_KEY, F.col(RELEASE_COL).alias("__next"),
-                         F.when(F.col("situ_cad") == "02", 0.0).otherwise(1.0).alias("label"))
+                         F.when(F.trim("situ_cad") == "08", 1.0).otherwise(0.0).alias("label"))
     training = before.join(after, [*_EST_KEY, "__next"]).persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.01,
                             standardization=True)
     model = Pipeline(stages=[assembler, lr]).fit(training)
     training.unpersist()

@@ -31,16 +31,15 @@ def star_links(keyed: DataFrame, key: str, node: str) -> DataFrame:
     )
 
 
-def company_entities(empresas: DataFrame, current: DataFrame, max_shared: int = 10,
+def company_entities(empresas: DataFrame, current: DataFrame,
                      hot: HotKeys | None = None) -> DataFrame:
     """Clusters of company roots with the same normalised legal name and a shared contact.
 
     A contact is a normalised email, a first phone (area code + digits) or a street address
-    (postcode, number, cleaned street).  Contacts used by ``max_shared`` or more companies are
-    office addresses (accountants, registered agents) and prove nothing about identity, so they
-    do not link.  Output: cnpj_basico, entity_id (smallest root of the cluster), entity_size.
+    (postcode, number, cleaned street).  An office address shared by many companies (accountants,
+    registered agents) links only those that also have the same name.  Output: cnpj_basico, entity_id (smallest root of the cluster), entity_size.
     """
-    names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS).select(
+    names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS, "razao_soc").select(
         "cnpj_basico", F.concat_ws(" ", F.array_sort(name_tokens("razao_soc"))).alias("name_key")
     ).where(F.col("name_key") != "")
     email = F.trim(F.lower(F.col("email")))
@@ -54,9 +53,7 @@ def company_entities(empresas: DataFrame, current: DataFrame, max_shared: int =
             F.when(F.col("cep").isNotNull() & F.col("logradouro").isNotNull(), F.concat(F.lit("a:"), address)),
         )).alias("contact"),
     ).where(F.col("contact").isNotNull()).distinct()
-    usage = contacts.groupBy("contact").agg(F.count(F.lit(1)).alias("companies"))
-    private = contacts.join(usage.where(F.col("companies") < max_shared), "contact").select("cnpj_basico", "contact")
-    keyed = salted_join(private, names, "cnpj_basico", "inner", hot).select(
+    keyed = salted_join(contacts, names, "cnpj_basico", "inner", hot).select(
         "cnpj_basico", F.concat_ws("#", "name_key", "contact").alias("block")
     )
     links = star_links(keyed, "block", "cnpj_basico")

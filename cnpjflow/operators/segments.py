@@ -41,13 +41,13 @@ def leads_by_city_activity(registry: Registry, municipios: DataFrame, segment: S
     """Leads of every city and main activity of the segment's states, located by city name.
 
     The municipality lookup has a fixed size (one row per code, independent of the registry's
-    size), so it is broadcast.
+    size), which Spark broadcasts by its measured size.
     """
     est = filter_active(registry.estabelecimentos, segment).where(F.col("email").isNotNull())
     prospects = join_prospects(registry, est, "", hot=hot)
     cities = municipios.select(F.col("codigo").alias("municipio"), F.col("nome").alias("__nome"),
                                F.col("uf").alias("__uf"))
-    located = prospects.join(F.broadcast(cities), "municipio", "left")
+    located = prospects.join(cities, "municipio", "left")
     location = F.concat(F.col("__nome"), F.lit(", "), F.col("__uf"), F.lit(", Brazil"))
     return located.select("municipio", "cnae_fisc_prin", *lead_columns(location, segment.country))
 
@@ -105,7 +105,7 @@ def enriched_prospects(registry: Registry, municipios: DataFrame, segment: Segme
     return (
         prospects.withColumn("email_status", email_status)
         .withColumn("phone1_type", phone)
-        .join(F.broadcast(cities), F.col("municipio") == F.col("__code"), "left")
+        .join(cities, F.col("municipio") == F.col("__code"), "left")
         .drop("__code")
     )
 

@@ -18,24 +18,24 @@ from cnpjflow.plans.common import NEWEST, SKEW_ROWS, hot_roots
 from cnpjflow.sources.registry import load_registry, read_municipios, read_table
 
 
-def _current(spark: SparkSession, tables: str) -> DataFrame:
-    return current_establishments(read_table(spark, tables, "estabelecimentos"))
+def _current(spark: SparkSession, tables: str, upto: str | None = None) -> DataFrame:
+    return current_establishments(read_table(spark, tables, "estabelecimentos"), upto)
 
 
 def active_count_by_city_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Currently active establishments and companies per city and main activity."""
-    return AN.active_count_by_city_activity(_current(spark, tables), read_municipios(spark, tables))
+    return AN.active_count_by_city_activity(_current(spark, tables, "municipio"), read_municipios(spark, tables))
 
 
 def company_profile(spark: SparkSession, tables: str) -> DataFrame:
     """One wide current row per company root."""
     reg = load_registry(spark, tables)
-    return AN.company_profile(reg.empresas, current_establishments(reg.estabelecimentos), reg.socios)
+    return AN.company_profile(reg.empresas, current_establishments(reg.estabelecimentos, "municipio"), reg.socios)
 
 
 def largest_chains_top_k(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
     """Top companies by currently active establishments."""
-    return AN.largest_chains(_current(spark, tables), k)
+    return AN.largest_chains(_current(spark, tables, "municipio"), k)
 
 
 def partners_in_many_companies(spark: SparkSession, tables: str, min_companies: int = 3) -> DataFrame:
@@ -55,22 +55,22 @@ def top_email_domains(spark: SparkSession, tables: str, k: int = 50) -> DataFram
 
 def openings_and_closures_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Openings and closures per month and state from current versions."""
-    return AN.openings_and_closures(_current(spark, tables))
+    return AN.openings_and_closures(_current(spark, tables, "uf"))
 
 
 def secondary_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Active establishments per activity code as main and as secondary activity."""
-    return AN.secondary_activity_counts(_current(spark, tables))
+    return AN.secondary_activity_counts(_current(spark, tables, "cnae_fisc_sec"))
 
 
 def area_code_state_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Current establishments whose phone area code is of another state than their address."""
-    return AN.area_code_state_mismatch(_current(spark, tables))
+    return AN.area_code_state_mismatch(_current(spark, tables, "dd1"))
 
 
 def closure_age_by_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Age at closure per activity division."""
-    return AN.closure_age_by_activity(_current(spark, tables))
+    return AN.closure_age_by_activity(_current(spark, tables, "cnae_fisc_prin"))
 
 
 def partners_per_company_distribution(spark: SparkSession, tables: str, release: str = NEWEST) -> DataFrame:
@@ -87,7 +87,7 @@ def companies_by_legal_form_and_size(spark: SparkSession, tables: str, release:
 def capital_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Declared share capital per head-office state."""
     reg = load_registry(spark, tables)
-    return AN.capital_by_state(reg.empresas, current_establishments(reg.estabelecimentos))
+    return AN.capital_by_state(reg.empresas, current_establishments(reg.estabelecimentos, "uf"))
 
 
 def contact_quality_by_city(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,7 +131,7 @@ def similar_company_names(spark: SparkSession, tables: str, release: str = NEWES
 def company_entity_resolution(spark: SparkSession, tables: str, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Clusters of company roots that are the same business."""
     reg = load_registry(spark, tables)
-    return RS.company_entities(reg.empresas, current_establishments(reg.estabelecimentos),
+    return RS.company_entities(reg.empresas, current_establishments(reg.estabelecimentos, "email"),
                                hot=hot_roots(reg.estabelecimentos, skew_rows))
 
 
@@ -143,7 +143,7 @@ def partner_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
 def activity_from_trade_name(spark: SparkSession, tables: str, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Activity division predicted from names, with a held-out split for accuracy."""
     reg = load_registry(spark, tables)
-    return ML.activity_from_names(current_establishments(reg.estabelecimentos), reg.empresas,
+    return ML.activity_from_names(current_establishments(reg.estabelecimentos, "cnae_fisc_prin"), reg.empresas,
                                   hot=hot_roots(reg.estabelecimentos, skew_rows))
 
 

@@ -93,10 +93,10 @@ def cleanse_establishment_addresses(spark: SparkSession, tables: str) -> DataFra
     df = Q.standardize_states(df, "uf")
     df = Q.expand_street_types(df, "tip_logradouro")
     df = Q.strip_street_prefix(df, "logradouro")
-    # The municipality lookup has one row per code and a fixed size: broadcast it.
-    cities = F.broadcast(read_municipios(spark, tables).select(
+    # The municipality lookup has one row per code.
+    cities = read_municipios(spark, tables).select(
         F.col("codigo").alias("__code"), F.col("nome").alias("municipio_nome"), F.col("uf").alias("municipio_uf")
-    ))
+    )
     df = df.join(cities, F.col("municipio") == F.col("__code"), "left")
     matches = F.when(F.col("uf_clean").isNotNull() & F.col("municipio_uf").isNotNull(),
                      F.col("uf_clean") == F.col("municipio_uf"))

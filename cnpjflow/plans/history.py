@@ -60,7 +60,8 @@ def registry_orphans(spark: SparkSession, tables: str) -> DataFrame:
 
 def head_office_consistency(spark: SparkSession, tables: str) -> DataFrame:
     """Companies whose current establishments hold no or several head offices."""
-    return AN.head_office_consistency(current_registry_snapshot(spark, tables))
+    current = H.current_establishments(read_table(spark, tables, "estabelecimentos"), "id_matriz_filial")
+    return AN.head_office_consistency(current)
 
 
 def column_null_profile(spark: SparkSession, tables: str) -> DataFrame:

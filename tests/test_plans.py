@@ -55,3 +55,9 @@ def test_prospect_joins_shuffle_each_input_once(spark, medium):
         assert len(salted) == 3 and all("__salt" in e for e in salted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_current_versions_read_only_the_columns_they_compare(spark, small):
+    plan = history.head_office_consistency(spark, small)._jdf.queryExecution().executedPlan().toString()
+    columns = re.search(r"ReadSchema: struct<([^>]*)>", plan)[1].split(",")
+    assert {c.split(":")[0] for c in columns} == {"cnpj_basico", "cnpj_ordem", "cnpj_dv", "id_matriz_filial", "ref_month"}

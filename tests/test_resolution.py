@@ -17,7 +17,7 @@ def _frame(spark, layout, rows):
 
 def test_company_entities(spark):
     # Invented companies: 1 and 2 share a name (up to accents/case) and an email; 3 shares the
-    # name with 2 and a phone; 4 shares the email but not the name; 5..16 share an office email.
+    # name with 2 and a phone; 4 shares the email but not the name; 5..16 share name and email.
     emp = _frame(spark, EMPRESAS, [
         dict(cnpj_basico="00000001", razao_soc="PADARIA SÃO JOSÉ LTDA"),
         dict(cnpj_basico="00000002", razao_soc="padaria sao jose"),
@@ -33,7 +33,9 @@ def test_company_entities(spark):
         *[dict(cnpj_basico=f"{i:08d}", cnpj_ordem="0001", email="contab@example.com") for i in range(5, 17)],
     ])
     got = {r.cnpj_basico: (r.entity_id, r.entity_size) for r in company_entities(emp, est).collect()}
-    assert got == {k: ("00000001", 3) for k in ("00000001", "00000002", "00000003")}
+    assert got == {k: ("00000001", 3) for k in ("00000001", "00000002", "00000003")} | {
+        f"{i:08d}": ("00000005", 12) for i in range(5, 17)
+    }
 
 
 def test_partner_identities(spark):

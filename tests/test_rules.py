@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from cnpjflow.functions import quality as Q
+from cnpjflow.functions import rules as R
 from cnpjflow.functions import text as X
 from cnpjflow.functions.sql import register_functions
 
@@ -45,6 +46,11 @@ CPF = [
 ]
 
 
+def test_decomposed_letters_fold_like_composed_ones(spark):
+    row = spark.range(1).selectExpr(f"{R.fold_accents(repr('SA' + chr(0x303) + 'O'))} AS a", f"{R.fold_accents(repr('Việt ﬁ Ａ'))} AS b").first()
+    assert tuple(row) == ("SAO", "Viet fi A")
+
+
 def test_cpf_job_and_function(spark):
     rows = _one(spark, [c[0] for c in CPF], Q.validate_cpf)
     for i, (_, _, status, clean) in enumerate(CPF):
