@@ -96,13 +96,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             forest = Forest(x)
             for top in range(0, len(q), 256):
                 part = q[top : top + 256]
-                which, what = np.nonzero(forest.candidates(part, int(share * len(x)) + k + 1))
-                scores = (part @ x.T)[which, what]
-                asker, found = wanted[there[top + which]], ids[here[what]]
-                which, scores, asker, found = (y[asker != found] for y in (which, scores, asker, found))
+                asker = wanted[there[top : top + len(part)]]
+                good = forest.candidates(part, int(share * len(x)) + k + 1) & (asker[:, None] != ids[here])
+                table = np.where(good, part @ x.T, -np.inf)
+                # Only what reaches a query's k-th highest score is put in order.
+                least = np.partition(table, -k, axis=1)[:, -k] if k < len(x) else np.full(len(part), -np.inf)
+                which, what = np.nonzero(good & (table >= least[:, None]))
+                scores, found = table[which, what], ids[here[what]]
                 keep = best(which, found, scores, k)
                 cut = np.flatnonzero(np.diff(which[keep])) + 1
-                rows += [(int(asker[i[0]]), found[i], scores[i]) for i in np.split(keep, cut) if len(i)]
+                rows += [(int(asker[which[i[0]]]), found[i], scores[i]) for i in np.split(keep, cut) if len(i)]
         return pa.table({
             "query_id": pa.array([r[0] for r in rows], pa.int64()), "ids": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
             "scores": pa.array([r[2] for r in rows], pa.list_(pa.float64())),
