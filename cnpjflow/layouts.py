@@ -6,6 +6,8 @@ a string so that codes keep their leading zeros and malformed values survive for
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,6 @@ SOCIOS = [
 
 LAYOUTS = {"empresas": EMPRESAS, "estabelecimentos": ESTABELECIMENTOS, "socios": SOCIOS}
 
-# Landed file names start with the dataset's name in this spelling.
-FILE_DATASETS = {"Empresas": "empresas", "Estabelecimentos": "estabelecimentos", "Socios": "socios"}
-
 RELEASE_COL = "ref_month"
 
 
@@ -45,19 +44,34 @@ def schema_of(layout: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in layout])
 
 
+# Names that company files with a header give the layout's columns, without accents.
+COMPANY_HEADERS = {
+    "CNPJ_BASICO": "cnpj_basico", "RAZAO_SOCIAL": "razao_soc", "NATUREZA_JURIDICA": "nat_jurid",
+    "QUALIFICACAO": "qualif_resp", "CAPITAL": "capital_social", "PORTE": "porte_empresa", "ENTE": "ente_fed_resp",
+}
+
+
+def without_accents(name: str) -> str:
+    """``name`` with its letters decomposed and all combining marks dropped."""
+    return "".join(ch for ch in unicodedata.normalize("NFD", name) if not unicodedata.combining(ch))
+
+
 def conform_layout(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
     """Rename source columns to the layout's names, keep them in layout order, cast to string.
 
-    ``mapping`` maps a source column name to its layout name; a list means the source columns
-    are positional (``_c0``, ``_c1``, ... as Spark's CSV reader names them).  Columns outside
-    the mapping are dropped; a mapped column missing from ``df`` is an error.
+    ``mapping`` maps a source column name, without accents, to its layout name; a list means the
+    source columns are positional (``_c0``, ``_c1``, ... as Spark's CSV reader names them).
+    Columns outside the mapping are dropped; a mapped column that ``df`` lacks, or has twice, is
+    an error.
     """
     if isinstance(mapping, list):
         mapping = {f"_c{i}": name for i, name in enumerate(mapping)}
-    missing = [src for src in mapping if src not in df.columns]
-    if missing:
-        raise ValueError(f"columns missing from input: {missing}")
-    return df.select([F.col(src).cast("string").alias(dst) for src, dst in mapping.items()])
+    found = [without_accents(name) for name in df.columns]
+    wrong = [src for src in mapping if found.count(src) != 1]
+    if wrong:
+        raise ValueError(f"columns missing from input or not unique: {wrong}")
+    numbered = df.toDF(*[f"c{i}" for i in range(len(found))])
+    return numbered.select([F.col(f"c{found.index(src)}").cast("string").alias(dst) for src, dst in mapping.items()])
 
 
 def row_digest(cols: list[str]) -> Column:

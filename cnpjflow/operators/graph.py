@@ -1,7 +1,7 @@
 """Ownership graph of the registry: company partners that are themselves registry companies.
 
 A partner row with kind '1' (a company) and a 14-digit id links the partner company (its first
-eight digits, the root) to the company it holds shares in.  Both jobs below iterate joins and
+eight digits, the root) to the company it holds shares in.  The jobs below iterate joins and
 aggregations until a fixpoint.  Every iteration's state is checkpointed to the session's
 shared checkpoint folder, which cuts the lineage (plans stay small) and lets a lost executor's
 work be recovered from storage instead of recomputing all earlier iterations.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cnpjflow.functions import rules as R
 from cnpjflow.session import checkpoint_root
 
 
@@ -82,37 +83,47 @@ def corporate_groups(socios: DataFrame) -> DataFrame:
     )
 
 
-def ultimate_parents(socios: DataFrame) -> DataFrame:
-    """(company, top-level owner, shortest number of ownership links) for every owned company.
+def _pass_down(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """Hand owners down from each company to the companies it owns, shortest way first.
 
-    Breadth-first search upward from every child, level by level: a (start, node) pair is
-    added only the first time it is reached, so depths are shortest and cycles end the search.
-    """
-    edges = _save(ownership_edges(socios))
-    tops = edges.select(F.col("parent").alias("node")).distinct().join(
-        edges.select(F.col("child").alias("node")), "node", "left_anti"
-    )
-    frontier = _save(edges.select(F.col("child").alias("start"), F.col("parent").alias("node"),
-                                  F.lit(1).alias("depth")))
-    # Each level is saved once; the pairs reached so far are the union of the saved levels, so
-    # no round rewrites what earlier rounds found.
-    levels = [frontier]
-    depth = 1
+    ``first`` holds distinct (company, owner) pairs at depth 1.  A pair is added only the first
+    time it is reached, so depths are shortest and cycles end the search.  Each level is saved
+    once, and only pairs that belong to the result are ever stored."""
+    level = _save(first.withColumn("depth", F.lit(1)))
+    levels = [level]
     while True:
-        depth += 1
         reached = _union(levels)
-        step = (
-            frontier.join(edges.withColumnRenamed("child", "node"), "node")
-            .select("start", F.col("parent").alias("node"))
-            .distinct()
-            .join(reached.select("start", "node"), ["start", "node"], "left_anti")
-            .withColumn("depth", F.lit(depth))
+        level = _save(
+            level.join(edges, F.col("company") == F.col("parent"))
+            .select(F.col("child").alias("company"), "owner").distinct()
+            .join(reached.select("company", "owner"), ["company", "owner"], "left_anti")
+            .withColumn("depth", F.lit(len(levels) + 1))
         )
-        step = _save(step)
-        if step.limit(1).count() == 0:
-            break
-        levels.append(step)
-        frontier = step
-    return _union(levels).join(tops, "node").select(
-        F.col("start").alias("cnpj_basico"), F.col("node").alias("ultimate_parent"), F.col("depth").cast("int")
-    )
+        if level.isEmpty():
+            return reached
+        levels.append(level)
+
+
+def ultimate_parents(socios: DataFrame) -> DataFrame:
+    """(company, top-level owner, shortest number of ownership links) for every owned company.
+
+    The search starts at the owners that nobody owns, so companies in or below a cycle without
+    such an owner are never visited."""
+    edges = _save(ownership_edges(socios))
+    tops = edges.join(edges.select(F.col("child").alias("parent")), "parent", "left_anti")
+    found = _pass_down(tops.select(F.col("child").alias("company"), F.col("parent").alias("owner")), edges)
+    return found.select(F.col("company").alias("cnpj_basico"), F.col("owner").alias("ultimate_parent"), "depth")
+
+
+def beneficial_owners(socios: DataFrame) -> DataFrame:
+    """People behind each company: its own partners and those of the companies that own it.
+
+    A person is a normalised name with the published id (which may be missing).  ``depth`` is 1
+    for a direct partner, plus one for each company in between on the shortest way."""
+    name = F.trim(F.regexp_replace(F.upper(F.expr(R.fold_accents("nom_socio"))), " +", " "))
+    people = socios.where(F.col("id_socio").isin("2", "3")).select(
+        F.col("cnpj_basico").alias("company"),
+        F.struct(name.alias("owner_name"), F.col("cnpj_cpf_socio").alias("owner_doc")).alias("owner"),
+    ).where("owner.owner_name != ''").distinct()
+    found = _pass_down(people, _save(ownership_edges(socios)))
+    return found.select(F.col("company").alias("cnpj_basico"), "owner.owner_name", "owner.owner_doc", "depth")

@@ -1,82 +1,88 @@
 """Skew-safe equi-joins on a key where a few values may hold a large share of the rows.
 
-A company root can have thousands of establishments (a chain) and, when its partners are
-attached, its output rows multiply.  A plain sort-merge join sends all rows of one root to one
-task.  Here the hot roots are found first with one small aggregation (partial aggregation
-before the shuffle, then a distributed top-k), and only their rows are spread over several
-*salt* buckets: the big side gets a deterministic salt from a hash of the row, the other side's
-rows of that root are copied once per bucket.  All other roots keep salt 0, so the join stays a
-single shuffle per input and the result is exactly that of the plain join.
+A company root can have thousands of establishments (a chain) and thousands of partners, and the
+join returns every combination.  A plain join sends all rows of one root to one task.  Here the
+size of each root's *result* is measured first, and the result of a heavy root is cut into a grid
+of cells: its left rows are divided over the rows of the grid, its right rows over the columns,
+and each side is copied along the other direction.  Every combination meets in exactly one cell.
+All other roots have the single cell 0, so each input is still shuffled once.
+
+The grid sizes are a table of heavy roots, joined to the inputs as a column.  It is stored first,
+so that Spark knows its true size when it decides whether to broadcast it.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "__salt"
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Hot key values and how many salt buckets each one is spread over."""
-
-    buckets: dict[str, int] = field(default_factory=dict)
-
-    def __bool__(self) -> bool:
-        return bool(self.buckets)
+from cnpjflow.session import scratch_path
 
-    def bucket_count(self, key: str) -> Column:
-        """Number of buckets for the row's key (1 for every key that is not hot)."""
-        if not self.buckets:
-            return F.lit(1)
-        pairs = []
-        for k, n in self.buckets.items():
-            pairs += [F.lit(k), F.lit(n)]
-        return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
+CELL = "__cell"
+ROWS, COLUMNS = "__grid_rows", "__grid_columns"
 
 
-def find_hot_keys(df: DataFrame, key: str, rows_per_task: int = 1_000_000, max_keys: int = 1000,
-                  max_buckets: int = 1024) -> HotKeys:
-    """Keys of ``df`` with at least ``rows_per_task`` rows, at most the ``max_keys`` largest.
+def measure_grids(left: DataFrame, key: str, rows_per_task: int, right: DataFrame | None = None) -> DataFrame:
+    """Grid sizes (key, rows, columns) of the keys whose joined rows exceed ``rows_per_task``.
 
-    The driver receives at most ``max_keys`` (key, count) pairs, a bound fixed by the caller and
-    independent of the data size.  Keys beyond it still join correctly, only less evenly.
+    Without ``right``, the other side is taken to have about one row per key, and only the left
+    rows are divided.  The table holds at most one row per ``rows_per_task`` joined rows.
     """
-    top = (
-        df.groupBy(key).count()
-        .where(F.col("count") >= rows_per_task)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
+    sides = left.select(key, F.lit(1).alias("l"), F.lit(0).alias("r"))
+    if right is not None:
+        sides = sides.unionByName(right.select(key, F.lit(0).alias("l"), F.lit(1).alias("r")))
+    counts = sides.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum("l").cast("double").alias("l"), F.sum("r").cast("double").alias("r"))
+    cells = F.ceil(F.col("l") * F.greatest("r", F.lit(1.0)) / rows_per_task)
+    # Near-square pieces copy the fewest rows.
+    columns = F.when(F.col("r") > 0, F.least("cells", F.ceil(F.sqrt(F.col("cells") * F.col("r") / F.col("l"))))).otherwise(1)
+    grids = (
+        counts.where("l > 0").withColumn("cells", cells).where("cells > 1").withColumn(COLUMNS, columns.cast("int"))
+        .select(key, F.ceil(F.col("cells") / F.col(COLUMNS)).cast("int").alias(ROWS), COLUMNS)
     )
-    return HotKeys({r[key]: min(max_buckets, max(2, math.ceil(r["count"] / rows_per_task))) for r in top
-                    if r[key] is not None})
+    path = scratch_path(left.sparkSession, "join_grids")
+    grids.write.parquet(path)
+    return left.sparkSession.read.schema(grids.schema).parquet(path)
 
 
-def salt_rows(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Big side: a deterministic salt in [0, buckets) from a hash of the whole row."""
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*df.columns), hot.bucket_count(key).cast("long")).cast("int"))
+def _place(df: DataFrame, key: str, grids: DataFrame, cells: Column) -> DataFrame:
+    """One copy of each row for every cell in ``cells`` (cell 0 for keys without a grid)."""
+    placed = df.join(grids, key, "left")
+    return placed.withColumn(CELL, F.explode(F.when(F.col(ROWS).isNull(), F.array(F.lit(0))).otherwise(cells)))
 
 
-def copy_per_salt(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Small side: one copy of each row per salt bucket of its key (one copy for cold keys)."""
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.bucket_count(key) - 1)))
+def _part(df: DataFrame, parts: str) -> Column:
+    """The share of its key that a row belongs to, which depends on its values alone."""
+    return F.pmod(F.xxhash64(*df.columns), F.col(parts)).cast("int")
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: HotKeys | None,
-                also: list[str] | None = None) -> DataFrame:
-    """``left.join(right, [key, *also], how)`` with hot keys of ``left`` spread over salt buckets.
+def grid_join(left: DataFrame, right: DataFrame, key: str, how: str, grids: DataFrame | None,
+              also: list[str] | None = None) -> DataFrame:
+    """``left.join(right, [key, *also], how)`` (inner or left), heavy keys spread by their ``grids``.
 
-    If ``left`` already carries a salt column (from an earlier salted join on the same key),
-    it is reused, so chained joins share one partitioning.  Supported ``how``: inner, left.
+    ``right`` is copied to every cell.  A ``left`` that an earlier join has placed keeps its
+    cells, so that chained joins share one partitioning.
     """
     on = [key, *(also or [])]
-    if not hot:
+    if grids is None:
         return left.join(right, on, how)
-    if SALT not in left.columns:
-        left = salt_rows(left, key, hot)
-    return left.join(copy_per_salt(right, key, hot), [*on, SALT], how)
+    if CELL not in left.columns:
+        first = _part(left, ROWS) * F.col(COLUMNS)
+        left = _place(left, key, grids, F.sequence(first, first + F.col(COLUMNS) - 1)).drop(ROWS)
+    everywhere = F.sequence(F.lit(0), F.col(ROWS) * F.col(COLUMNS) - 1)
+    return left.join(_place(right, key, grids, everywhere).drop(ROWS, COLUMNS), [*on, CELL], how)
+
+
+def grid_join_last(left: DataFrame, right: DataFrame, key: str, grids: DataFrame | None) -> DataFrame:
+    """Left join of placed rows with the side whose rows are divided over the grid's columns.
+
+    A left row has a copy in every column of its grid.  Keys with several columns do have right
+    rows, so a copy that meets none of them is dropped rather than kept as unmatched.
+    """
+    if grids is None:
+        return left.join(right, key, "left")
+    column = _part(right, COLUMNS)
+    down = F.sequence(column, column + (F.col(ROWS) - 1) * F.col(COLUMNS), F.col(COLUMNS))
+    placed = _place(right, key, grids, down).drop(ROWS, COLUMNS).withColumn("__met", F.lit(True))
+    joined = left.join(placed, [key, CELL], "left")
+    return joined.where(F.col("__met").isNotNull() | F.col(COLUMNS).isNull() | (F.col(COLUMNS) == 1)).drop("__met", COLUMNS, CELL)

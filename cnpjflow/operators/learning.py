@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cnpjflow.functions import rules as R
 from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, RELEASE_COL
 from cnpjflow.operators.history import latest_versions
-from cnpjflow.operators.joins import HotKeys, salted_join
+from cnpjflow.operators.joins import grid_join
 
 _EST_KEY = ["cnpj_basico", "cnpj_ordem"]
 
@@ -44,7 +44,7 @@ def name_words(*cols: str) -> F.Column:
 
 
 def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: float = 0.2,
-                        num_features: int = 1 << 16, hot: HotKeys | None = None) -> DataFrame:
+                        num_features: int = 1 << 16, hot: DataFrame | None = None) -> DataFrame:
     """Predicted activity division for every current establishment, with a held-out split.
 
     Columns: cnpj_basico, cnpj_ordem, division (actual, NULL when unknown), predicted_division,
@@ -52,7 +52,7 @@ def activity_from_names(current: DataFrame, empresas: DataFrame, test_share: flo
     'test' rows measures how well names predict activities.
     """
     names = latest_versions(empresas, ["cnpj_basico"], EMPRESAS, "razao_soc").select("cnpj_basico", "razao_soc")
-    rows = salted_join(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin"), names, "cnpj_basico", "left", hot)
+    rows = grid_join(current.select(*_EST_KEY, "nom_fantasia", "cnae_fisc_prin"), names, "cnpj_basico", "left", hot)
     return predict_activity(rows, test_share, num_features)
 
 
@@ -82,13 +82,13 @@ def predict_activity(establishments: DataFrame, test_share: float = 0.2, num_fea
     )
 
 
-def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Numeric features of every (establishment, release), computed for all releases at once.
 
     Each input is read once: establishments and companies are reduced to one row per key and
     release (greatest row), partners and branches are counted per root and release, and the
     pieces are joined on (root, release).  Roots in ``hot`` (large chains) are spread over
-    salt buckets for these joins."""
+    several tasks for these joins."""
     key_release = [*_EST_KEY, RELEASE_COL]
     e = latest_versions(est, key_release, [c for c in ESTABELECIMENTOS if c not in _EST_KEY], "email").select(
         *_EST_KEY, "situ_cad", "dat_ini_ativ", "email", "dd1", "id_matriz_filial", RELEASE_COL
@@ -103,8 +103,8 @@ def release_features(est: DataFrame, empresas: DataFrame, socios: DataFrame, hot
     as_of = F.to_date(F.concat(F.col(RELEASE_COL), F.lit("-01")))
     on = ["cnpj_basico", RELEASE_COL]
     return (
-        salted_join(
-            salted_join(salted_join(e, company, "cnpj_basico", "left", hot, [RELEASE_COL]),
+        grid_join(
+            grid_join(grid_join(e, company, "cnpj_basico", "left", hot, [RELEASE_COL]),
                         partners, "cnpj_basico", "left", hot, [RELEASE_COL]),
             branches, "cnpj_basico", "left", hot, [RELEASE_COL],
         )
@@ -128,7 +128,7 @@ FEATURES = ["age_years", "log_capital", "partners", "log_branches", "has_email",
 
 
 def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataFrame,
-                 releases: list[str], hot: HotKeys | None = None) -> DataFrame:
+                 releases: list[str], hot: DataFrame | None = None) -> DataFrame:
     """Closure probability for each active establishment of the newest of ``releases``.
 
     Training pairs: an establishment active ('02') in release r and present in the release

@@ -78,21 +78,16 @@ def column_null_profile(estabelecimentos: DataFrame, layout: list[str] | None =
 def approx_distinct_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
     """Per (table, column): exact row count and an HLL sketch estimate of distinct non-NULL values.
 
-    Each table is unpivoted to (column, value) in the scan and aggregated per column: one
-    fixed-size sketch per column and task, merged after a shuffle of sketches only.  Every row
-    yields one (column, value) pair per column, so ``count(*)`` per column is the table's row
-    count, taken in the same scan."""
+    Each table is read once by one global aggregate with a fixed-size sketch per column, so an
+    empty table also has its rows (with zeros)."""
     out = None
     for name, df in tables.items():
-        cols = df.columns
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-        ])).alias("cv")).select("cv.*")
-        per_column = long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).cast("double").alias("distinct_approx"),
-        )
-        stacked = per_column.select(F.lit(name).alias("table_name"), "column_name", "rows", "distinct_approx")
+        sketches = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)), F.lit(0)) for c in df.columns]
+        one = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), sketch.cast("double").alias("distinct_approx"))
+            for c, sketch in zip(df.columns, sketches)]).alias("columns"))
+        stacked = one.select(F.lit(name).alias("table_name"), "rows", F.explode("columns").alias("c")).select(
+            "table_name", "c.column_name", "rows", "c.distinct_approx")
         out = stacked if out is None else out.unionByName(stacked)
     return out
 

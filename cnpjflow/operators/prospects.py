@@ -4,7 +4,7 @@ One prospects row per establishment x company x partner (one row when the compan
 partner).  Both joins use the company root, so Spark shuffles each input once by
 ``cnpj_basico`` and runs the two sort-merge joins in one stage.  Names are cleaned on the
 company and partner sides *before* the joins, where there are fewer rows than after the
-partner fan-out.  Roots that hold a large share of the rows are salted (see
+partner fan-out.  Roots with very many combinations are cut into cells (see
 :mod:`cnpjflow.operators.joins`) so that no single task receives a hot company's fan-out.
 """
 
@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.layouts import RELEASE_COL
-from cnpjflow.operators.joins import HotKeys, salted_join
+from cnpjflow.operators.joins import grid_join, grid_join_last
 from cnpjflow.sources.registry import Registry
 
 PROSPECT_COLUMNS = [
@@ -56,39 +55,27 @@ def filter_active(establishments: DataFrame, segment: Segment = DEFAULT_SEGMENT)
     )
 
 
-def clean_companies(companies: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Company side of the join: root, cleaned legal name, legal form (and ``keep`` columns)."""
-    return companies.select(
-        "cnpj_basico",
-        F.expr(R.clean_name("razao_soc")).alias("razao_soc"),
-        "nat_jurid",
-        *(keep or []),
-    )
+def clean_companies(companies: DataFrame) -> DataFrame:
+    """Company side of the join: root, cleaned legal name, legal form."""
+    return companies.select("cnpj_basico", F.expr(R.clean_name("razao_soc")).alias("razao_soc"), "nat_jurid")
 
 
-def clean_partners(partners: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Partner side of the join: root, partner kind, cleaned partner name (and ``keep`` columns)."""
-    return partners.select(
-        "cnpj_basico",
-        "id_socio",
-        F.expr(R.clean_name("nom_socio")).alias("nom_socio"),
-        *(keep or []),
-    )
+def clean_partners(partners: DataFrame) -> DataFrame:
+    """Partner side of the join: root, partner kind, cleaned partner name."""
+    return partners.select("cnpj_basico", "id_socio", F.expr(R.clean_name("nom_socio")).alias("nom_socio"))
 
 
-def join_establishments(companies: DataFrame, establishments: DataFrame,
-                        hot: HotKeys | None = None, also: list[str] | None = None) -> DataFrame:
+def join_establishments(companies: DataFrame, establishments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Inner equi-join on the company root; unmatched rows and NULL roots drop out."""
-    return salted_join(establishments, companies, "cnpj_basico", "inner", hot, also)
+    return grid_join(establishments, companies, "cnpj_basico", "inner", hot)
 
 
-def attach_partners(df: DataFrame, partners: DataFrame, hot: HotKeys | None = None,
-                    also: list[str] | None = None) -> DataFrame:
+def attach_partners(df: DataFrame, partners: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Left equi-join on the company root: e establishments and p partners give e x max(p, 1) rows."""
-    return salted_join(df, partners, "cnpj_basico", "left", hot, also)
+    return grid_join_last(df, partners, "cnpj_basico", hot)
 
 
-def project_prospects(df: DataFrame, load_month: str | Column, extra: list[str] | None = None) -> DataFrame:
+def project_prospects(df: DataFrame, load_month: str, extra: list[str] | None = None) -> DataFrame:
     """The 18 prospect columns (plus ``extra`` establishment columns)."""
     return df.select(
         "cnpj_basico",
@@ -100,28 +87,21 @@ def project_prospects(df: DataFrame, load_month: str | Column, extra: list[str]
         "numero", "bairro", "cep", "id_socio",
         # A company without partners has no partner name; the cleaned form of NULL is ''.
         F.coalesce(F.col("nom_socio"), F.lit("")).alias("nom_socio"),
-        (F.lit(load_month) if isinstance(load_month, str) else load_month).alias("dat_ref_carga"),
+        F.lit(load_month).alias("dat_ref_carga"),
         *(extra or []),
     )
 
 
-def join_prospects(registry: Registry, establishments: DataFrame, load_month: str | None,
-                   extra: list[str] | None = None, hot: HotKeys | None = None,
-                   by_release: bool = False) -> DataFrame:
-    """Join already-filtered establishments to companies and partners and project prospects.
-
-    With ``by_release`` the inputs may hold several releases: rows join only within their
-    release, and each prospect's load month is its release."""
-    also = [RELEASE_COL] if by_release else []
-    est = establishments.select(*_EST_COLUMNS, *also)
-    joined = join_establishments(clean_companies(registry.empresas, also), est, hot, also)
-    joined = attach_partners(joined, clean_partners(registry.socios, also), hot, also)
-    month = F.col(RELEASE_COL) if by_release else (load_month or "")
-    return project_prospects(joined, month, extra)
+def join_prospects(registry: Registry, establishments: DataFrame, load_month: str,
+                   extra: list[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
+    """Join already-filtered establishments of one release to companies and partners and project
+    prospects.  ``hot`` holds the grid sizes of roots with very many combinations."""
+    joined = join_establishments(clean_companies(registry.empresas), establishments.select(*_EST_COLUMNS), hot)
+    return project_prospects(attach_partners(joined, clean_partners(registry.socios), hot), load_month, extra)
 
 
 def build_prospects(registry: Registry, segment: Segment = DEFAULT_SEGMENT, load_month: str = "2026-12",
-                    extra: list[str] | None = None, hot: HotKeys | None = None) -> DataFrame:
+                    extra: list[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Prospects of ``registry`` (already restricted to one release) for ``segment``."""
     est = filter_active(registry.estabelecimentos, segment)
     return join_prospects(registry, est, load_month, extra, hot)

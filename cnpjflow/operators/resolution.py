@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cnpjflow.functions import rules as R
 from cnpjflow.operators.graph import connected_components
 from cnpjflow.operators.history import latest_versions
-from cnpjflow.operators.joins import HotKeys, salted_join
+from cnpjflow.operators.joins import grid_join
 from cnpjflow.layouts import EMPRESAS
 from cnpjflow.layouts import RELEASE_COL as RELEASE
 from cnpjflow.operators.similarity import name_tokens
@@ -32,7 +32,7 @@ def star_links(keyed: DataFrame, key: str, node: str) -> DataFrame:
 
 
 def company_entities(empresas: DataFrame, current: DataFrame,
-                     hot: HotKeys | None = None) -> DataFrame:
+                     hot: DataFrame | None = None) -> DataFrame:
     """Clusters of company roots with the same normalised legal name and a shared contact.
 
     A contact is a normalised email, a first phone (area code + digits) or a street address
@@ -53,7 +53,7 @@ def company_entities(empresas: DataFrame, current: DataFrame,
             F.when(F.col("cep").isNotNull() & F.col("logradouro").isNotNull(), F.concat(F.lit("a:"), address)),
         )).alias("contact"),
     ).where(F.col("contact").isNotNull()).distinct()
-    keyed = salted_join(contacts, names, "cnpj_basico", "inner", hot).select(
+    keyed = grid_join(contacts, names, "cnpj_basico", "inner", hot).select(
         "cnpj_basico", F.concat_ws("#", "name_key", "contact").alias("block")
     )
     links = star_links(keyed, "block", "cnpj_basico")
@@ -67,31 +67,36 @@ def company_entities(empresas: DataFrame, current: DataFrame,
 def partner_identities(socios: DataFrame) -> DataFrame:
     """Person id for each person partner row, from normalised name and the id's middle digits.
 
-    The registry masks personal ids as ``***NNNNNN**`` (digits 4-9 visible); a full id, plain
-    or punctuated, reveals the same six digits.  Rows with the same normalised name and the same
-    six digits are one person.  A valid full id seen on any of the person's rows is reported.
+    The registry masks personal ids as ``***NNNNNN**`` (digits 4-9 visible); a valid full id, plain
+    or punctuated, reveals the same six digits.  Other values, such as eleven equal digits, say
+    nothing about the person.  Rows with the same name and the same six digits are one person,
+    unless valid full ids tell several people apart: then rows with a full id follow it, and
+    masked rows, which could be any of them, form a person of their own.
     Output: one row per input person row with person_name, id_digits, person_id, person_cpf,
     companies (distinct roots of the person).
     """
     name = F.trim(F.regexp_replace(F.upper(F.expr(R.fold_accents("nom_socio"))), " +", " "))
     doc = F.col("cnpj_cpf_socio")
-    digits = F.regexp_replace(doc, "[^0-9]", "")
-    masked = doc.rlike(r"^\*\*\*[0-9]{6}\*\*\z")
-    middle = F.when(masked, F.substring(doc, 4, 6)).when(F.length(digits) == 11, F.substring(digits, 4, 6))
+    valid = F.expr(R.cpf_status("cnpj_cpf_socio", R.only_digits("cnpj_cpf_socio"))) == "valid"
     people = socios.where(F.col("id_socio") == "2").select(
-        "cnpj_basico", RELEASE, "nom_socio", "cnpj_cpf_socio",
-        name.alias("person_name"), middle.alias("id_digits"),
-    )
-    people = people.withColumn(
-        "__cpf_status", F.expr(R.cpf_status("cnpj_cpf_socio", R.only_digits("cnpj_cpf_socio")))
-    )
-    identified = people.where((F.col("person_name") != "") & F.col("id_digits").isNotNull())
-    per_person = identified.groupBy("person_name", "id_digits").agg(
-        F.max(F.when(F.col("__cpf_status") == "valid", F.regexp_replace("cnpj_cpf_socio", "[^0-9]", ""))).alias("person_cpf"),
-        F.count_distinct("cnpj_basico").alias("companies"),
-    ).withColumn("person_id", F.sha2(F.concat_ws("|", "person_name", "id_digits"), 256).substr(1, 16))
-    return people.drop("__cpf_status").join(per_person, ["person_name", "id_digits"], "left").select(
+        "cnpj_basico", RELEASE, "nom_socio", "cnpj_cpf_socio", name.alias("person_name"),
+        F.when(valid, F.regexp_replace(doc, "[^0-9]", "")).alias("full"),
+        F.when(doc.rlike(r"^\*\*\*[0-9]{6}\*\*\z"), F.substring(doc, 4, 6)).alias("masked"),
+    ).withColumn("id_digits", F.coalesce(F.substring("full", 4, 6), "masked")).drop("masked")
+    known = people.where((F.col("person_name") != "") & F.col("id_digits").isNotNull())
+    group = ["person_name", "id_digits"]
+    ids = known.groupBy(*group).agg(F.min("full").alias("one"), F.max("full").alias("other"))
+    several = F.col("one") != F.col("other")
+    who = F.when(several, F.col("full")).otherwise(F.col("one"))
+    persons = known.select(*group, "full", "cnpj_basico").distinct().join(ids, group).withColumn("person_cpf", who)
+    per_person = persons.groupBy(*group, "person_cpf").agg(
+        F.count_distinct("cnpj_basico").alias("companies"), F.first(F.coalesce(several, F.lit(False))).alias("several"),
+    ).withColumn("person_id", F.sha2(F.concat_ws("|", *group, F.when(F.col("several"), F.col("person_cpf"))), 256).substr(1, 16))
+    per_person = per_person.withColumnsRenamed({"person_name": "__name", "id_digits": "__digits"})
+    # A row belongs to the person of its full id, or to the only person of its group.
+    mine = (F.col("person_name") == F.col("__name")) & (F.col("id_digits") == F.col("__digits")) & (
+        ~F.col("several") | F.col("full").eqNullSafe(F.col("person_cpf")))
+    return people.join(per_person, mine, "left").select(
         "cnpj_basico", RELEASE, "nom_socio", "cnpj_cpf_socio", "person_name", "id_digits",
         "person_id", "person_cpf", "companies",
     )
-

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.operators.joins import HotKeys
 from cnpjflow.operators.leads import LEAD_COLUMNS, lead_columns
 from cnpjflow.operators.prospects import DEFAULT_SEGMENT, Segment, build_prospects, filter_active, join_prospects
 from cnpjflow.sources.registry import Registry
@@ -29,7 +28,7 @@ def segment_establishments(registry: Registry, segment: Segment, main_only: bool
     return est
 
 
-def export_segment_leads(registry: Registry, segment: Segment, hot: HotKeys | None = None) -> DataFrame:
+def export_segment_leads(registry: Registry, segment: Segment, hot: DataFrame | None = None) -> DataFrame:
     """Leads for every activity of ``segment``, with the activity code as a seventh column."""
     est = segment_establishments(registry, segment)
     prospects = join_prospects(registry, est, "", hot=hot)
@@ -37,7 +36,7 @@ def export_segment_leads(registry: Registry, segment: Segment, hot: HotKeys | No
 
 
 def leads_by_city_activity(registry: Registry, municipios: DataFrame, segment: Segment = DEFAULT_SEGMENT,
-                           hot: HotKeys | None = None) -> DataFrame:
+                           hot: DataFrame | None = None) -> DataFrame:
     """Leads of every city and main activity of the segment's states, located by city name.
 
     The municipality lookup has a fixed size (one row per code, independent of the registry's
@@ -53,18 +52,27 @@ def leads_by_city_activity(registry: Registry, municipios: DataFrame, segment: S
 
 
 def segment_lead_counts(prospects: DataFrame) -> DataFrame:
-    """Per (city, main activity): prospect rows, lead rows, distinct emails, establishments."""
-    return prospects.groupBy("municipio", "cnae_fisc_prin").agg(
-        F.count(F.lit(1)).alias("prospect_rows"),
-        F.count("email").alias("lead_rows"),
-        F.count_distinct("email").alias("distinct_emails"),
-        # NULL full ids count as one value, so distinct over a NULL-safe struct.
-        F.count_distinct(F.struct("cnpj_basico", "cnpj_completo")).alias("establishments"),
+    """Per (city, main activity): prospect rows, lead rows, distinct emails, establishments.
+
+    Rows are first counted per establishment and email, then per email, so that no step has to
+    repeat the partner fan-out for its distinct counts."""
+    city = ["municipio", "cnae_fisc_prin"]
+    per_contact = prospects.groupBy(*city, "cnpj_basico", "cnpj_completo", "email").agg(F.count(F.lit(1)).alias("n"))
+    tally = per_contact.select(*city, "n", F.when(F.col("email").isNotNull(), F.col("n")).otherwise(0).alias("leads"), F.explode(F.array(
+        F.struct(F.lit(True).alias("first"), F.col("email").alias("value"), F.lit(None).cast("string").alias("root")),
+        F.struct(F.lit(False).alias("first"), F.col("cnpj_completo").alias("value"), F.col("cnpj_basico").alias("root")),
+    )).alias("v")).groupBy(*city, "v").agg(F.sum("n").alias("n"), F.sum("leads").alias("leads"))
+    by_email = F.col("v.first")
+    return tally.groupBy(*city).agg(
+        F.sum(F.when(by_email, F.col("n"))).alias("prospect_rows"),
+        F.sum(F.when(by_email, F.col("leads"))).alias("lead_rows"),
+        F.count(F.when(by_email, F.col("v.value"))).alias("distinct_emails"),
+        F.count(F.when(~by_email, 1)).alias("establishments"),
     )
 
 
 def leads_including_secondary(registry: Registry, segment: Segment = DEFAULT_SEGMENT,
-                              hot: HotKeys | None = None) -> DataFrame:
+                              hot: DataFrame | None = None) -> DataFrame:
     """Segment leads whose activity is the main one or one of the secondary ones."""
     activities = list(segment.activities)
     est = segment_establishments(registry, segment, main_only=False)
@@ -92,7 +100,7 @@ def distinct_lead_contacts(leads: DataFrame) -> DataFrame:
 
 
 def enriched_prospects(registry: Registry, municipios: DataFrame, segment: Segment = DEFAULT_SEGMENT,
-                       load_month: str = "2026-12", hot: HotKeys | None = None) -> DataFrame:
+                       load_month: str = "2026-12", hot: DataFrame | None = None) -> DataFrame:
     """Prospects with the establishment's first phone, email and phone quality and city name."""
     prospects = build_prospects(registry, segment, load_month, extra=["dd1", "telefone1"], hot=hot)
     email_status = (

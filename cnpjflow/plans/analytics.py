@@ -120,6 +120,11 @@ def ultimate_parent_company(spark: SparkSession, tables: str) -> DataFrame:
     return G.ultimate_parents(read_table(spark, tables, "socios"))
 
 
+def beneficial_owners(spark: SparkSession, tables: str) -> DataFrame:
+    """People behind each company, directly or through the companies that own it."""
+    return G.beneficial_owners(read_table(spark, tables, "socios"))
+
+
 def similar_company_names(spark: SparkSession, tables: str, release: str = NEWEST,
                           threshold: float = 0.8) -> DataFrame:
     """Pairs of companies of one release with near-identical legal names."""
@@ -277,3 +282,12 @@ r(start, node, depth) AS (SELECT child, parent, 1 FROM e
 tops AS (SELECT DISTINCT parent AS node FROM e WHERE parent NOT IN (SELECT child FROM e))
 SELECT start AS cnpj_basico, r.node AS ultimate_parent, min(depth)::INTEGER AS depth
 FROM r JOIN tops ON tops.node = r.node GROUP BY ALL"""
+
+BENEFICIAL_OWNERS_SQL = f"""WITH RECURSIVE e AS {_EDGES},
+p AS (SELECT DISTINCT cnpj_basico, cnpj_cpf_socio AS owner_doc,
+        trim(regexp_replace(upper({duck.fold('nom_socio')}), ' +', ' ', 'g'), ' ') AS owner_name
+      FROM socios WHERE id_socio IN ('2', '3')),
+r(start, node, depth) AS (SELECT DISTINCT cnpj_basico, cnpj_basico, 1 FROM socios
+  UNION SELECT r.start, e.parent, r.depth + 1 FROM r JOIN e ON e.child = r.node WHERE r.depth < 64)
+SELECT start AS cnpj_basico, owner_name, owner_doc, min(depth)::INTEGER AS depth
+FROM r JOIN p ON p.cnpj_basico = r.node WHERE owner_name <> '' GROUP BY ALL"""

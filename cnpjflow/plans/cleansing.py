@@ -6,7 +6,6 @@ key columns with them.  They are narrow transformations: no shuffle, one scan.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,10 +136,10 @@ def normalize_phone_numbers(spark: SparkSession, tables: str) -> DataFrame:
 def validate_establishment_keys(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Key parts and status validated on load; failing rows go to a quarantine table.
 
-    Every row gets a verdict in one pass; the verdicts are kept (memory, spilling to disk) for
-    the two writes (quarantine with reasons, valid rows unchanged) and the returned rows."""
+    The verdict is a cheap expression over each row, so each write (quarantine with reasons, valid
+    rows unchanged) and the returned rows compute it while they scan the table."""
     root = output_root(spark, target, "key_check")
-    verdicts = key_verdicts(_est(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = key_verdicts(_est(spark, tables))
     verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
     verdicts.where(F.col("valid")).drop("valid", "reason").write.mode("overwrite").parquet(f"{root}/valid")
     return verdicts.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "situ_cad", "ref_month", "valid", "reason")

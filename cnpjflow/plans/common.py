@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cnpjflow.operators.joins import HotKeys, find_hot_keys
+from cnpjflow.operators.joins import measure_grids
 from cnpjflow.session import scratch_path
 
-# A company root with more candidate establishments than this is spread over several tasks.
+# A company root with more joined rows than this is spread over several tasks.
 SKEW_ROWS = 1_000_000
 
 NEWEST = "2026-12"
@@ -19,8 +19,9 @@ def output_root(spark: SparkSession, target: str | None, name: str) -> str:
     return target.rstrip("/") if target else scratch_path(spark, name)
 
 
-def hot_roots(establishments: DataFrame, skew_rows: int | None) -> HotKeys | None:
-    """Company roots of ``establishments`` heavy enough to salt (None when disabled)."""
+def hot_roots(establishments: DataFrame, skew_rows: int | None, partners: DataFrame | None = None) -> DataFrame | None:
+    """How to spread company roots with more than ``skew_rows`` rows after the join with
+    ``partners`` over several tasks (None when disabled)."""
     if not skew_rows:
         return None
-    return find_hot_keys(establishments, "cnpj_basico", rows_per_task=skew_rows)
+    return measure_grids(establishments, "cnpj_basico", skew_rows, partners)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cnpjflow.operators import leads as L
 from cnpjflow.operators import prospects as P
+from cnpjflow.plans import pipeline
 from cnpjflow.plans.common import NEWEST, SKEW_ROWS, hot_roots, output_root
 from cnpjflow.sources import sinks
 from cnpjflow.sources.landed import FILE_PREFIX, classify_lines, layout_rows, parse_lines
@@ -17,6 +18,12 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "raw_lines")
 
 
+def landed_registry(raw: DataFrame) -> Registry:
+    """The three registry datasets as the landed lines ``raw`` hold them."""
+    parsed = parse_lines(raw)
+    return Registry(*[layout_rows(parsed, prefix) for prefix in ("Empresas", "Estabelecimentos", "Socios")])
+
+
 def read_empresas_files(spark: SparkSession, tables: str) -> DataFrame:
     """Landed company lines in the 7-column layout (ragged rows padded or cut)."""
     return layout_rows(parse_lines(_raw(spark, tables)), "Empresas")
@@ -35,19 +42,15 @@ def read_socios_files(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Set malformed lines aside with one reason each; load only well-formed lines.
 
-    Lines are parsed once; the parsed lines are kept for the three loads and the quarantine
-    write.  Returns the stored quarantine table."""
+    Each write reads the lines again and keeps only its own files' lines before it parses them,
+    which costs less than storing parsed lines in between.  Returns the stored quarantine table."""
     root = output_root(spark, target, "landing")
-    classified = classify_lines(_raw(spark, tables)).persist()
-    try:
-        quarantine = classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
-        quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-        clean = classified.where(F.col("reason").isNull())
-        for prefix, name in FILE_PREFIX.items():
-            layout_rows(clean, prefix).write.mode("overwrite").parquet(f"{root}/{name}")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{root}/quarantine")
+    classified = classify_lines(_raw(spark, tables))
+    quarantine = classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
+    stored = sinks.store_table(quarantine, f"{root}/quarantine")
+    for prefix, name in FILE_PREFIX.items():
+        layout_rows(classified.where(F.col("reason").isNull()), prefix).write.mode("overwrite").parquet(f"{root}/{name}")
+    return stored
 
 
 def landing_file_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,17 +86,39 @@ def raw_files_to_leads(spark: SparkSession, tables: str, target: str | None = No
                        skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """The whole run from landed lines: parse, store prospects, export the segment's leads."""
     root = output_root(spark, target, "raw_run")
-    parsed = parse_lines(_raw(spark, tables)).where(F.col("ref_month") == release).persist()
-    try:
-        registry = Registry(
-            layout_rows(parsed, "Empresas"), layout_rows(parsed, "Estabelecimentos"), layout_rows(parsed, "Socios")
-        )
-        active = P.filter_active(registry.estabelecimentos, segment)
-        prospects = sinks.store_table(
-            P.join_prospects(registry, active, load_month, hot=hot_roots(active, skew_rows)), f"{root}/prospects"
-        )
-    finally:
-        parsed.unpersist()
+    registry = landed_registry(_raw(spark, tables)).release(release)
+    active = P.filter_active(registry.estabelecimentos, segment)
+    hot = hot_roots(active, skew_rows, registry.socios)
+    prospects = sinks.store_table(P.join_prospects(registry, active, load_month, hot=hot), f"{root}/prospects")
     leads = L.build_leads(prospects, segment)
     sinks.export_csv(leads, f"{root}/leads", labels=L.EXPORT_LABELS)
     return leads
+
+
+def backfill_late_landings(spark: SparkSession, tables: str, target: str | None = None,
+                           late_from: str = "2027-01-01T00:00:00Z", segment: P.Segment = P.DEFAULT_SEGMENT,
+                           skew_rows: int | None = SKEW_ROWS) -> DataFrame:
+    """Store the prospects of all releases from the lines landed before ``late_from``, then redo
+    only the releases for which lines landed later.
+
+    One row per release: late lines, and prospects stored before and after the second run."""
+    root = output_root(spark, target, "backfill")
+    path = f"{root}/prospects"
+    raw = _raw(spark, tables)
+    late = F.col("loaded_at") >= F.lit(late_from).cast("timestamp")
+    landed = sinks.store_table(
+        raw.groupBy(F.substring_index("file_name", "/", 1).alias("ref_month"))
+        .agg(F.count_distinct(F.when(late, F.col("line_id"))).alias("late_lines")), f"{root}/landed")
+    months = {r.ref_month: r.late_lines for r in landed.collect()}  # one row per monthly release
+
+    def stored(name: str) -> DataFrame:
+        counts = pipeline.read_release_prospects(spark, path).groupBy(F.col("dat_ref_carga").alias("ref_month"))
+        return counts.agg(F.count(F.lit(1)).alias(name))
+
+    pipeline.store_release_prospects(landed_registry(raw.where(~late)), path, sorted(months), segment, skew_rows)
+    before = sinks.store_table(stored("prospects_before"), f"{root}/before")
+    redo = sorted(month for month, lines in months.items() if lines)
+    pipeline.store_release_prospects(landed_registry(raw), path, redo, segment, skew_rows)
+    return landed.join(before, "ref_month", "left").join(stored("prospects_after"), "ref_month", "left").select(
+        "ref_month", "late_lines", F.coalesce("prospects_before", F.lit(0)).alias("prospects_before"),
+        F.coalesce("prospects_after", F.lit(0)).alias("prospects_after"))

@@ -8,11 +8,10 @@ session's checkpoint root when not given) and return what they stored, read back
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.functions import text as X
+from cnpjflow.layouts import RELEASE_COL, schema_of
 from cnpjflow.operators import leads as L
 from cnpjflow.operators import prospects as P
 from cnpjflow.operators import segments as S
@@ -25,7 +24,7 @@ from cnpjflow.sources.registry import Registry, load_registry, read_municipios,
 def _prospects(registry: Registry, segment: P.Segment, load_month: str, skew_rows: int | None,
                extra: list[str] | None = None) -> DataFrame:
     active = P.filter_active(registry.estabelecimentos, segment)
-    return P.join_prospects(registry, active, load_month, extra, hot_roots(active, skew_rows))
+    return P.join_prospects(registry, active, load_month, extra, hot_roots(active, skew_rows, registry.socios))
 
 
 def build_prospects(spark: SparkSession, tables: str, target: str | None = None, release: str = NEWEST,
@@ -47,7 +46,7 @@ def build_leads(spark: SparkSession, tables: str, target: str | None = None, rel
     root = output_root(spark, target, "leads")
     registry = load_registry(spark, tables, release)
     est = S.segment_establishments(registry, segment)
-    leads = L.build_leads(P.join_prospects(registry, est, load_month, hot=hot_roots(est, skew_rows)), segment)
+    leads = L.build_leads(P.join_prospects(registry, est, load_month, hot=hot_roots(est, skew_rows, registry.socios)), segment)
     stored = sinks.store_table(leads, f"{root}/leads_table")
     sinks.export_csv(stored, f"{root}/leads_csv", labels=L.EXPORT_LABELS)
     return stored
@@ -82,16 +81,14 @@ def run_pipeline(spark: SparkSession, source: str, target: str, segment: P.Segme
     so every row read belongs to the run's release."""
     from cnpjflow.sources.delimited import load_registry_files
 
-    month = as_of[:7] if as_of else None
+    month = as_of[:7] if as_of else spark.range(1).select(F.date_format(F.current_date(), "yyyy-MM")).first()[0]
     registry = load_registry_files(spark, source, **reader_options)
     if snapshots:
         for name, df in (("empresas", registry.empresas), ("estabelecimentos", registry.estabelecimentos),
                          ("socios", registry.socios)):
-            stamped = X.stamp_load_month(df, "data_atualizacao", month)
-            sinks.write_partitions(stamped, f"{target}/snapshots/{name}", "data_atualizacao")
+            sinks.write_snapshot(df, f"{target}/snapshots/{name}", month)
     active = P.filter_active(registry.estabelecimentos, segment)
-    prospects = P.join_prospects(registry, active, "", hot=hot_roots(active, skew_rows))
-    prospects = X.stamp_load_month(prospects, "dat_ref_carga", month)
+    prospects = P.join_prospects(registry, active, month, hot=hot_roots(active, skew_rows, registry.socios))
     stored = sinks.store_table(prospects, f"{target}/prospects")
     leads = L.build_leads(stored, segment)
     sinks.export_csv(leads, f"{target}/leads", labels=L.EXPORT_LABELS)
@@ -112,19 +109,34 @@ def snapshot_registry_month(spark: SparkSession, tables: str, target: str | None
     return out
 
 
+def store_release_prospects(registry: Registry, path: str, releases: list[str],
+                            segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> None:
+    """Replace the prospects of each named release in the table at ``path``; leave all others.
+
+    Each release is one job that reads only its rows, so a stopped run goes on with the release
+    it was at.  A release that now has no prospects ends up empty."""
+    for month in releases:
+        prospects = _prospects(registry.release(month), segment, month, skew_rows)
+        sinks.write_partition(prospects, path, "dat_ref_carga", month)
+
+
+def read_release_prospects(spark: SparkSession, path: str) -> DataFrame:
+    """The prospects that :func:`store_release_prospects` keeps at ``path``."""
+    return sinks.read_partitioned(schema_of(P.PROSPECT_COLUMNS), spark, path, "dat_ref_carga")
+
+
 def prospects_by_release(spark: SparkSession, tables: str, target: str | None = None,
-                         segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
+                         segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS,
+                         releases: list[str] | None = None) -> DataFrame:
     """Prospects of every release side by side, partitioned by load month (= release).
 
-    All releases are built in one job: the joins also match on ``ref_month``, so each
-    release's rows only meet rows of the same release.  Rerunning replaces only the months
-    present in the input."""
+    ``releases`` names the releases to rebuild; by default, all that have establishments."""
     path = f"{output_root(spark, target, 'prospects_by_release')}/prospects"
-    reg = load_registry(spark, tables)
-    active = P.filter_active(reg.estabelecimentos, segment)
-    prospects = P.join_prospects(reg, active, None, hot=hot_roots(active, skew_rows), by_release=True)
-    sinks.write_partitions(prospects, path, "dat_ref_carga")
-    return sinks.read_partitioned(prospects.schema, spark, path, "dat_ref_carga")
+    registry = load_registry(spark, tables)
+    if releases is None:
+        releases = sorted(r[0] for r in registry.estabelecimentos.select(RELEASE_COL).distinct().collect())
+    store_release_prospects(registry, path, releases, segment, skew_rows)
+    return read_release_prospects(spark, path)
 
 
 def export_segment_leads(spark: SparkSession, tables: str, target: str | None = None, release: str = NEWEST,
@@ -134,7 +146,7 @@ def export_segment_leads(spark: SparkSession, tables: str, target: str | None =
     root = output_root(spark, target, "segment_leads")
     registry = load_registry(spark, tables, release)
     est = S.segment_establishments(registry, segment)
-    leads = sinks.store_table(S.export_segment_leads(registry, segment, hot_roots(est, skew_rows)),
+    leads = sinks.store_table(S.export_segment_leads(registry, segment, hot_roots(est, skew_rows, registry.socios)),
                               f"{root}/leads_table")
     (
         leads.repartition("cnae_fisc_prin")
@@ -150,15 +162,15 @@ def leads_by_city_activity(spark: SparkSession, tables: str, target: str | None
                            segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Leads for every city and main activity of the segment's states, one folder per segment.
 
-    The leads are computed once and kept (memory, spilling to disk) for both the segment
-    folders and the returned rows, so the job never re-lists thousands of folders it just
-    wrote.  A lost cached block is recomputed from the registry."""
+    The leads are stored once as a flat table, from which the segment folders are written and
+    which is returned, so the job never lists thousands of folders that it just wrote.  A rerun
+    replaces all segments, including those that no longer have leads."""
     root = output_root(spark, target, "leads_by_segment")
     registry = load_registry(spark, tables, release)
     est = P.filter_active(registry.estabelecimentos, segment).where(F.col("email").isNotNull())
-    leads = S.leads_by_city_activity(registry, read_municipios(spark, tables), segment, hot_roots(est, skew_rows))
-    leads = leads.persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_partitions(leads, f"{root}/leads", ["municipio", "cnae_fisc_prin"], cluster=True)
+    leads = S.leads_by_city_activity(registry, read_municipios(spark, tables), segment, hot_roots(est, skew_rows, registry.socios))
+    leads = sinks.store_table(leads, f"{root}/leads_table")
+    sinks.write_segments(leads, f"{root}/leads", ["municipio", "cnae_fisc_prin"])
     return leads
 
 
@@ -175,14 +187,14 @@ def leads_including_secondary_activity(spark: SparkSession, tables: str, release
     """Segment leads matched on the main or on a secondary activity."""
     registry = load_registry(spark, tables, release)
     est = S.segment_establishments(registry, segment, main_only=False)
-    return S.leads_including_secondary(registry, segment, hot_roots(est, skew_rows))
+    return S.leads_including_secondary(registry, segment, hot_roots(est, skew_rows, registry.socios))
 
 
 def _segment_leads(spark: SparkSession, tables: str, release: str, segment: P.Segment,
                    skew_rows: int | None) -> DataFrame:
     registry = load_registry(spark, tables, release)
     est = S.segment_establishments(registry, segment)
-    return L.build_leads(P.join_prospects(registry, est, release, hot=hot_roots(est, skew_rows)), segment)
+    return L.build_leads(P.join_prospects(registry, est, release, hot=hot_roots(est, skew_rows, registry.socios)), segment)
 
 
 def distinct_lead_contacts(spark: SparkSession, tables: str, release: str = NEWEST,
@@ -214,7 +226,7 @@ def enriched_prospects(spark: SparkSession, tables: str, release: str = NEWEST,
                        segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Prospects with the first phone, email and phone quality, and the city name."""
     registry = load_registry(spark, tables, release)
-    hot = hot_roots(P.filter_active(registry.estabelecimentos, segment), skew_rows)
+    hot = hot_roots(P.filter_active(registry.estabelecimentos, segment), skew_rows, registry.socios)
     return S.enriched_prospects(registry, read_municipios(spark, tables), segment, load_month, hot)
 
 

@@ -63,6 +63,7 @@ def quarantine_reason(expected_width: Column) -> Column:
         F.when(F.trim(F.col("text")) == "", "empty")
         .when(F.col("text").rlike(UTF8_PAIR), "encoding")
         .when(F.col("quotes") % 2 == 1, "quotes")
+        .when(expected_width.isNull(), "dataset")
         .when(F.col("n_fields") != expected_width, "width")
         .when(first.isNull() | (F.length(first) != 8) | first.rlike("[^0-9]"), "key")
     )

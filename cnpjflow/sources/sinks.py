@@ -17,30 +17,35 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str], cluster: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
-
-    Without ``cluster`` every task writes its own rows into the folders they belong to, which
-    keeps big partitions (a month of the registry) spread over all tasks.  With ``cluster`` the
-    rows are first shuffled by the partition columns so that each folder is written by one task
-    (one file): right for many small partitions such as lead segments.  The shuffle's width is
-    then given explicitly (the session's shuffle partitions), because adaptive execution would
-    otherwise coalesce a small result into a single task that writes every folder in turn."""
-    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    out = df
-    if cluster:
-        out = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+def write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the folder ``column=value`` of the partitioned table at ``path`` with ``df``.
+
+    Other partitions stay as they are.  Without rows the partition ends up empty, so that nothing
+    of an earlier run is left in it."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def write_segments(df: DataFrame, path: str, cols: list[str], rows_per_task: int = 1_000_000) -> None:
+    """Replace the table at ``path`` with ``df``, one folder per value of ``cols``.
+
+    Each folder is written by one task, or by several where it holds more than ``rows_per_task``
+    rows.  The shuffle's width is given explicitly, because adaptive execution would otherwise
+    coalesce a small result into a single task that writes thousands of folders in turn."""
+    large = df.groupBy(*[F.col(c).alias(f"__{c}") for c in cols]).agg(F.count(F.lit(1)).alias("__rows"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in cols]
+    file = F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("__rows") / rows_per_task))
+    spread = df.join(large.where(F.col("__rows") > rows_per_task), same, "left").select(
+        *df.columns, F.coalesce(file, F.lit(0)).alias("__file"))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
+        spread.repartition(width, *cols, "__file").drop("__file")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
     )
 
 
 def read_partitioned(df_schema: T.StructType, spark, path: str, partition_cols: str | list[str],
                      value: str | None = None) -> DataFrame:
-    """Read a table written by :func:`write_partitions` with its partition columns as strings
+    """Read a table written by :func:`write_partition` or :func:`write_segments` with its partition columns as strings
     (never type-inferred: codes such as 0111301 keep their zeros), in ``df_schema``'s column
     order; ``value`` selects one partition of a single partition column."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
@@ -55,8 +60,8 @@ def write_snapshot(df: DataFrame, path: str, month: str, column: str = "data_atu
 
     Other months already stored stay untouched; a rerun replaces the month.  Returns the stored
     month read back."""
+    write_partition(df, path, column, month)
     stamped = df.withColumn(column, F.lit(month))
-    write_partitions(stamped, path, column)
     return read_partitioned(stamped.schema, df.sparkSession, path, column, month)
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("empresas", "estabelecimentos", "socios", "municipios", "raw_lines")
+TABLES = ("empresas", "estabelecimentos", "socios", "municipios", "raw_lines", "monthly_registry")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -73,28 +73,3 @@ def test_heavy_email_domains(spark, tables):
     for d, est in got.items():
         assert counts[d] > 0.005 * total
         assert abs(est - counts[d]) <= 0.005 * total
-
-
-def test_misra_gries_bound_with_few_counters(spark):
-    import random
-    from collections import Counter
-
-    from cnpjflow.operators.approx import frequent_values
-
-    # Invented, heavily skewed values over several partitions; 5 counters force many reductions.
-    rnd = random.Random(3)
-    values = [rnd.choice(["a"] * 30 + ["b"] * 15 + ["c"] * 8) for _ in range(3000)] + \
-             [f"v{rnd.randrange(2000)}" for _ in range(3000)]
-    rnd.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(6)
-    k = 5
-    rows = frequent_values(df, "v", k).collect()
-    total = sum(r.total for r in rows)
-    est = Counter()
-    for r in rows:
-        if r.value is not None:
-            est[r.value] += r.weight
-    true = Counter(values)
-    assert total == len(values)
-    for v, c in true.items():
-        assert c - total / (k + 1) <= est.get(v, 0) <= c

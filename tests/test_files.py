@@ -58,7 +58,7 @@ def test_snapshot_replaces_only_its_month(spark, workdir):
 
 def test_partition_values_keep_leading_zeros(spark, workdir):
     df = spark.createDataFrame([("x", "0111301")], "v string, code string")
-    sinks.write_partitions(df, f"{workdir}/p", "code")
+    sinks.write_segments(df, f"{workdir}/p", ["code"])
     back = sinks.read_partitioned(df.schema, spark, f"{workdir}/p", "code")
     assert back.first().code == "0111301"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, SOCIOS, schema_of
-from cnpjflow.operators.joins import HotKeys
+from cnpjflow.operators.joins import measure_grids
 from cnpjflow.operators.leads import build_leads
 from cnpjflow.operators.prospects import build_prospects
 from cnpjflow.plans.pipeline import registry_to_leads_run
@@ -81,11 +81,11 @@ def test_prospects_and_leads(spark):
     assert {r.location for r in leads.collect()} == {"Sao Paulo, Sao Paulo, Brazil"}
 
 
-def test_salted_joins_give_the_same_rows(spark):
+def test_spread_joins_give_the_same_rows(spark):
     reg = _registry(spark)
     plain = build_prospects(reg)
-    salted = build_prospects(reg, hot=HotKeys({"00000001": 3, "00000002": 4}))
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
+    spread = build_prospects(reg, hot=measure_grids(reg.estabelecimentos, "cnpj_basico", 1, reg.socios))
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, spread.collect()), key=str)
 
 
 def test_whole_run_writes_files_and_reruns(spark, workdir):

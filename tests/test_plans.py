@@ -43,7 +43,7 @@ def _exchanges(plan: str) -> list[str]:
 
 
 def test_prospect_joins_shuffle_each_input_once(spark, medium):
-    from cnpjflow.operators.joins import HotKeys
+    from cnpjflow.operators.joins import COLUMNS, ROWS
 
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -51,10 +51,11 @@ def test_prospect_joins_shuffle_each_input_once(spark, medium):
         reg = load_registry(spark, medium, "2026-12")
         plain = _exchanges(_plan(build_prospects(reg)))
         assert len(plain) == 3 and all("cnpj_basico" in e for e in plain)
-        salted = _exchanges(_plan(build_prospects(reg, hot=HotKeys({"00000001": 4}))))
-        assert len(salted) == 3 and all("__salt" in e for e in salted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    grids = spark.createDataFrame([("00000001", 4, 2)], f"cnpj_basico string, {ROWS} int, {COLUMNS} int").hint("broadcast")
+    spread = [e for e in _exchanges(_plan(build_prospects(reg, hot=grids))) if "cnpj_basico" in e]
+    assert all("__cell" in e for e in spread)
 
 
 def test_current_versions_read_only_the_columns_they_compare(spark, small):

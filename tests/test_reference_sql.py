@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cnpjflow.plans import analytics, cleansing, history, pipeline, streams
+from cnpjflow.plans import analytics, cleansing, history, pipeline, releases, streams
 from oracle import diff
 
 PAIRS = [
@@ -67,6 +67,11 @@ PAIRS = [
     (streams.stream_segment_leads, pipeline.LEADS_SQL),
     (analytics.contact_quality_by_city, analytics.CONTACT_QUALITY_SQL),
     (pipeline.segment_leads_without_shared_emails, pipeline.LEADS_WITHOUT_SHARED_EMAILS_SQL),
+    (analytics.beneficial_owners, analytics.BENEFICIAL_OWNERS_SQL),
+    (releases.lead_suppression_list, releases.SUPPRESSION_SQL),
+    (releases.registry_change_feed, releases.CHANGE_FEED_SQL),
+    (releases.establishment_history, releases.HISTORY_SQL),
+    (releases.branch_openings_by_chain, releases.BRANCH_OPENINGS_SQL),
 ]
 
 
@@ -84,7 +89,7 @@ def test_job_matches_reference(spark, tables, job, sql):
     assert problem is None, problem
 
 
-SALTED = [
+SPREAD = [
     (pipeline.build_prospects, pipeline.PROSPECTS_SQL),
     (pipeline.build_leads, pipeline.LEADS_SQL),
     (pipeline.prospects_by_release, pipeline.PROSPECTS_BY_RELEASE_SQL),
@@ -92,9 +97,9 @@ SALTED = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", SALTED, ids=[j.__name__ for j, _ in SALTED])
-def test_salted_joins_match_reference(spark, medium, job, sql):
-    # A threshold of 20 rows makes the largest chains hot at this scale, so their rows are
-    # spread over salt buckets; the result must not change.
+@pytest.mark.parametrize("job,sql", SPREAD, ids=[j.__name__ for j, _ in SPREAD])
+def test_spread_joins_match_reference(spark, medium, job, sql):
+    # A threshold of 20 rows gives the largest chains a grid of cells at this scale; the
+    # result must not change.
     problem = diff(job(spark, medium, skew_rows=20), medium, sql)
     assert problem is None, problem

@@ -5,6 +5,8 @@ from __future__ import annotations
 from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, SOCIOS, schema_of
 from cnpjflow.operators.resolution import company_entities, partner_identities
 
+TWINS = ("12345678909", "32145678964")
+
 
 def _frame(spark, layout, rows):
     out = []
@@ -79,3 +81,17 @@ def test_partner_identities_on_registry(spark, medium):
     for r in rows:
         if r.person_id is not None:
             assert r.companies == len(roots[r.person_id])
+
+
+def test_placeholder_ids_join_nobody_and_full_ids_tell_namesakes_apart(spark):
+    # Invented people; the two full ids are valid and share their middle six digits.
+    rows = [("00000001", "ANA LIMA", "00000000000"), ("00000002", "ANA LIMA", "00000000000"),
+            ("00000003", "RUI REIS", TWINS[0]), ("00000004", "RUI REIS", TWINS[1]),
+            ("00000005", "RUI REIS", f"***{TWINS[0][3:9]}**"), ("00000006", "RUI REIS", TWINS[0])]
+    socios = spark.createDataFrame(
+        [(r, "2", n, d, "2026-12") for r, n, d in rows],
+        "cnpj_basico string, id_socio string, nom_socio string, cnpj_cpf_socio string, ref_month string")
+    got = {r.cnpj_basico: r for r in partner_identities(socios).collect()}
+    assert len(got) == 6 and got["00000001"].person_id is None and got["00000002"].person_id is None
+    assert got["00000003"].person_id == got["00000006"].person_id and got["00000003"].companies == 2
+    assert len({got[k].person_id for k in ("00000003", "00000004", "00000005")}) == 3
