@@ -129,7 +129,8 @@ class CurrentTable:
             out.close()
         final, _ = self._fs(path)
         fs.delete(final, False)
-        fs.rename(tmp, final)
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not store {path}")
 
     def _marker(self, batch_id: str) -> str:
         return f"{self.root}/_applied/{batch_id}.json"
