@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
+from cnpjflow.operators.joins import grid_join, measure_grids
 from cnpjflow.session import checkpoint_root
 
+#: Nodes of one component that a single task handles.
+COMPONENT_ROWS = 1_000_000
+
 
 def ownership_edges(socios: DataFrame) -> DataFrame:
     """Distinct (child, parent) root pairs from company partners; self links dropped."""
@@ -47,6 +51,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     inside the component, and at the fixpoint every edge joins equal labels, so each component
     carries its smallest node.  Pointer jumping makes the number of rounds grow with the
     logarithm of the component's diameter rather than the diameter itself.
+
+    In a giant component most nodes come to carry one label.  The join on labels has one row per
+    label on its other side and nothing after it that needs the rows together, so adaptive
+    execution splits such a label over several tasks.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
@@ -74,11 +82,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             return labels.withColumnRenamed("label", "component")
 
 
+def with_sizes(components: DataFrame, size: str, rows_per_task: int = COMPONENT_ROWS) -> DataFrame:
+    """Add the number of nodes of each component; giant components are spread over several tasks."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias(size))
+    grids = measure_grids(components, "component", rows_per_task)
+    return grid_join(components, sizes, "component", "inner", grids).select("node", "component", size)
+
+
 def corporate_groups(socios: DataFrame) -> DataFrame:
     """Economic groups: every root linked by ownership, its group id (smallest root) and size."""
     comps = connected_components(ownership_edges(socios), "child", "parent")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "component").select(
+    return with_sizes(comps, "group_size").select(
         F.col("node").alias("cnpj_basico"), F.col("component").alias("group_id"), "group_size"
     )
 

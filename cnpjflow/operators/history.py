@@ -88,7 +88,8 @@ class CurrentTable:
         root/deltas/batch=<id>/   rows of one merged batch, one row per key (newest version)
         root/base/v=<n>/          a compacted version of the whole table
         root/_base.json           newest complete base: its version and the batches it holds
-        root/_applied/<id>.json   one marker per merged batch, written after its delta
+        root/_applied/<id>.json   one marker per merged batch, written after its delta; only
+                                  its name and time are ever read
 
     The newest-version rule (greatest release, then greatest row) is commutative and
     idempotent, so the table is the rule applied to the base and every delta not yet
@@ -142,13 +143,31 @@ class CurrentTable:
         p, fs = self._fs(f"{self.root}/_applied")
         if not fs.exists(p):
             return []
-        marks = [self._read_json(st.getPath().toString()) for st in fs.listStatus(p)
-                 if st.getPath().getName().endswith(".json")]
-        return [m["batch"] for m in sorted(marks, key=lambda m: m["seq"])]
+        marks = [(st.getModificationTime(), st.getPath().getName()) for st in fs.listStatus(p)]
+        return [name.removesuffix(".json") for _, name in sorted(marks) if name.endswith(".json")]
 
     def _base(self) -> dict:
         return self._read_json(f"{self.root}/_base.json") or {"version": 0, "batches": []}
 
+    def _delta(self, batch_id: str) -> str:
+        return f"{self.root}/deltas/batch={batch_id}"
+
+    def _pending(self, base: dict) -> list[str]:
+        folded = set(base["batches"])
+        return [b for b in self.applied() if b not in folded]
+
+    def pending_share(self) -> float:
+        """Stored size of the batches not yet compacted, as a share of the base's."""
+        def size(path: str) -> int:
+            p, fs = self._fs(path)
+            return fs.getContentSummary(p).getLength()
+
+        base = self._base()
+        waiting = sum(size(self._delta(b)) for b in self._pending(base))
+        if not base["version"]:
+            return float("inf") if waiting else 0.0
+        return waiting / max(size(f"{self.root}/base/v={base['version']}"), 1)
+
     def version(self) -> int:
         """Version of the newest compacted base (0 before the first compaction)."""
         return self._base()["version"]
@@ -156,12 +175,12 @@ class CurrentTable:
     def read(self) -> DataFrame:
         """The current table: one row per key, newest version across base and pending deltas."""
         base = self._base()
-        pending = [b for b in self.applied() if b not in set(base["batches"])]
+        pending = self._pending(base)
         parts = []
         if base["version"]:
             parts.append(self.spark.read.schema(self._schema).parquet(f"{self.root}/base/v={base['version']}"))
         if pending:
-            deltas = self.spark.read.schema(self._schema).parquet(*[f"{self.root}/deltas/batch={b}" for b in pending])
+            deltas = self.spark.read.schema(self._schema).parquet(*[self._delta(b) for b in pending])
             parts.append(deltas)
         if not parts:
             return self.spark.createDataFrame([], self._schema)
@@ -174,17 +193,12 @@ class CurrentTable:
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge establishment rows (any releases) under ``batch_id``; a repeated id is skipped."""
-        if self._read_json(self._marker(batch_id)) is not None:
+        marker, fs = self._fs(self._marker(batch_id))
+        if fs.exists(marker):
             return
         rows = latest_versions(batch.select(*ESTABELECIMENTOS, RELEASE_COL), EST_KEY, ESTABELECIMENTOS)
-        rows.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
-        self._write_json(self._marker(batch_id), {"batch": batch_id, "seq": self._marker_count()})
-
-    def _marker_count(self) -> int:
-        p, fs = self._fs(f"{self.root}/_applied")
-        if not fs.exists(p):
-            return 0
-        return sum(1 for st in fs.listStatus(p) if st.getPath().getName().endswith(".json"))
+        rows.write.mode("overwrite").parquet(self._delta(batch_id))
+        self._write_json(self._marker(batch_id), {"batch": batch_id})
 
     def compact(self) -> None:
         """Fold every merged batch into a new base version (no-op when nothing is pending)."""

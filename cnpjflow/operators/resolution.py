@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
-from cnpjflow.operators.graph import connected_components
+from cnpjflow.operators.graph import connected_components, with_sizes
 from cnpjflow.operators.history import latest_versions
 from cnpjflow.operators.joins import grid_join
 from cnpjflow.layouts import EMPRESAS
@@ -58,8 +58,7 @@ def company_entities(empresas: DataFrame, current: DataFrame,
     )
     links = star_links(keyed, "block", "cnpj_basico")
     comps = connected_components(links, "src", "dst")
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("entity_size"))
-    return comps.join(sizes, "component").select(
+    return with_sizes(comps, "entity_size").select(
         F.col("node").alias("cnpj_basico"), F.col("component").alias("entity_id"), "entity_size"
     )
 

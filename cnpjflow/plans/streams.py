@@ -69,4 +69,4 @@ def stream_segment_leads(spark: SparkSession, tables: str, target: str | None =
         f"{root}/leads", f"{root}/_checkpoint", release, glob,
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/leads")
+    return RS.read_leads(spark, f"{root}/leads")

@@ -4,10 +4,11 @@ Landed lines arrive as Parquet files of (line_id, file_name, line_no, loaded_at,
 folder.  Two continuous jobs read them:
 
 * :func:`start_line_ingestion` loads well-formed lines into one table per dataset and sets
-  malformed lines aside with their reason.  A line id is processed once: repeats are dropped
-  by the stream's deduplication state, and each micro-batch writes its own ``batch=<id>``
-  partition with dynamic overwrite, so a batch replayed after a failure replaces its own output
-  instead of adding to it.  Progress lives in the checkpoint folder.
+  malformed lines aside with their reason.  A line id is processed once: ids that earlier
+  batches have stored in the status table are dropped, so the stream keeps no state of its own.
+  Each micro-batch writes its own ``batch=<id>`` partition with dynamic overwrite, so a batch
+  replayed after a failure replaces its own output instead of adding to it.  Progress lives in
+  the checkpoint folder.
 * :func:`start_volume_monitor` keeps hourly line and byte counts per dataset, updating a window
   whenever late lines arrive (no watermark: the state is one small row per dataset and hour).
 """
@@ -44,7 +45,8 @@ def read_line_stream(spark: SparkSession, source: str, file_glob: str | None = N
     return reader.parquet(source)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition of one micro-batch, in place of an earlier try at it."""
     (
         df.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -55,30 +57,36 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Route one micro-batch of distinct lines: status for all, dataset rows, quarantine."""
-    classified = classify_lines(batch).persist()
+    """Route the new lines of one micro-batch: status for all, dataset rows, quarantine."""
+    lines = batch.dropDuplicates(["line_id"])
+    if batch_id:
+        known = batch.sparkSession.read.schema("line_id long, batch long").parquet(f"{target}/status")
+        lines = lines.join(known.where(F.col("batch") < batch_id), "line_id", "left_anti")
+    classified = classify_lines(lines).persist()
     try:
-        status = classified.select(
-            "line_id", "file_name", "dataset",
-            F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined").alias("status"),
-            "reason",
-        )
-        _write_batch_partition(status, f"{target}/status", batch_id)
-        _write_batch_partition(
+        write_batch_partition(
             classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
             f"{target}/quarantine", batch_id,
         )
         clean = classified.where(F.col("reason").isNull())
         for prefix, name in FILE_PREFIX.items():
-            _write_batch_partition(layout_rows(clean, prefix), f"{target}/{name}", batch_id)
+            write_batch_partition(layout_rows(clean, prefix), f"{target}/{name}", batch_id)
+        # Last, as Spark drops stored rows that were derived from a folder once it is written to.
+        status = classified.select(
+            "line_id", "file_name", "dataset",
+            F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined").alias("status"),
+            "reason",
+        )
+        write_batch_partition(status, f"{target}/status", batch_id)
     finally:
         classified.unpersist()
 
 
 def start_line_ingestion(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                         file_glob: str | None = None, available_now: bool = True,
+                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingestion stream from folder ``source`` into tables under ``target``."""
-    lines = read_line_stream(spark, source, file_glob).dropDuplicates(["line_id"])
+    lines = read_line_stream(spark, source, file_glob, files_per_trigger)
     writer = (
         lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, target))
         .option("checkpointLocation", checkpoint)
@@ -89,7 +97,8 @@ def start_line_ingestion(spark: SparkSession, source: str, target: str, checkpoi
 
 def read_line_status(spark: SparkSession, target: str) -> DataFrame:
     """One row per ingested line id with its status and reason."""
-    return spark.read.parquet(f"{target}/status").select(*STATUS_COLUMNS)
+    schema = "line_id long, file_name string, dataset string, status string, reason string, batch long"
+    return spark.read.schema(schema).parquet(f"{target}/status").select(*STATUS_COLUMNS)
 
 
 def hourly_volume(lines: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def start_volume_monitor(spark: SparkSession, source: str, target: str, checkpoi
     counts = hourly_volume(read_line_stream(spark, source, file_glob))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _write_batch_partition(df, target, bid))
+        .foreachBatch(lambda df, bid: write_batch_partition(df, target, bid))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 from cnpjflow.layouts import SOCIOS, schema_of
-from cnpjflow.operators.graph import connected_components, corporate_groups, ultimate_parents
+from cnpjflow.operators.graph import connected_components, corporate_groups, ultimate_parents, with_sizes
 
 
 def _socios(spark, edges, noise=()):
@@ -91,3 +91,10 @@ def test_long_chain_components(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert set(got.values()) == {"00000001"}
     assert len(got) == 40
+
+
+def test_sizes_of_giant_components(spark):
+    # Invented components of 1, 2 and 500 nodes; the last is spread over ten tasks' worth of cells.
+    nodes = [(f"{c}{i}", c) for c, n in (("a", 1), ("b", 2), ("c", 500)) for i in range(n)]
+    found = with_sizes(spark.createDataFrame(nodes, "node string, component string"), "n", rows_per_task=50)
+    assert sorted(map(tuple, found.collect())) == sorted((v, c, {"a": 1, "b": 2, "c": 500}[c]) for v, c in nodes)

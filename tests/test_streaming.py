@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 
 from cnpjflow.operators.history import CurrentTable
 from cnpjflow.plans import history, pipeline, streams
+from cnpjflow.sources.registry import read_table
+from cnpjflow.streaming import landing, registry
 from cnpjflow.streaming.registry import read_establishment_stream
 
 
@@ -54,3 +57,63 @@ def test_streams_read_tables_stored_as_folders(spark, small, workdir):
     assert leads == _rows(pipeline.build_leads(spark, small, f"{workdir}/batch"))
     status = streams.stream_raw_line_ingestion(spark, tables, f"{workdir}/lines")
     assert status.count() == spark.read.parquet(f"{small}/raw_lines.parquet").select("line_id").distinct().count()
+
+
+def _arrive(df, src, name):
+    """Let rows arrive in the folder ``src`` as one file."""
+    df.coalesce(1).write.parquet(f"{src}-{name}")
+    os.makedirs(src, exist_ok=True)
+    shutil.copy(next(p for p in glob.glob(f"{src}-{name}/*.parquet")), f"{src}/{name}.parquet")
+
+
+def test_line_stream_stopped_between_batches(spark, small, workdir):
+    lines = spark.read.parquet(f"{small}/raw_lines.parquet")
+    src, out = f"{workdir}/src", f"{workdir}/out"
+
+    def run():
+        landing.start_line_ingestion(spark, src, out, f"{workdir}/ckpt", files_per_trigger=1).awaitTermination()
+        return landing.read_line_status(spark, out)
+
+    _arrive(lines.where("false"), src, "a")
+    assert run().count() == 0
+    later = lines.where("line_id % 2 = 0")
+    _arrive(later, src, "b")
+    assert run().count() == later.select("line_id").distinct().count()
+    # After the stop, new lines arrive together with those that were already loaded.
+    _arrive(lines, src, "c")
+    status = run()
+    assert status.count() == status.select("line_id").distinct().count() == lines.select("line_id").distinct().count()
+    # A batch that is tried again replaces what it had written.
+    before = _rows(status)
+    landing.ingest_batch(later, 1, out)
+    assert _rows(landing.read_line_status(spark, out)) == before
+
+
+def test_lead_stream_stopped_between_batches(spark, small, workdir):
+    est = spark.read.parquet(f"{small}/estabelecimentos.parquet")
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    tables = [read_table(spark, small, name) for name in ("empresas", "socios")]
+    odd = "pmod(hash(cnpj_basico, cnpj_ordem), 2) = 1"
+    for name, part in (("a", est.where(odd)), ("b", est.where(f"NOT {odd}")), ("c", est.where("false"))):
+        _arrive(part, src, name)
+        registry.start_segment_leads(spark, src, *tables, out, f"{workdir}/ckpt").awaitTermination()
+    assert _rows(registry.read_leads(spark, out)) == _rows(pipeline.build_leads(spark, small, f"{workdir}/batch"))
+
+
+def test_lead_batch_tried_again_replaces_its_leads(spark, small, workdir):
+    est, *tables = (read_table(spark, small, name) for name in ("estabelecimentos", "empresas", "socios"))
+    registry.write_lead_batch(est, 0, *tables, f"{workdir}/out")
+    registry.write_lead_batch(est, 0, *tables, f"{workdir}/out")
+    assert registry.read_leads(spark, f"{workdir}/out").count() == pipeline.build_leads(spark, small, f"{workdir}/batch").count()
+
+
+def test_current_stream_compacts_in_proportion(spark, small, workdir):
+    est = spark.read.parquet(f"{small}/estabelecimentos.parquet")
+    src, table = f"{workdir}/src", CurrentTable(spark, f"{workdir}/current")
+    versions = []
+    for name, part in (("a", est), ("b", est.limit(20)), ("c", est.where("ref_month = '2026-12'"))):
+        _arrive(part, src, name)
+        registry.start_current_upserts(spark, src, table.root, f"{workdir}/ckpt").awaitTermination()
+        versions.append(table.version())
+    assert versions == [1, 1, 2]
+    assert _rows(table.read()) == _rows(history.current_registry_snapshot(spark, small))
