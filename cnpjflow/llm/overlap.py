@@ -19,6 +19,7 @@ n-gram have the whole sequence as their one element.  Repeated ids and texts are
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -182,8 +183,13 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> Data
     near_blocks = near.groupBy("block")
     counted = answer_totals(near_blocks.applyInArrow(count, ASKED))
     firsts = near_blocks.cogroup(counted.groupBy("block")).applyInArrow(rare_first, "node long, ngram long").checkpoint()
-    hubs = firsts.groupBy("ngram").agg(F.min("node").alias("hub"))
-    edges = firsts.join(hubs, "ngram").where("node != hub").select("node", "hub").distinct()
+    # A frequent n-gram's sets are tied to one hub in each part, and those hubs to one another, so
+    # that no task gets more than about the square root of all rows for one n-gram.
+    spread = firsts.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(math.isqrt(firsts.count()) + 1)))
+    hubs = spread.groupBy("ngram", "part").agg(F.min("node").alias("hub"))
+    tops = hubs.groupBy("ngram").agg(F.min("hub").alias("top"))
+    tied = spread.join(hubs, ["ngram", "part"]).select("node", "hub")
+    edges = tied.union(hubs.join(tops, "ngram").select("hub", "top")).where("node != hub").distinct()
     families = connected_components(edges, "node", "hub").withColumnRenamed("component", "family").checkpoint()
     buckets = families.count() // BLOCK_SETS + 1
     parts = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
