@@ -1,9 +1,9 @@
 """Fingerprints of documents that follow edits: hashed paragraphs summed in a wide vector.
 
 Every line of a text is a paragraph, cut into pieces of a few words.  A piece adds a vector of 128
-hashed bits, and a text's fingerprint is the sum of its pieces' vectors, each of the 128 sums taken
-modulo 2**15, together with the number of pieces.  Four sums share one 64-bit word, so one addition
-moves four of them.
+hashed bits, and a text's fingerprint is the sum of its pieces' vectors, together with the number of pieces.
+Two sums share one 64-bit word, which has room for every text that a string can hold.  While pieces are
+summed, four sums share a word, so one addition moves four of them.
 
 Sums don't depend on order, so texts with the same paragraphs have equal fingerprints in whatever
 order, and a paragraph is added or taken away without reading the rest (`add`, `subtract`).  Two
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 #: Words in a piece.
 PIECE_WORDS = 6
-#: One bit for each of the four sums in a word, and the 15 bits each of them keeps.
+#: One bit for each of the four sums in a word while pieces are summed, and the most pieces they hold.
 ONES = 0x0001000100010001
-SUMS = 0x7FFF7FFF7FFF7FFF
+MOST = 0x7FFF
+#: Every other one of four sums, each with room to grow to 32 bits.
+WIDE = 0x0000FFFF0000FFFF
 
 
 def bound(value: Column, body) -> Column:
@@ -30,17 +32,21 @@ def bound(value: Column, body) -> Column:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint as array<bigint>: number of pieces, then 32 words of four sums each."""
+    """The fingerprint as array<bigint>: number of pieces, then 64 words of two sums each."""
     pieces = F.regexp_extract_all(
         F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")),
         F.lit(rf"[^\x20\x09-\x0D]+(?:[\x20\x09]+[^\x20\x09-\x0D]+){{0,{PIECE_WORDS - 1}}}"), F.lit(0),
     )
 
     def sums(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.aggregate(
-            hashes, F.lit(0).cast("long"),
-            lambda total, h: (total + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(SUMS)),
-        ))
+        zero = F.lit(0).cast("long")
+        runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(hashes) / MOST).cast("int")), lambda n: F.slice(hashes, n * MOST + 1, MOST))
+        packed = bound(runs, lambda every: F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.transform(every, lambda run: F.aggregate(
+            run, zero, lambda total, h: total + F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(ONES)),
+        ))))
+        return bound(packed, lambda rows: F.flatten(F.transform(F.array(F.lit(0), F.lit(16)), lambda s: F.transform(rows, lambda row: F.aggregate(
+            row, zero, lambda total, x: total + F.call_function("shiftrightunsigned", x, s).bitwiseAND(F.lit(WIDE)),
+        )))))
 
     return bound(F.transform(pieces, lambda p: F.xxhash64(p)), lambda first: F.concat(
         F.array(F.size(first).cast("long")), sums(first),
@@ -50,13 +56,12 @@ def fingerprint(text: Column | str) -> Column:
 
 def add(a: Column, b: Column) -> Column:
     """Fingerprint of both texts' paragraphs together."""
-    return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(SUMS)))
+    return F.zip_with(a, b, lambda x, y: x + y)
 
 
 def subtract(a: Column, b: Column) -> Column:
     """Fingerprint of a's paragraphs without b's, all of which a must contain."""
-    borrow = ONES << 15  # lends each sum its modulus, so that none borrows from its neighbour
-    return F.zip_with(a, b, lambda x, y: (x.bitwiseOR(F.lit(borrow - (1 << 64))) - y).bitwiseAND(F.lit(SUMS)))
+    return F.zip_with(a, b, lambda x, y: x - y)
 
 
 def as_text(fp: Column) -> Column:
@@ -72,9 +77,9 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def signs(fp: Column) -> Column:
-        return bound(fp, lambda x: F.flatten(F.transform(F.slice(x, 2, 32), lambda w: F.transform(
-            F.array(*(F.lit(s) for s in (0, 16, 32, 48))),
-            lambda s: (F.call_function("shiftrightunsigned", w, s).bitwiseAND(F.lit(0x7FFF)) * 2 - F.element_at(x, 1)).cast("double"),
+        return bound(fp, lambda x: F.flatten(F.transform(F.slice(x, 2, 64), lambda w: F.transform(
+            F.array(F.lit(0), F.lit(32)),
+            lambda s: (F.call_function("shiftrightunsigned", w, s).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 - F.element_at(x, 1)).cast("double"),
         ))))
 
     def dot(x: Column, y: Column) -> Column:
