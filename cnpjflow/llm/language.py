@@ -6,7 +6,9 @@ language of the centroid with the highest cosine.  `accepted` is false for texts
 below what that language's own texts reach; whether such texts go is the caller's decision.  Very
 short texts can't be told to be strange and are accepted.
 
-Null texts and texts without a letter are `und` with score 0, and not accepted.
+Null texts and texts without a letter are `und` with score 0, and not accepted.  Without any labelled
+text there is no language to be far from: all texts are `und` with score 0, and those with a letter are
+accepted.
 """
 
 from __future__ import annotations
@@ -106,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found = [(model.languages[b], float(s), bool(few or s >= model.least[b])) if ok else ("und", 0.0, False)
                          for b, s, ok, few in zip(best, score, lettered, brief)]
             else:
-                found = [("und", 0.0, False)] * len(texts)
+                found = [("und", 0.0, bool(ok)) for ok in lettered]
             rows = pa.array([dict(zip(("lang", "score", "accepted"), x)) for x in found], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, rows], [*batch.schema.names, "language"])
 
