@@ -5,8 +5,8 @@ lies, and keeps the strings in a sorted array.  A query descends in each tree to
 share its longest prefix.  Then all trees ascend together, one bit at a time, each taking in the
 strings that share the shorter prefix, until enough candidates are found; these are compared exactly.
 
-Vectors lie in blocks of bounded size, each with a forest of its own, and every block answers the whole
-stated set of queries.  Largest inner products equal largest cosines once each vector gets one more
+Vectors lie in blocks of bounded size, and so do queries.  Every block of vectors meets every block of
+queries in a task of its own, and a query's best of all blocks are merged.  Largest inner products equal largest cosines once each vector gets one more
 component that brings all of them to the same length; queries get a 0 there.
 
 Vectors that are null, empty or zero, or that hold null or non-finite components, take no part, nor do
@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block, on average.
+#: Vectors in a block, and queries in a block, on average.
 BLOCK_VECTORS = 8192
+BLOCK_QUERIES = 8192
 #: Trees, and bits of their strings.
 TREES, BITS = 48, 16
 #: Share of a block that a query is compared with.
@@ -77,14 +78,21 @@ def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.n
     return order[rank < k]
 
 
+def pair_blocks(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with `block` and `query_block`, a copy of each row for every block of the other table."""
+    blocks, parts = (max(1, round(t.count() / n)) for t, n in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
+    dealt = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return (vectors.withColumn("block", dealt(blocks)).withColumn("query_block", every(parts)),
+            queries.withColumn("query_block", dealt(parts)).withColumn("block", every(blocks)))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE) -> DataFrame:
     """For each query, its k nearest vectors: query_id, rank (from 1), vec_id and score.
 
     Both tables hold vec_id and vector, as `usable` returns them.  A query isn't its own neighbour.
     """
-    count = max(1, round(vectors.count() / BLOCK_VECTORS))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    every = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    own_blocks, asked_blocks = (t.groupBy("block", "query_block") for t in pair_blocks(vectors, queries))
 
     def search(own: pa.Table, asked: pa.Table) -> pa.Table:
         ids, vectors = own["vec_id"].to_numpy(), own["vector"].to_pylist()
@@ -111,8 +119,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             "scores": pa.array([r[2] for r in rows], pa.list_(pa.float64())),
         })
 
-    found = vectors.withColumn("block", block).groupBy("block").cogroup(every.groupBy("block")).applyInArrow(
-        search, "query_id long, ids array<long>, scores array<double>")
+    found = own_blocks.cogroup(asked_blocks).applyInArrow(search, "query_id long, ids array<long>, scores array<double>")
     each = found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("query_id", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
