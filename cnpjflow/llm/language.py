@@ -3,8 +3,8 @@
 A text becomes a vector of its letters' trigrams (hashed bytes of the lower-cased text), weighted by
 TF-IDF and of length 1.  The labelled texts of every language are clustered, and a new text takes the
 language of the centroid with the highest cosine.  `accepted` is false for texts whose cosine is far
-below what that language's own texts reach; whether such texts go is the caller's decision.  Very
-short texts can't be told to be strange and are accepted.
+below what that language's own texts of that length reach, which pieces of the labelled texts tell;
+whether such texts go is the caller's decision.  Texts too short for a trigram are accepted.
 
 Null texts and texts without a letter are `und` with score 0, and not accepted.  Without any labelled
 text there is no language to be far from: all texts are `und` with score 0, and those with a letter are
@@ -29,8 +29,8 @@ from cnpjflow.llm.secrets import schema_with
 WIDTH = 4096
 #: Most labelled texts a language is learned from: those with the lowest hashed ids.
 SAMPLE = 600
-#: Trigrams without which a text is too short to be called strange.
-ENOUGH = 60
+#: Lengths with a limit of their own: texts of 1, 2 to 3, 4 to 7 trigrams and so on; the last also has all longer ones.
+LENGTHS = 12
 #: Letters of UTF-8 stay; every other byte is a blank.
 LETTERS = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32).astype(np.uint32)
 
@@ -49,7 +49,7 @@ def trigram_counts(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the trigrams' weights, and the cosine below which a text is strange."""
+    """Centroids with their languages, the trigrams' weights, and for each centroid and length the cosine below which a text is strange."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -61,6 +61,28 @@ class LanguageModel:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """Which of LENGTHS each text belongs to, by its number of trigrams."""
+    return np.minimum(np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int), LENGTHS - 1)
+
+
+def limits(texts: list[str], centres: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """For each length, a third of the cosine that all but 1 % of a language's own pieces reach."""
+    cosines, lengths = [], []
+    for size in 3 << np.arange(LENGTHS):
+        pieces = [t[max(0, len(t) - size) // 2 :][:size] for t in texts]
+        for batch in blocks([pa.RecordBatch.from_arrays([pa.array(pieces, pa.string())], ["text"])]):
+            counts = trigram_counts(batch.column(0))
+            some = counts.any(axis=1)
+            cosines.append((model.vectors(counts[some]) @ centres.T).max(axis=1))
+            lengths.append(length_class(counts[some]))
+    cosine, length, least = np.concatenate(cosines), np.concatenate(lengths), np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        own = cosine[length == k]
+        least[k] = np.percentile(own, 1) / 3 if len(own) else least[k - 1] if k else 0
+    return least
+
+
 def fit(texts: pa.Array, langs: list[str], clusters: int = 4, rounds: int = 8) -> LanguageModel:
     """Learn centroids from labelled texts by clustering each language's vectors on the sphere."""
     counts = np.concatenate([trigram_counts(b.column(0)) for b in blocks([pa.RecordBatch.from_arrays([texts], ["text"])])])
@@ -76,7 +98,7 @@ def fit(texts: pa.Array, langs: list[str], clusters: int = 4, rounds: int = 8) -
             centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
         centroids.append(centres)
         model.languages += [lang] * len(centres)
-        least += [np.percentile((own @ centres.T).max(axis=1), 1) / 3] * len(centres)
+        least += [limits([t for t, name in zip(texts.to_pylist(), langs) if name == lang], centres, model)] * len(centres)
     model.centroids, model.least = np.concatenate(centroids), np.array(least)
     return model
 
@@ -102,11 +124,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if model.languages:
                 counts = trigram_counts(texts)
-                cosines, brief = model.vectors(counts) @ model.centroids.T, counts.sum(axis=1) < ENOUGH
+                cosines = model.vectors(counts) @ model.centroids.T
                 best = cosines.argmax(axis=1)
+                near = (cosines.max(axis=1) >= model.least[best, length_class(counts)]) | ~counts.any(axis=1)
                 score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
-                found = [(model.languages[b], float(s), bool(few or s >= model.least[b])) if ok else ("und", 0.0, False)
-                         for b, s, ok, few in zip(best, score, lettered, brief)]
+                found = [(model.languages[b], float(s), bool(fits)) if ok else ("und", 0.0, False)
+                         for b, s, ok, fits in zip(best, score, lettered, near)]
             else:
                 found = [("und", 0.0, bool(ok)) for ok in lettered]
             rows = pa.array([dict(zip(("lang", "score", "accepted"), x)) for x in found], kind)
