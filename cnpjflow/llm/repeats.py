@@ -82,6 +82,11 @@ def later(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def bucket_of_block(block: int, bits: int) -> int:
+    """The bucket that a block's settled spans pass through, so that all buckets share them."""
+    return block % (1 << bits)
+
+
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     """Per document: doc_id, n_bytes, removed (array of start and stop, in bytes), kept (the rest, as binary)."""
     if width < PERIOD + GRAM:
@@ -120,7 +125,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         first, last = runs(own)
         sent = starts[~again]
         sent = sent[near(elsewhere[which])[sent]]
-        out = [(0, None, None, int(own[a]), int(own[b]) + width, None) for a, b in zip(first, last)]
+        out = [(bucket_of_block(key[0].as_py(), bits), None, None, int(own[a]), int(own[b]) + width, None) for a, b in zip(first, last)]
         if len(sent):
             least = sliding_min(rolling.windows(sums, GRAM), width - GRAM + 1)[sent]
             ids = rows["doc_id"].to_pylist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cnpjflow.llm.repeats import remove_repeats
+from cnpjflow.llm.repeats import bucket_of_block, remove_repeats
 
 
 def brute_force(rows, width=100):
@@ -48,3 +48,8 @@ def test_every_repeated_byte_goes_and_no_other(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_settled_spans_are_spread_over_all_buckets():
+    assert [bucket_of_block(block, 2) for block in range(6)] == [0, 1, 2, 3, 0, 1]
+    assert bucket_of_block(5, 0) == 0
