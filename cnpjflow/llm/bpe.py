@@ -32,6 +32,8 @@ from cnpjflow.session import checkpoint_root
 
 #: Number of frequent words in the lexicon.
 LEXICON_WORDS = 50_000
+#: Most bytes of a word in the lexicon, so that its size is bounded too; longer ones are merged where they occur.
+LONGEST_WORD = 64
 
 #: Folders of lexicons that Spark's driver hands to executors, also to later ones; they go when it ends.
 served: list[tempfile.TemporaryDirectory] = []
@@ -293,7 +295,7 @@ def distinct_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The most frequent words of all texts, `most` at most.
+    """The most frequent words of up to LONGEST_WORD bytes in all texts, `most` at most.
 
     Words are first counted by the magnitude of their frequency, which tells how rare a word may be,
     so that only the chosen words reach the driver.
@@ -303,6 +305,7 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
         for batch in blocks(batches):
             data, ends = text_bytes(batch.column(0))
             _, starts, sizes, counts, _ = distinct_words(data, ends)
+            starts, sizes, counts = (x[sizes <= LONGEST_WORD] for x in (starts, sizes, counts))
             raw = data.tobytes()
             found = [raw[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])

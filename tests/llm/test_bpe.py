@@ -48,6 +48,12 @@ def test_transducer_numbers_words_in_order():
     assert len(t.final) < 10  # starts and ends are shared
 
 
+def test_long_words_stay_out_of_the_lexicon(spark):
+    texts = ["z" * 5000 + " short"] * 5 + ["y" * bpe.LONGEST_WORD]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert sorted(bpe.frequent_words(docs)) == [b" short", b"y" * bpe.LONGEST_WORD]
+
+
 def test_no_documents(spark):
     known = bpe.Tokenizer.read(FILE)
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), known).count() == 0
