@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpjflow.llm import bpe, chat, language, mixing, neighbours, overlap, repeats, scoring, secrets
+from cnpjflow.llm import bpe, chat, language, mixing, neighbours, overlap, passages, repeats, scoring, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,3 +84,10 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = neighbours.usable(spark.read.parquet(f"{tables.rstrip('/')}/embeddings.parquet"))
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def documents_without_earlier_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document when each passage of 50 words stays only in the first document that has it."""
+    found = passages.remove_passages(documents(spark, tables))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
