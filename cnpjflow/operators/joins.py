@@ -22,27 +22,40 @@ CELL = "__cell"
 ROWS, COLUMNS = "__grid_rows", "__grid_columns"
 
 
+def count_joining(right: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows (``r``) of each key in ``right`` that is among ``keys``."""
+    return right.select(key).join(keys.select(key), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("r"))
+
+
 def measure_grids(left: DataFrame, key: str, rows_per_task: int, right: DataFrame | None = None) -> DataFrame:
     """Grid sizes (key, rows, columns) of the keys whose joined rows exceed ``rows_per_task``.
 
     Without ``right``, the other side is taken to have about one row per key, and only the left
     rows are divided.  The table holds at most one row per ``rows_per_task`` joined rows.
+
+    The counts of the left keys are stored first.  If they are few, Spark sends them to the scan of
+    ``right``, so that only rows which can join are counted there.
     """
-    sides = left.select(key, F.lit(1).alias("l"), F.lit(0).alias("r"))
-    if right is not None:
-        sides = sides.unionByName(right.select(key, F.lit(0).alias("l"), F.lit(1).alias("r")))
-    counts = sides.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("l").cast("double").alias("l"), F.sum("r").cast("double").alias("r"))
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("l"))
+    if right is None:
+        counts = counts.withColumn("r", F.lit(0.0))
+    else:
+        counts = _store(counts, "left_keys")
+        counts = counts.join(count_joining(right, key, counts), key, "left").fillna(0.0, "r")
     cells = F.ceil(F.col("l") * F.greatest("r", F.lit(1.0)) / rows_per_task)
     # Near-square pieces copy the fewest rows.
     columns = F.when(F.col("r") > 0, F.least("cells", F.ceil(F.sqrt(F.col("cells") * F.col("r") / F.col("l"))))).otherwise(1)
     grids = (
-        counts.where("l > 0").withColumn("cells", cells).where("cells > 1").withColumn(COLUMNS, columns.cast("int"))
+        counts.withColumn("cells", cells).where("cells > 1").withColumn(COLUMNS, columns.cast("int"))
         .select(key, F.ceil(F.col("cells") / F.col(COLUMNS)).cast("int").alias(ROWS), COLUMNS)
     )
-    path = scratch_path(left.sparkSession, "join_grids")
-    grids.write.parquet(path)
-    return left.sparkSession.read.schema(grids.schema).parquet(path)
+    return _store(grids, "join_grids")
+
+
+def _store(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _place(df: DataFrame, key: str, grids: DataFrame, cells: Column) -> DataFrame:

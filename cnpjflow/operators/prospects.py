@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
+from cnpjflow.layouts import RELEASE_COL
 from cnpjflow.operators.joins import grid_join, grid_join_last
 from cnpjflow.sources.registry import Registry
 
@@ -26,7 +27,7 @@ PROSPECT_COLUMNS = [
 ]
 
 # Establishment columns the prospects (and their enriched variant) need.
-_EST_COLUMNS = [
+EST_COLUMNS = [
     "cnpj_basico", "cnpj_ordem", "cnpj_dv", "nom_fantasia", "email", "pais", "uf", "municipio",
     "cnae_fisc_prin", "cnae_fisc_sec", "tip_logradouro", "logradouro", "numero", "bairro", "cep",
     "dd1", "telefone1",
@@ -55,27 +56,29 @@ def filter_active(establishments: DataFrame, segment: Segment = DEFAULT_SEGMENT)
     )
 
 
-def clean_companies(companies: DataFrame) -> DataFrame:
+def clean_companies(companies: DataFrame, key: str = "cnpj_basico") -> DataFrame:
     """Company side of the join: root, cleaned legal name, legal form."""
-    return companies.select("cnpj_basico", F.expr(R.clean_name("razao_soc")).alias("razao_soc"), "nat_jurid")
+    return companies.select(key, F.expr(R.clean_name("razao_soc")).alias("razao_soc"), "nat_jurid")
 
 
-def clean_partners(partners: DataFrame) -> DataFrame:
+def clean_partners(partners: DataFrame, key: str = "cnpj_basico") -> DataFrame:
     """Partner side of the join: root, partner kind, cleaned partner name."""
-    return partners.select("cnpj_basico", "id_socio", F.expr(R.clean_name("nom_socio")).alias("nom_socio"))
+    return partners.select(key, "id_socio", F.expr(R.clean_name("nom_socio")).alias("nom_socio"))
 
 
-def join_establishments(companies: DataFrame, establishments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def join_establishments(companies: DataFrame, establishments: DataFrame, hot: DataFrame | None = None,
+                        key: str = "cnpj_basico") -> DataFrame:
     """Inner equi-join on the company root; unmatched rows and NULL roots drop out."""
-    return grid_join(establishments, companies, "cnpj_basico", "inner", hot)
+    return grid_join(establishments, companies, key, "inner", hot)
 
 
-def attach_partners(df: DataFrame, partners: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def attach_partners(df: DataFrame, partners: DataFrame, hot: DataFrame | None = None,
+                    key: str = "cnpj_basico") -> DataFrame:
     """Left equi-join on the company root: e establishments and p partners give e x max(p, 1) rows."""
-    return grid_join_last(df, partners, "cnpj_basico", hot)
+    return grid_join_last(df, partners, key, hot)
 
 
-def project_prospects(df: DataFrame, load_month: str, extra: list[str] | None = None) -> DataFrame:
+def project_prospects(df: DataFrame, load_month: str | Column, extra: list[str] | None = None) -> DataFrame:
     """The 18 prospect columns (plus ``extra`` establishment columns)."""
     return df.select(
         "cnpj_basico",
@@ -87,7 +90,7 @@ def project_prospects(df: DataFrame, load_month: str, extra: list[str] | None =
         "numero", "bairro", "cep", "id_socio",
         # A company without partners has no partner name; the cleaned form of NULL is ''.
         F.coalesce(F.col("nom_socio"), F.lit("")).alias("nom_socio"),
-        F.lit(load_month).alias("dat_ref_carga"),
+        (F.lit(load_month) if isinstance(load_month, str) else load_month).alias("dat_ref_carga"),
         *(extra or []),
     )
 
@@ -96,10 +99,27 @@ def join_prospects(registry: Registry, establishments: DataFrame, load_month: st
                    extra: list[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Join already-filtered establishments of one release to companies and partners and project
     prospects.  ``hot`` holds the grid sizes of roots with very many combinations."""
-    joined = join_establishments(clean_companies(registry.empresas), establishments.select(*_EST_COLUMNS), hot)
+    joined = join_establishments(clean_companies(registry.empresas), establishments.select(*EST_COLUMNS), hot)
     return project_prospects(attach_partners(joined, clean_partners(registry.socios), hot), load_month, extra)
 
 
+def key_by_release(registry: Registry) -> Registry:
+    """The registry with ``release_root``: a company root together with its release."""
+    key = F.concat_ws(" ", RELEASE_COL, "cnpj_basico")
+    return Registry(*[df.withColumn("release_root", F.when(F.col("cnpj_basico").isNotNull(), key))
+                      for df in (registry.empresas, registry.estabelecimentos, registry.socios)])
+
+
+def join_release_prospects(registry: Registry, establishments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Prospects of all releases at once, each release joined to its own companies and partners.
+
+    All inputs and ``hot`` are keyed by ``release_root`` (see :func:`key_by_release`)."""
+    key = "release_root"
+    names = clean_companies(registry.empresas, key)
+    joined = join_establishments(names, establishments.select(key, RELEASE_COL, *EST_COLUMNS), hot, key)
+    return project_prospects(attach_partners(joined, clean_partners(registry.socios, key), hot, key), F.col(RELEASE_COL))
+
+
 def build_prospects(registry: Registry, segment: Segment = DEFAULT_SEGMENT, load_month: str = "2026-12",
                     extra: list[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Prospects of ``registry`` (already restricted to one release) for ``segment``."""

@@ -75,6 +75,37 @@ def release_changes(monthly: DataFrame, previous: str, newest: str) -> DataFrame
     )
 
 
+def all_release_changes(monthly: DataFrame, releases: list[str]) -> DataFrame:
+    """:func:`release_changes` of every release against the one before it, with its ``ref_month``.
+
+    ``releases`` lists all releases in order.  The table is read once, and each establishment's rows
+    meet in one shuffle."""
+    values = [c for c in monthly.columns if c not in (*EST_KEY, "record_id", RELEASE_COL)]
+    number = F.array_position(F.array(*[F.lit(r) for r in releases]), F.col(RELEASE_COL))
+    in_order = Window.partitionBy(*EST_KEY).orderBy("number", F.col("record_id").desc())
+    rows = (
+        monthly.select(*EST_KEY, "record_id", number.alias("number"), F.struct(*values).alias("new"))
+        .withColumn("again", F.lag("number").over(in_order).eqNullSafe(F.col("number")))
+        .where(~F.col("again"))
+        .withColumns({"before": F.lag("number").over(in_order), "old": F.lag("new").over(in_order), "after": F.lead("number").over(in_order)})
+    )
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(values)]))
+    none, gone = F.array().cast("array<string>"), F.lit(None).cast(rows.schema["new"].dataType)
+    stayed = F.col("before").eqNullSafe(F.col("number") - 1)
+
+    def event(number: Column, change: Column, changed: Column, new: Column) -> Column:
+        return F.struct(number.alias("number"), change.alias("change"), changed.alias("changed_columns"), new.alias("new"))
+
+    here = event(F.col("number"), F.when(~stayed, "added").when(F.size("differing") > 0, "changed"), F.when(stayed, F.col("differing")).otherwise(none), F.col("new"))
+    next_one = event(F.col("number") + 1, F.when(~F.col("after").eqNullSafe(F.col("number") + 1), "removed"), none, gone)
+    return (
+        rows.withColumn("differing", differing).select(*EST_KEY, F.inline(F.array(here, next_one)))
+        .where(F.col("change").isNotNull() & F.col("number").between(2, len(releases)))
+        .select(F.element_at(F.array(*[F.lit(r) for r in releases]), F.col("number").cast("int")).alias(RELEASE_COL), *EST_KEY, "change", "changed_columns", "new.*")
+    )
+
+
 def unchanged_periods(monthly: DataFrame, releases: list[str]) -> DataFrame:
     """Longest runs of consecutive releases in which an establishment keeps its status, activity
     and place.  ``releases`` lists all releases in order.

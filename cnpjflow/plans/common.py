@@ -19,9 +19,10 @@ def output_root(spark: SparkSession, target: str | None, name: str) -> str:
     return target.rstrip("/") if target else scratch_path(spark, name)
 
 
-def hot_roots(establishments: DataFrame, skew_rows: int | None, partners: DataFrame | None = None) -> DataFrame | None:
+def hot_roots(establishments: DataFrame, skew_rows: int | None, partners: DataFrame | None = None,
+              key: str = "cnpj_basico") -> DataFrame | None:
     """How to spread company roots with more than ``skew_rows`` rows after the join with
     ``partners`` over several tasks (None when disabled)."""
     if not skew_rows:
         return None
-    return measure_grids(establishments, "cnpj_basico", skew_rows, partners)
+    return measure_grids(establishments, key, skew_rows, partners)

@@ -18,10 +18,10 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "raw_lines")
 
 
-def landed_registry(raw: DataFrame) -> Registry:
-    """The three registry datasets as the landed lines ``raw`` hold them."""
+def landed_registry(raw: DataFrame, also: list[str] | None = None) -> Registry:
+    """The three registry datasets as the landed lines ``raw`` hold them, with ``also`` columns of the lines."""
     parsed = parse_lines(raw)
-    return Registry(*[layout_rows(parsed, prefix) for prefix in ("Empresas", "Estabelecimentos", "Socios")])
+    return Registry(*[layout_rows(parsed, prefix, also) for prefix in ("Empresas", "Estabelecimentos", "Socios")])
 
 
 def read_empresas_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +87,7 @@ def raw_files_to_leads(spark: SparkSession, tables: str, target: str | None = No
     """The whole run from landed lines: parse, store prospects, export the segment's leads."""
     root = output_root(spark, target, "raw_run")
     registry = landed_registry(_raw(spark, tables)).release(release)
-    active = P.filter_active(registry.estabelecimentos, segment)
+    active, registry = pipeline.stage_joins(registry, segment)
     hot = hot_roots(active, skew_rows, registry.socios)
     prospects = sinks.store_table(P.join_prospects(registry, active, load_month, hot=hot), f"{root}/prospects")
     leads = L.build_leads(prospects, segment)
@@ -115,10 +115,15 @@ def backfill_late_landings(spark: SparkSession, tables: str, target: str | None
         counts = pipeline.read_release_prospects(spark, path).groupBy(F.col("dat_ref_carga").alias("ref_month"))
         return counts.agg(F.count(F.lit(1)).alias(name))
 
-    pipeline.store_release_prospects(landed_registry(raw.where(~late)), path, sorted(months), segment, skew_rows)
+    # Both runs and their joins read the parsed lines, so these are stored once.
+    parsed = landed_registry(raw.withColumn("late", late), ["late"])
+    registry = Registry(*[sinks.store_table(df, f"{root}/parsed/{name}") for name, df in (
+        ("empresas", parsed.empresas), ("estabelecimentos", parsed.estabelecimentos), ("socios", parsed.socios))])
+    early = Registry(*[df.where("NOT late") for df in (registry.empresas, registry.estabelecimentos, registry.socios)])
+    pipeline.store_release_prospects(early, path, sorted(months), segment, skew_rows)
     before = sinks.store_table(stored("prospects_before"), f"{root}/before")
     redo = sorted(month for month, lines in months.items() if lines)
-    pipeline.store_release_prospects(landed_registry(raw), path, redo, segment, skew_rows)
+    pipeline.store_release_prospects(registry, path, redo, segment, skew_rows)
     return landed.join(before, "ref_month", "left").join(stored("prospects_after"), "ref_month", "left").select(
         "ref_month", "late_lines", F.coalesce("prospects_before", F.lit(0)).alias("prospects_before"),
         F.coalesce("prospects_after", F.lit(0)).alias("prospects_after"))

@@ -17,6 +17,7 @@ from cnpjflow.operators import prospects as P
 from cnpjflow.operators import segments as S
 from cnpjflow.plans import duck
 from cnpjflow.plans.common import NEWEST, PREVIOUS, SKEW_ROWS, hot_roots, output_root
+from cnpjflow.session import scratch_path
 from cnpjflow.sources import sinks
 from cnpjflow.sources.registry import Registry, load_registry, read_municipios, read_table
 
@@ -71,6 +72,17 @@ def registry_to_leads_run(spark: SparkSession, tables: str, target: str | None =
     return leads
 
 
+def stage_joins(registry: Registry, segment: P.Segment) -> tuple[DataFrame, Registry]:
+    """The segment's active establishments, and the registry, for datasets that are parsed from text.
+
+    Establishments and partners are needed twice, to measure the joins and for the joins themselves.
+    What these read is stored once under the session's checkpoint root, so that no file is parsed again."""
+    root = scratch_path(registry.socios.sparkSession, "staged")
+    active = sinks.store_table(P.filter_active(registry.estabelecimentos, segment).select(*P.EST_COLUMNS), f"{root}/active")
+    partners = sinks.store_table(registry.socios.select("cnpj_basico", "id_socio", "nom_socio"), f"{root}/socios")
+    return active, Registry(registry.empresas, active, partners)
+
+
 def run_pipeline(spark: SparkSession, source: str, target: str, segment: P.Segment = P.DEFAULT_SEGMENT,
                  as_of: str | None = None, snapshots: bool = False, skew_rows: int | None = SKEW_ROWS,
                  **reader_options: str) -> DataFrame:
@@ -83,11 +95,12 @@ def run_pipeline(spark: SparkSession, source: str, target: str, segment: P.Segme
 
     month = as_of[:7] if as_of else spark.range(1).select(F.date_format(F.current_date(), "yyyy-MM")).first()[0]
     registry = load_registry_files(spark, source, **reader_options)
-    if snapshots:
-        for name, df in (("empresas", registry.empresas), ("estabelecimentos", registry.estabelecimentos),
-                         ("socios", registry.socios)):
-            sinks.write_snapshot(df, f"{target}/snapshots/{name}", month)
-    active = P.filter_active(registry.estabelecimentos, segment)
+    if snapshots:  # the joins then read the snapshots
+        registry = Registry(*[sinks.write_snapshot(df, f"{target}/snapshots/{name}", month) for name, df in (
+            ("empresas", registry.empresas), ("estabelecimentos", registry.estabelecimentos), ("socios", registry.socios))])
+        active = P.filter_active(registry.estabelecimentos, segment)
+    else:
+        active, registry = stage_joins(registry, segment)
     prospects = P.join_prospects(registry, active, month, hot=hot_roots(active, skew_rows, registry.socios))
     stored = sinks.store_table(prospects, f"{target}/prospects")
     leads = L.build_leads(stored, segment)
@@ -111,13 +124,15 @@ def snapshot_registry_month(spark: SparkSession, tables: str, target: str | None
 
 def store_release_prospects(registry: Registry, path: str, releases: list[str],
                             segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> None:
-    """Replace the prospects of each named release in the table at ``path``; leave all others.
-
-    Each release is one job that reads only its rows, so a stopped run goes on with the release
-    it was at.  A release that now has no prospects ends up empty."""
-    for month in releases:
-        prospects = _prospects(registry.release(month), segment, month, skew_rows)
-        sinks.write_partition(prospects, path, "dat_ref_carga", month)
+    """Replace the prospects of the named releases in the table at ``path``; leave all others.
+
+    All releases are joined in one pass over the tables, each with its own companies and partners.
+    A release that now has no prospects ends up empty."""
+    keep = F.col(RELEASE_COL).isin(releases)
+    keyed = P.key_by_release(Registry(registry.empresas.where(keep), registry.estabelecimentos.where(keep), registry.socios.where(keep)))
+    active = P.filter_active(keyed.estabelecimentos, segment)
+    hot = hot_roots(active, skew_rows, keyed.socios, "release_root")
+    sinks.write_partitions(P.join_release_prospects(keyed, active, hot), path, "dat_ref_carga", releases)
 
 
 def read_release_prospects(spark: SparkSession, path: str) -> DataFrame:

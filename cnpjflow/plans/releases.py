@@ -38,13 +38,15 @@ def registry_change_feed(spark: SparkSession, tables: str, target: str | None =
                          releases: list[str] | None = None) -> DataFrame:
     """Added, changed and removed establishments of each release against the one before it.
 
-    The feed is stored by release with the new values.  ``releases`` names those to redo; by
-    default, all but the first, which has nothing to be compared with."""
+    The feed is stored by release with the new values.  ``releases`` names those to redo, each from the
+    two releases it compares; by default, all but the first are written in one pass over the table."""
     path = f"{output_root(spark, target, 'change_feed')}/feed"
     monthly = _monthly(spark, tables)
     known = _releases(monthly)
+    if releases is None and len(known) > 1:
+        sinks.write_partitions(RL.all_release_changes(monthly, known), path, RELEASE_COL, known[1:])
     for previous, month in zip(known, known[1:]):
-        if releases is None or month in releases:
+        if month in (releases or []):
             sinks.write_partition(RL.release_changes(monthly, previous, month), path, RELEASE_COL, month)
     stored = T.StructType().add(RELEASE_COL, "string").add("cnpj_basico", "string").add("cnpj_ordem", "string").add(
         "change", "string").add("changed_columns", T.ArrayType(T.StringType()))

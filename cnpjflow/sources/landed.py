@@ -34,6 +34,15 @@ def _unquote_at(fields: str, i: int) -> Column:
     )
 
 
+def compute_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same rows, with ``columns`` computed once for each.
+
+    Spark pushes filters on computed columns below the step that computes them and copies the
+    expressions into every use.  Columns that come out of a generator aren't copied."""
+    kept = [c for c in df.columns if c not in columns]
+    return df.select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Decode and split landed lines.
 
@@ -41,7 +50,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     before '/'), ``text`` (decoded line), ``quotes`` (number of double quotes), ``fields`` (raw
     field texts) and ``n_fields``.
     """
-    return (
+    parsed = (
         raw.withColumn("text", F.decode(F.col("line"), "ISO-8859-1"))
         .withColumn(
             "text",
@@ -54,6 +63,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         .withColumn("fields", F.split(F.col("text"), FIELD_SPLIT, -1))
         .withColumn("n_fields", F.size("fields"))
     )
+    return compute_once(parsed, [c for c in parsed.columns if c not in raw.columns])
 
 
 def quarantine_reason(expected_width: Column) -> Column:
@@ -79,11 +89,11 @@ def expected_width() -> Column:
 
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Parsed lines with ``reason`` (NULL when well formed) for every landed line."""
-    return parse_lines(raw).withColumn("reason", quarantine_reason(expected_width()))
+    return compute_once(parse_lines(raw).withColumn("reason", quarantine_reason(expected_width())), ["reason"])
 
 
-def layout_rows(parsed: DataFrame, dataset: str) -> DataFrame:
-    """Rows of one dataset in its positional layout: line_id, ref_month, layout columns.
+def layout_rows(parsed: DataFrame, dataset: str, also: list[str] | None = None) -> DataFrame:
+    """Rows of one dataset in its positional layout: line_id, ref_month, ``also``, layout columns.
 
     Lines that are empty or hold an odd number of double quotes give no row; header lines and
     ragged rows stay (short rows padded with NULL, long rows cut).
@@ -97,6 +107,7 @@ def layout_rows(parsed: DataFrame, dataset: str) -> DataFrame:
     return rows.select(
         F.col("line_id"),
         F.col("ref_month"),
+        *(also or []),
         *[_unquote_at("fields", i).alias(c) for i, c in enumerate(layout)],
     )
 

@@ -6,7 +6,7 @@ after a stop part-way, leaves the same output and never a mix of old and new fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,20 @@ def write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def write_partitions(df: DataFrame, path: str, column: str, values: list[str]) -> None:
+    """Replace the folders of all ``values`` of ``column`` in one pass over ``df``, which has no others.
+
+    Other partitions stay as they are.  Those without rows end up empty."""
+    if not values:
+        return
+    rows = Observation()
+    df = df.observe(rows, *[F.count(F.when(F.col(column) == v, 1)).alias(str(i)) for i, v in enumerate(values)])
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for i, value in enumerate(values):
+        if not rows.get[str(i)]:
+            write_partition(df.sparkSession.createDataFrame([], df.schema), path, column, value)
+
+
 def write_segments(df: DataFrame, path: str, cols: list[str], rows_per_task: int = 1_000_000) -> None:
     """Replace the table at ``path`` with ``df``, one folder per value of ``cols``.
 

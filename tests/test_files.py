@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from cnpjflow.layouts import ESTABELECIMENTOS
 from cnpjflow.operators.history import CurrentTable, apply_release
+from cnpjflow.plans.pipeline import build_leads, run_pipeline
 from cnpjflow.sources import sinks
 from cnpjflow.sources.delimited import load_registry_files, read_delimited
+from cnpjflow.sources.registry import Registry, load_registry
 
 # Invented file lines covering quoting, escapes and ragged rows.
 LINES = ['"01";"JOÃO";""', '"02";"A;B";', '"03";"X ""Y"" Z";"k"', '"04";"END\\";"k"', '"05";"short"',
@@ -157,3 +161,22 @@ def test_text_jobs(spark):
     assert X.derive_first_name(X.normalize_names(df, ["nom_socio"])).first().first_name == "JOSE"
     assert X.assemble_cnpj(df).first().cnpj_completo is None
     assert X.stamp_load_month(df, "m", "2026-12-31").first().m == "2026-12"
+
+
+@pytest.mark.parametrize("snapshots", [False, True])
+def test_a_run_parses_every_file_once(spark, small, workdir, monkeypatch, snapshots):
+    registry, parsed = load_registry(spark, small, "2026-12"), spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def pass_on(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        return df.select(*[c for c in df.columns if c != "ref_month"]).mapInArrow(pass_on, df.drop("ref_month").schema)
+
+    files = Registry(counted(registry.empresas), counted(registry.estabelecimentos), counted(registry.socios))
+    monkeypatch.setattr("cnpjflow.sources.delimited.load_registry_files", lambda *args, **options: files)
+    leads = run_pipeline(spark, "unread", workdir, as_of="2026-12", snapshots=snapshots)
+    assert leads.count() == build_leads(spark, small).count() > 0
+    assert parsed.value == sum(df.count() for df in (registry.empresas, registry.estabelecimentos, registry.socios))

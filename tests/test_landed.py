@@ -11,6 +11,7 @@ import pytest
 
 from cnpjflow.layouts import LAYOUTS
 from cnpjflow.plans import landing, streams
+from cnpjflow.sources.landed import classify_lines, layout_rows
 
 WIDTH = {"Empresas": 7, "Estabelecimentos": 30, "Socios": 11}
 NAMES = {"Empresas": "empresas", "Estabelecimentos": "estabelecimentos", "Socios": "socios"}
@@ -179,3 +180,12 @@ def test_raw_files_to_leads(spark, tables, workdir):
         pq.write_table(pa.table(data), f"{parsed}/{name}.parquet")
     problem = diff(landing.raw_files_to_leads(spark, tables, f"{workdir}/run"), parsed, LEADS_SQL)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("dataset", ["Empresas", "Estabelecimentos"])
+def test_lines_are_split_once(spark, small, dataset):
+    """Filters on parsed values don't bring further copies of the split into the plan."""
+    classified = classify_lines(spark.read.parquet(f"{small}/raw_lines.parquet"))
+    clean = layout_rows(classified.where("reason IS NULL"), dataset).where("ref_month = '2026-12' AND cnpj_basico > '1'")
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

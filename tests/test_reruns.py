@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from cnpjflow.operators.releases import all_release_changes, release_changes
 from cnpjflow.plans import landing, pipeline, releases
 from cnpjflow.plans.common import NEWEST
 from cnpjflow.sources import sinks
@@ -68,3 +70,35 @@ def test_change_feed_redoes_one_release(spark, small, workdir):
     before = feed.groupBy("ref_month", "change").count().collect()
     again = releases.registry_change_feed(spark, small, workdir, releases=[NEWEST])
     assert sorted(before) == sorted(again.groupBy("ref_month", "change").count().collect())
+
+
+def test_the_feed_of_all_releases_equals_release_by_release(spark, small, data_root):
+    for tables in (small, f"{data_root}/odd"):
+        monthly = spark.read.parquet(f"{tables}/monthly_registry.parquet")
+        known = sorted(r[0] for r in monthly.select("ref_month").distinct().collect())
+        found = {month: [] for month in known}
+        for r in all_release_changes(monthly, known).collect():
+            found[r.ref_month].append(tuple(r)[1:])
+        for before, month in list(zip(known, known[1:]))[-3:]:
+            wanted = release_changes(monthly, before, month).collect()
+            assert sorted(wanted, key=str) == sorted((Row(*wanted[0].__fields__)(*r) for r in found[month]), key=str)
+
+
+def test_the_stored_feed_rebuilds_every_release(spark, small, workdir):
+    """Applied in order to the first release, the feed gives all later ones."""
+    monthly = spark.read.parquet(f"{small}/monthly_registry.parquet")
+    releases.registry_change_feed(spark, small, workdir)
+    feed = spark.read.parquet(f"{workdir}/feed")
+    values = [c for c in monthly.columns if c not in ("cnpj_basico", "cnpj_ordem", "record_id", "ref_month")]
+    rows = {}
+    for r in sorted(monthly.collect(), key=lambda r: r.record_id):
+        rows.setdefault(r.ref_month, {})[r.cnpj_basico, r.cnpj_ordem] = tuple(r[c] for c in values)
+    known = sorted(rows)
+    table = dict(rows[known[0]])
+    for month in known[1:]:
+        for r in feed.where(F.col("ref_month") == month).collect():
+            if r.change == "removed":
+                del table[r.cnpj_basico, r.cnpj_ordem]
+            else:
+                table[r.cnpj_basico, r.cnpj_ordem] = tuple(r[c] for c in values)
+        assert table == rows[month]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cnpjflow.operators.joins import CELL, grid_join, grid_join_last, measure_grids
+from cnpjflow.operators.joins import CELL, count_joining, grid_join, grid_join_last, measure_grids
 
 
 def _pairs(spark, counts: dict[str, int], value: str):
@@ -38,3 +38,14 @@ def test_few_left_rows_with_many_right_rows_reach_several_tasks(spark):
     joined = grid_join_last(placed, right, "k", grids)
     assert joined.count() == 12000
     assert joined.agg(F.count_distinct("v", "w")).first()[0] == 12000
+
+
+def test_only_rows_that_can_join_are_counted(spark, small, workdir, capsys):
+    partners = spark.read.parquet(f"{small}/socios.parquet")
+    partners.select("cnpj_basico").distinct().limit(10).write.parquet(f"{workdir}/keys")
+    counts = count_joining(partners, "cnpj_basico", spark.read.parquet(f"{workdir}/keys"))
+    assert counts.count() == 10
+    counts.explain()
+    plan = capsys.readouterr().out
+    first_shuffle, joined = plan.rindex("Exchange hashpartitioning"), plan.index("LeftSemi")
+    assert "BroadcastHashJoin" in plan and first_shuffle < joined  # joined in the scan's stage, before any shuffle
