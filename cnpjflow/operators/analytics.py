@@ -272,3 +272,48 @@ def contact_quality_by_city(current: DataFrame, municipios: DataFrame) -> DataFr
                 "with_mobile", "with_landline", "contactable",
                 (F.col("contactable") / F.col("active_establishments")).alias("contactable_share"))
     )
+
+
+def establishment_survival(current: DataFrame) -> DataFrame:
+    """Share of establishments of each activity division that reach each age, in months.
+
+    Those still open count as being at risk up to their present age (a Kaplan-Meier curve).  One row
+    per division and age at which one closed.  Establishments are counted per age first, so the running
+    sums only see one row per division and month of age."""
+    def month(date: Column) -> Column:
+        return F.year(date) * 12 + F.month(date)
+
+    closed = F.col("situ_cad") == "08"
+    last = F.when(closed, month(F.expr(R.real_date("dat_sit_cad")))).otherwise(month(F.to_date(F.concat(F.col(RELEASE_COL), F.lit("-01")))))
+    ages = current.select(
+        F.substring("cnae_fisc_prin", 1, 2).alias("division"), closed.cast("long").alias("closed"),
+        (last - month(F.expr(R.real_date("dat_ini_ativ")))).cast("int").alias("age_months"),
+    ).where("age_months >= 0").groupBy("division", "age_months").agg(F.count(F.lit(1)).alias("reached"), F.sum("closed").alias("closed"))
+    older = Window.partitionBy("division").orderBy(F.col("age_months").desc())
+    younger = Window.partitionBy("division").orderBy("age_months")
+    return (
+        ages.withColumn("at_risk", F.sum("reached").over(older))
+        .where("closed > 0")
+        .withColumn("survival", F.product(1 - F.col("closed") / F.col("at_risk")).over(younger))
+        .select("division", "age_months", "at_risk", "closed", "survival")
+    )
+
+
+def restarted_businesses(socios: DataFrame, current: DataFrame) -> DataFrame:
+    """People with a running company that opened after another company of theirs had closed.
+
+    A company's state is that of its head office.  Each person's openings and closures are read in order of
+    time, so every opening meets the last closure before it without pairing the person's companies."""
+    name = F.trim(F.regexp_replace(F.upper(F.expr(R.fold_accents("nom_socio"))), " +", " "))
+    people = socios.where("id_socio = '2'").select("cnpj_basico", name.alias("partner_name"), F.col("cnpj_cpf_socio").alias("partner_doc")).where(
+        "partner_name != '' AND partner_doc != ''").distinct()
+    running, closed = F.col("situ_cad") == "02", F.col("situ_cad") == "08"
+    heads = current.where("cnpj_ordem = '0001'").select(
+        "cnpj_basico", running.alias("running"),
+        F.when(running, F.expr(R.real_date("dat_ini_ativ"))).when(closed, F.expr(R.real_date("dat_sit_cad"))).alias("day"),
+    ).where("day IS NOT NULL")
+    in_time = Window.partitionBy("partner_name", "partner_doc").orderBy("day", "running", F.col("cnpj_basico").desc())
+    before = F.last(F.when(~F.col("running"), F.struct("cnpj_basico", "day")), ignorenulls=True).over(in_time)
+    return people.join(heads, "cnpj_basico").withColumn("before", before).where("running AND before IS NOT NULL").select(
+        "cnpj_basico", "partner_name", "partner_doc", F.col("day").alias("opened_on"),
+        F.col("before.cnpj_basico").alias("previous_cnpj"), F.col("before.day").alias("closed_on"))

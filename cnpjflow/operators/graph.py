@@ -141,3 +141,58 @@ def beneficial_owners(socios: DataFrame) -> DataFrame:
     ).where("owner.owner_name != ''").distinct()
     found = _pass_down(people, _save(ownership_edges(socios)))
     return found.select(F.col("company").alias("cnpj_basico"), "owner.owner_name", "owner.owner_doc", "depth")
+
+
+def _trim(edges: DataFrame) -> DataFrame:
+    """Drop links that cannot lie on a ring: those whose owner nobody owns or whose company owns none."""
+    links = edges.count()
+    while links:
+        owned, owners = edges.select(F.col("child").alias("parent")).distinct(), edges.select(F.col("parent").alias("child")).distinct()
+        edges = _save(edges.join(owned, "parent", "left_semi").join(owners, "child", "left_semi").select("child", "parent"))
+        before, links = links, edges.count()
+        if links == before:
+            break
+    return edges
+
+
+def _least_below(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest company from which each company is reached by going from owned to owner."""
+    nodes = edges.select(F.explode(F.array("child", "parent")).alias("node")).distinct()
+    labels = _save(nodes.withColumn("label", F.col("node")))
+    while True:
+        handed = edges.join(labels, edges["child"] == labels["node"]).groupBy("parent").agg(F.min("label").alias("handed"))
+        stepped = _save(labels.join(handed, F.col("node") == F.col("parent"), "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "handed").alias("label")))
+        labels = stepped.select("node", "label")
+        if stepped.where("label != old").isEmpty():
+            return labels
+
+
+def ownership_rings(edges: DataFrame) -> DataFrame:
+    """Companies that own each other in a ring: (cnpj_basico, ring_id = smallest root, ring_size).
+
+    ``edges`` holds distinct (child, parent) roots without self links.  These are the strongly connected
+    components, found by searching forwards and backwards: every company takes the smallest one from
+    which it is reached as its label, and those that reach that one in turn form its ring.  They are taken
+    out and the rest is searched again.  Links that lead only into or out of rings are dropped
+    first, so the search stays with the few companies on or between rings."""
+    edges, rings = _trim(_save(edges.select("child", "parent"))), []
+    while not edges.isEmpty():
+        labels = _least_below(edges)
+        inside = _save(
+            edges.join(labels.select(F.col("node").alias("child"), "label"), "child")
+            .join(labels.select(F.col("node").alias("parent"), "label"), ["parent", "label"])
+        )
+        level = labels.where("node = label")
+        levels = [level]
+        while not level.isEmpty():
+            back = inside.join(level.withColumnRenamed("node", "parent"), ["parent", "label"]).select(F.col("child").alias("node"), "label").distinct()
+            level = _save(back.join(_union(levels), ["node", "label"], "left_anti"))
+            levels.append(level)
+        ring = _save(_union(levels))
+        rings.append(ring)
+        edges = _trim(_save(edges.join(ring.select(F.col("node").alias("child")), "child", "left_anti")
+                            .join(ring.select(F.col("node").alias("parent")), "parent", "left_anti")))
+    found = _union(rings) if rings else edges.select(F.col("child").alias("node"), F.col("parent").alias("label"))
+    sized = with_sizes(found.withColumnRenamed("label", "component"), "ring_size")
+    return sized.where("ring_size > 1").select(F.col("node").alias("cnpj_basico"), F.col("component").alias("ring_id"), "ring_size")

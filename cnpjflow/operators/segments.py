@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
@@ -149,3 +149,17 @@ def without_shared_emails(leads: DataFrame, shared: DataFrame) -> DataFrame:
     return keyed.join(shared.select(F.col("email_norm").alias("__email_norm")), "__email_norm", "left_anti").drop(
         "__email_norm"
     )
+
+
+def outreach_sample(registry: Registry, segment: Segment = DEFAULT_SEGMENT, per_city: int = 50, seed: int = 1) -> DataFrame:
+    """Up to ``per_city`` random contacts (distinct emails) of every city, with the city's number of contacts.
+
+    Every contact draws a number from its own values and ``seed``, and the smallest ones of a city win.  So
+    all have the same chance, the draw doesn't depend on the order of rows, and each task sends on no more
+    than ``per_city`` contacts of a city, however large that is."""
+    est = filter_active(registry.estabelecimentos, segment).select("cnpj_basico", "municipio", F.trim(F.lower("email")).alias("email_norm")).where("email_norm != ''")
+    contacts = est.join(registry.empresas.select("cnpj_basico"), "cnpj_basico", "left_semi").select("municipio", "email_norm").distinct()
+    drawn = Window.partitionBy("municipio").orderBy(F.xxhash64(F.lit(seed), "municipio", "email_norm"), "email_norm")
+    chosen = contacts.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_city)
+    cities = contacts.groupBy(F.col("municipio").alias("city")).agg(F.count(F.lit(1)).alias("city_contacts"))
+    return chosen.join(cities, F.col("municipio").eqNullSafe(F.col("city"))).select("municipio", "email_norm", "city_contacts")

@@ -125,6 +125,16 @@ def beneficial_owners(spark: SparkSession, tables: str) -> DataFrame:
     return G.beneficial_owners(read_table(spark, tables, "socios"))
 
 
+def establishment_survival(spark: SparkSession, tables: str) -> DataFrame:
+    """Survival curve of each activity division, establishments still open included."""
+    return AN.establishment_survival(_current(spark, tables))
+
+
+def restarted_businesses(spark: SparkSession, tables: str) -> DataFrame:
+    """People who run a company that opened after an earlier one of theirs had closed."""
+    return AN.restarted_businesses(read_table(spark, tables, "socios"), _current(spark, tables))
+
+
 def similar_company_names(spark: SparkSession, tables: str, release: str = NEWEST,
                           threshold: float = 0.8) -> DataFrame:
     """Pairs of companies of one release with near-identical legal names."""
@@ -291,3 +301,24 @@ r(start, node, depth) AS (SELECT DISTINCT cnpj_basico, cnpj_basico, 1 FROM socio
   UNION SELECT r.start, e.parent, r.depth + 1 FROM r JOIN e ON e.child = r.node WHERE r.depth < 64)
 SELECT start AS cnpj_basico, owner_name, owner_doc, min(depth)::INTEGER AS depth
 FROM r JOIN p ON p.cnpj_basico = r.node WHERE owner_name <> '' GROUP BY ALL"""
+
+SURVIVAL_SQL = f"""WITH c AS {duck.CURRENT_EST},
+d AS (SELECT substr(cnae_fisc_prin, 1, 2) AS division, situ_cad = '08' AS gone, {duck.real_date('dat_ini_ativ')} AS a,
+             CASE WHEN situ_cad = '08' THEN {duck.real_date('dat_sit_cad')} ELSE CAST(ref_month || '-01' AS DATE) END AS b FROM c),
+e AS (SELECT division, gone, (year(b) - year(a)) * 12 + month(b) - month(a) AS age FROM d WHERE a IS NOT NULL AND b IS NOT NULL),
+n AS (SELECT division, age, count(*) AS n, count(*) FILTER (gone) AS closed FROM e WHERE age >= 0 GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY division ORDER BY age DESC) AS at_risk FROM n)
+SELECT division, age AS age_months, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY division ORDER BY age) AS survival FROM r WHERE closed > 0"""
+
+RESTARTED_SQL = f"""WITH c AS {duck.CURRENT_EST},
+h AS (SELECT cnpj_basico, situ_cad, {duck.real_date('dat_ini_ativ')} AS opened, {duck.real_date('dat_sit_cad')} AS closed
+      FROM c WHERE cnpj_ordem = '0001'),
+p AS (SELECT DISTINCT cnpj_basico, trim(regexp_replace(upper({duck.fold('nom_socio')}), ' +', ' ', 'g'), ' ') AS partner_name,
+             cnpj_cpf_socio AS partner_doc FROM socios WHERE id_socio = '2')
+SELECT n.cnpj_basico, n.partner_name, n.partner_doc, a.opened AS opened_on, o.cnpj_basico AS previous_cnpj, b.closed AS closed_on
+FROM p n JOIN h a ON a.cnpj_basico = n.cnpj_basico AND a.situ_cad = '02'
+JOIN p o ON o.partner_name = n.partner_name AND o.partner_doc = n.partner_doc
+JOIN h b ON b.cnpj_basico = o.cnpj_basico AND b.situ_cad = '08' AND b.closed <= a.opened
+WHERE n.partner_name <> '' AND n.partner_doc <> ''
+QUALIFY row_number() OVER (PARTITION BY n.cnpj_basico, n.partner_name, n.partner_doc ORDER BY b.closed DESC, o.cnpj_basico) = 1"""

@@ -237,6 +237,12 @@ def segment_leads_without_shared_emails(spark: SparkSession, tables: str, releas
     return S.without_shared_emails(_segment_leads(spark, tables, release, segment, skew_rows), shared)
 
 
+def outreach_sample(spark: SparkSession, tables: str, release: str = NEWEST, segment: P.Segment = P.DEFAULT_SEGMENT,
+                    per_city: int = 50, seed: int = 1) -> DataFrame:
+    """A random trial group of up to ``per_city`` contacts in every city of the segment's states."""
+    return S.outreach_sample(load_registry(spark, tables, release), segment, per_city, seed)
+
+
 def enriched_prospects(spark: SparkSession, tables: str, release: str = NEWEST, load_month: str = NEWEST,
                        segment: P.Segment = P.DEFAULT_SEGMENT, skew_rows: int | None = SKEW_ROWS) -> DataFrame:
     """Prospects with the first phone, email and phone quality, and the city name."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 from cnpjflow.layouts import SOCIOS, schema_of
-from cnpjflow.operators.graph import connected_components, corporate_groups, ultimate_parents, with_sizes
+from cnpjflow.operators.graph import connected_components, corporate_groups, ownership_rings, ultimate_parents, with_sizes
 
 
 def _socios(spark, edges, noise=()):
@@ -98,3 +99,39 @@ def test_sizes_of_giant_components(spark):
     nodes = [(f"{c}{i}", c) for c, n in (("a", 1), ("b", 2), ("c", 500)) for i in range(n)]
     found = with_sizes(spark.createDataFrame(nodes, "node string, component string"), "n", rows_per_task=50)
     assert sorted(map(tuple, found.collect())) == sorted((v, c, {"a": 1, "b": 2, "c": 500}[c]) for v, c in nodes)
+
+
+def _brute_rings(edges):
+    """Companies that reach each other, found by following links from each of them."""
+    up = defaultdict(set)
+    for child, parent in edges:
+        up[child].add(parent)
+
+    def reached(start):
+        seen, todo = set(), [start]
+        while todo:
+            for n in up[todo.pop()] - seen:
+                seen.add(n)
+                todo.append(n)
+        return seen
+
+    reach = {n: reached(n) for n in {n for e in edges for n in e}}
+    rings = {n: {m for m in reach[n] if n in reach[m]} for n in reach}
+    return sorted((n, min(ring), len(ring)) for n, ring in rings.items() if len(ring) > 1)
+
+
+def test_rings_equal_a_search_from_every_company(spark):
+    """Invented links: rings that touch, rings on the way between others, chains into and out of rings."""
+    name = "{:08d}".format
+    rng = random.Random(4)
+    edges = {(name(i), name((i + 1) % 9)) for i in range(9)} | {(name(20 + i), name(20 + (i + 1) % 3)) for i in range(3)}
+    edges |= {(name(5), name(20)), (name(21), name(40)), (name(40), name(41)), (name(41), name(60)), (name(60), name(61)), (name(61), name(60)), (name(70), name(3))}
+    edges |= {(name(100 + rng.randrange(60)), name(100 + rng.randrange(60))) for _ in range(75)}
+    edges = sorted(e for e in edges if e[0] != e[1])
+    found = ownership_rings(spark.createDataFrame(edges, "child string, parent string"))
+    assert sorted(map(tuple, found.collect())) == _brute_rings(edges)
+
+
+def test_no_links_and_no_rings(spark):
+    for edges in ([], [("1", "2"), ("2", "3")]):
+        assert ownership_rings(spark.createDataFrame(edges, "child string, parent string")).collect() == []

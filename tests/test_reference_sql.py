@@ -68,6 +68,8 @@ PAIRS = [
     (analytics.contact_quality_by_city, analytics.CONTACT_QUALITY_SQL),
     (pipeline.segment_leads_without_shared_emails, pipeline.LEADS_WITHOUT_SHARED_EMAILS_SQL),
     (analytics.beneficial_owners, analytics.BENEFICIAL_OWNERS_SQL),
+    (analytics.establishment_survival, analytics.SURVIVAL_SQL),
+    (analytics.restarted_businesses, analytics.RESTARTED_SQL),
     (releases.lead_suppression_list, releases.SUPPRESSION_SQL),
     (releases.registry_change_feed, releases.CHANGE_FEED_SQL),
     (releases.establishment_history, releases.HISTORY_SQL),
