@@ -99,9 +99,9 @@ def contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def answered(answers: pa.Table, values: np.ndarray, bits: int, marks: bool = True) -> np.ndarray:
-    """What a block was answered, in the order of its values: marks or totals."""
+def answered(answers: pa.Table, values: np.ndarray, bits: int, marks: bool = True, kind: type = np.uint32) -> np.ndarray:
+    """What a block was answered, in the order of its values: marks, or totals of type `kind`."""
     found = {b: x for b, x in zip(answers["bucket"].to_pylist(), answers["answers"].to_pylist()) if x is not None}
     names, sizes = np.unique(values >> np.uint64(64 - bits) if bits else np.zeros_like(values), return_counts=True)
-    read = (lambda x, n: np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool)) if marks else (lambda x, n: np.frombuffer(x, np.uint32))
-    return np.concatenate([read(found[b], n) for b, n in zip(names.tolist(), sizes.tolist())] or [np.empty(0, bool if marks else np.uint32)])
+    read = (lambda x, n: np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool)) if marks else (lambda x, n: np.frombuffer(x, kind))
+    return np.concatenate([read(found[b], n) for b, n in zip(names.tolist(), sizes.tolist())] or [np.empty(0, bool if marks else kind)])
