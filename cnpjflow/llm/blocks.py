@@ -6,6 +6,7 @@ task's memory follows the block (or its longest single text), never its partitio
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,12 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Bytes of a word that are hashed in one step, and the longest word hashed so.
+STEP = 8
+LONG_WORD = 512
+#: Masks that keep the first 0 to 8 bytes of a step.
+FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(STEP + 1)], np.uint64)
+
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -105,3 +112,19 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     last[final] = inside[final]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, ends)
+
+
+def word_values(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    ahead = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(STEP, np.uint8)].tobytes(), strides=(1,))
+    left = stops - starts
+    values = mix(left)
+    for i in np.flatnonzero(left > LONG_WORD):
+        values[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : stops[i]], digest_size=8).digest(), "little")
+    at = np.flatnonzero(left <= LONG_WORD)
+    while len(at):
+        rest = left[at]
+        values[at] = mix(values[at] ^ (ahead[stops[at] - rest] & FIRST_BYTES[np.minimum(rest, STEP)]))
+        at = at[rest > STEP]
+        left[at] -= STEP
+    return values

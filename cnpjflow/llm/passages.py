@@ -25,22 +25,15 @@ document from itself.  A null id comes before all others.  Only doc_id and text
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cnpjflow.llm.blocks import BASE, SPACE, mix, text_bytes, words
+from cnpjflow.llm.blocks import BASE, SPACE, mix, text_bytes, word_values, words
 from cnpjflow.llm.repeats import runs, within
 from cnpjflow.llm.shared import answered, bucket_bits, contains, in_blocks, ordered, text_size
 
-#: Bytes of a word that are hashed in one step, and the longest word hashed so.
-STEP = 8
-LONG_WORD = 512
-#: Masks that keep the first 0 to 8 bytes of a step.
-FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(STEP + 1)], np.uint64)
 #: Blocks of documents, beyond which blocks grow instead, up to eightfold.
 MANY_BLOCKS = 1_000_000
 NO_ID = np.iinfo(np.int64).min
@@ -51,22 +44,6 @@ FOUND = "block int, bucket int, answers binary, near binary"
 RESULT = "doc_id long, n_words long, removed array<struct<start:long,stop:long>>, kept string"
 
 
-def word_values(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    ahead = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(STEP, np.uint8)].tobytes(), strides=(1,))
-    left = stops - starts
-    values = mix(left)
-    for i in np.flatnonzero(left > LONG_WORD):
-        values[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : stops[i]], digest_size=8).digest(), "little")
-    at = np.flatnonzero(left <= LONG_WORD)
-    while len(at):
-        rest = left[at]
-        values[at] = mix(values[at] ^ (ahead[stops[at] - rest] & FIRST_BYTES[np.minimum(rest, STEP)]))
-        at = at[rest > STEP]
-        left[at] -= STEP
-    return values
-
-
 def run_values(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` successive values, put together from runs of 1, 2, 4, 8 and so on."""
     count = max(0, len(values) - width + 1)

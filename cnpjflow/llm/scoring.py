@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cnpjflow.llm.blocks import LOWER, Rolling, blocks, text_bytes, words
+from cnpjflow.llm.blocks import LOWER, blocks, text_bytes, word_values, words
 from cnpjflow.llm.shared import ANSWERED, ASKED, answered, ask, bucket_bits, in_blocks, text_size
 from cnpjflow.session import checkpoint_root
 
@@ -56,9 +56,8 @@ def vocabulary_size(tokens: int) -> int:
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' tokens, and where each text's start and end."""
     data, ends = text_bytes(column)
-    rolling = Rolling()
     starts, stops, bounds = words(data, ends)
-    hashes = rolling.ranges(rolling.sums(LOWER[data]), starts, stops)
+    hashes = word_values(LOWER[data], starts, stops)
     return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
@@ -179,15 +178,16 @@ class Model:
             """Slopes of the entries from `true[0]` on up to the last, and of the contexts; `true` ascends."""
             first = min(true[0], false.min())
             vectors, bias = p[name], p[name + "_bias"][:, 0]
+            ours = vectors[true]
             odds = lambda score, which: 1 / (1 + np.exp(np.clip(chance[which] - score, -30, 30)))
-            up = 1 - odds((ahead * vectors[true]).sum(axis=1) + bias[true], true)
+            up = 1 - odds(np.einsum("nd,nd->n", ahead, ours) + bias[true], true)
             down = -odds(ahead @ vectors[false].T + bias[false], false)
             starts = np.flatnonzero(np.r_[True, true[1:] != true[:-1]])
             change = np.zeros((max(true[-1], false.max()) + 1 - first, SIZE + 1), np.float32)
             change[true[starts] - first, :SIZE] = np.add.reduceat(up[:, None] * ahead, starts)
             change[true[starts] - first, SIZE] = np.add.reduceat(up, starts)
             np.add.at(change, false - first, np.c_[down.T @ ahead, down.sum(axis=0)])
-            return first, change, up[:, None] * vectors[true] + down @ vectors[false]
+            return first, change, up[:, None] * ours + down @ vectors[false]
 
         def move(name: str, rows: np.ndarray | slice, change: np.ndarray) -> None:
             seen[name][rows] += (change * change).mean(axis=1, keepdims=True)
@@ -222,20 +222,20 @@ class Model:
         p, out = self.parts, np.empty(len(own), np.float64)
         first, second = p["read"] @ p["one"], p["read"] @ p["two"]
 
-        def settle(score: np.ndarray, at: np.ndarray) -> np.ndarray:
-            top = score.max(axis=1)
-            return score[np.arange(len(at)), at] - top - np.log(np.exp(score - top[:, None]).sum(axis=1))
+        def settle(score: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+            found, top = score[np.arange(len(score)), at], score.max(axis=1)
+            score -= top[:, None]
+            return found - top - np.log(np.exp(score, out=score).sum(axis=1))
 
         order = np.argsort(own // self.width, kind="stable")
-        for some in np.split(order, range(1 << 15, len(order), 1 << 15)):
-            kind = own[some] // self.width
-            ahead = first[one[some]] + second[two[some]]
-            out[some] = settle(ahead @ p["kind"].T + p["kind_bias"][:, 0], kind)
-            cuts = np.r_[0, np.flatnonzero(np.diff(kind)) + 1, len(kind)] if len(kind) else []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                start = self.firsts[kind[a]]
-                words = slice(start, start + self.width)
-                out[some[a:b]] += settle(ahead[a:b] @ p["word"][words].T + p["word_bias"][words, 0], own[some[a:b]] - start)
+        cuts = np.searchsorted(own[order] // self.width, np.arange(len(self.mass) + 1))
+        for kind, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            words = slice(self.firsts[kind], self.firsts[kind] + self.width)
+            for at in range(a, b, 1 << 12):  # few enough for their scores to stay in the processor's cache
+                some = order[at : min(b, at + (1 << 12))]
+                ahead = first[one[some]] + second[two[some]]
+                out[some] = settle(ahead @ p["kind"].T + p["kind_bias"][:, 0], kind)
+                out[some] += settle(ahead @ p["word"][words].T + p["word_bias"][words, 0], own[some] - words.start)
         return out
 
 
