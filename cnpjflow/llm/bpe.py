@@ -8,6 +8,8 @@ the tokenizer's, whatever the lexicon holds.
 
 Null and empty texts have no tokens and decode to an empty text.  The special token's own string in a
 text becomes that token.  Ids that don't form valid UTF-8 decode with replacement characters.
+Texts may be of any length, and a long one is encoded in one piece.  Repeated rows are encoded one by one.  An empty
+table gives an empty result.  Other columns stay, but for those named like a column added here.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnpjflow.llm.blocks import Rolling, blocks, text_bytes
+from cnpjflow.llm.blocks import blocks, text_bytes, word_values
 from cnpjflow.llm.secrets import schema_with
 from cnpjflow.session import checkpoint_root
 
@@ -289,8 +291,13 @@ def distinct_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     """Starts of all words; of the distinct ones, start, size and count; and which one each word is."""
     starts = split_words(data, ends)
     stops = np.r_[starts[1:], len(data)] if len(starts) else starts
-    rolling = Rolling()
-    _, first, which, count = np.unique(rolling.ranges(rolling.sums(data), starts, stops), return_index=True, return_inverse=True, return_counts=True)
+    sizes = stops - starts
+    _, first, which, count = np.unique(word_values(data, starts, stops), return_index=True, return_inverse=True, return_counts=True)
+    if not (np.array_equal(sizes[first][which], sizes) and np.array_equal(gather(data, starts[first][which], sizes), data)):
+        raw = data.tobytes()  # two different words have the same hash: tell them apart by their bytes
+        found: dict[bytes, int] = {}
+        which = np.array([found.setdefault(raw[a:b], len(found)) for a, b in zip(starts.tolist(), stops.tolist())])
+        _, first, count = np.unique(which, return_index=True, return_counts=True)
     return starts, starts[first], (stops - starts)[first], count, which
 
 
