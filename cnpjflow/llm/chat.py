@@ -1,18 +1,22 @@
 """Bring chat records of many layouts into turns, and turns into training text with a loss mask.
 
-A record is a JSON object.  Its schema fingerprint is a hash of its nested field paths; it selects a
-declarative mapping from a table, and the mapping says where each turn's role and text lie.  New
-layouts are added as data (`layout`), not as code.
+A record is a JSON object.  Its schema fingerprint is a hash of those of its nested field paths that any
+layout uses; it selects a declarative mapping from a table, and the mapping says where each turn's role and
+text lie.  New layouts are added as data (`layout`), not as code.  Ids, dates and other fields don't matter, and
+a field that an entry of a list lacks counts as empty.
 
 A record whose layout is unknown, or that isn't a JSON object, keeps one row with null role and
 text, so that callers can count and set it aside.  A list without entries gives no turn.  Null texts
-are empty; a null role is empty.
+are empty; a null role is empty.  Texts may be of any length, and repeated rows are repeated turns.  Rows with the
+same turn come in order of role and text.  An empty table gives an empty result.  Other columns stay, but for
+those named like a column of the result, which are replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +46,8 @@ def layout(*turns: tuple[str, str], each: str = "") -> tuple[str, dict]:
     of every entry of the list `each`), any other is a fixed role.
     """
     base = f".{each}[]" if each else ""
-    return fingerprint({base + x for turn in turns for x in turn if x[0] == "."}), {"each": each, "turns": turns}
+    used = {base + x for turn in turns for x in turn if x[0] == "."}
+    return fingerprint(used), {"each": each, "turns": turns, "paths": used}
 
 
 LAYOUTS = dict((
@@ -68,13 +73,14 @@ def turns_of(record: str | None, layouts: dict) -> tuple[str | None, list[tuple[
         value = json.loads(record or "")
     except ValueError:
         return None, [(None, None)]
-    key = fingerprint(paths(value))
+    known = {path for mapping in layouts.values() for path in mapping["paths"]}
+    key = fingerprint(paths(value) & known or paths(value))
     mapping = layouts.get(key)
     if mapping is None:
         empty = isinstance(value, dict) and len(value) == 1 and next(iter(value.values())) == []
         return key, [] if empty else [(None, None)]
     entries = value[mapping["each"]] if mapping["each"] else [value]
-    pick = lambda entry, name: str(entry[name[1:]] if entry[name[1:]] is not None else "") if name[0] == "." else name
+    pick = lambda entry, name: str("" if entry.get(name[1:]) is None else entry[name[1:]]) if name[0] == "." else name
     found = [(pick(e, role), pick(e, text)) for e in entries for role, text in mapping["turns"]]
     return key, [(ROLES.get(role, role), text) for role, text in found]
 
@@ -141,15 +147,39 @@ def read_turns(formatted: DataFrame) -> DataFrame:
     })
 
 
+def plain(text: str) -> str:
+    """`unescape` for a Python string."""
+    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
+
+
+class Reader:
+    """Finds the turns in a conversation's training text, which may come in pieces of any length."""
+
+    def __init__(self) -> None:
+        self.rest = ""
+
+    def turns(self, piece: str) -> Iterator[tuple[str, str]]:
+        """Role and text of every turn that ends in this piece.  Only the markers tell where turns are."""
+        self.rest += piece
+        while (stop := self.rest.find(END + "\n")) >= 0:
+            head, _, text = self.rest[:stop].partition("\n")
+            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], head.removeprefix(START))
+            yield plain(role), plain(text)
+            self.rest = self.rest[stop + len(END) + 1 :]
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its turns and learned texts, hashed in order of `turn`.
+    """One row per conversation: its turns and learned texts, read back from its training text and hashed.
+
+    The training text is that of the rows in order of `turn`, end to end.  Its turns are found by their markers,
+    and the learned texts by the loss mask.
 
     Rows of a conversation are hashed as they stream past in order, so that a conversation of any
     length takes no more memory than one batch.
     """
     ordered = (
-        turns.select("conv_id", "turn", "part", "role", "text", "loss_text", F.length("formatted").cast("long").alias("chars"))
-        .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "role", "text")
+        turns.select("conv_id", "turn", "part", "formatted", "loss_start", "loss_stop")
+        .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "formatted")
     )
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
@@ -160,15 +190,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         state, done = None, []
         close = lambda s: (s[0], s[1], s[2].hexdigest(), s[3], s[4].hexdigest(), s[5])
         for batch in batches:
-            for conv, role, text, loss, chars in zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("conv_id", "role", "text", "loss_text", "chars"))):
+            for conv, formatted, start, stop in zip(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_stop"))):
                 if state is None or state[0] != conv:
                     done += [close(state)] if state else []
-                    state = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                state[1] += 1
-                state[2].update(f"{role}\n{text}\n".encode())
+                    state, reader = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0], Reader()
+                for role, text in reader.turns(formatted):
+                    state[1] += 1
+                    state[2].update(f"{role}\n{text}\n".encode())
+                loss = plain(formatted[start:stop])
                 state[3] += len(loss)
                 state[4].update(loss.encode())
-                state[5] += chars
+                state[5] += len(formatted)
             if done:
                 yield write(done)
                 done = []

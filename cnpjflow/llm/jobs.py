@@ -39,7 +39,7 @@ def scan_documents_for_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def conversation_training_text(turns: DataFrame) -> DataFrame:
     """Format a table of turns (conv_id, turn, role, text) and return digests of what is read back."""
     records = turns.select("conv_id", "turn", F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
-    return chat.conversation_digests(chat.read_turns(chat.format_turns(chat.canonical_turns(records)).drop("role", "text")))
+    return chat.conversation_digests(chat.format_turns(chat.canonical_turns(records)))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
