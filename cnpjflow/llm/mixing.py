@@ -4,15 +4,19 @@ Sizes are summed per source, every source gets a target, and its repetition rate
 size.  Each document is emitted floor(rate) times, plus one more time with a probability equal to
 the rest, drawn from a hash of its id, so that a rerun takes the same documents.  Several seeds are
 tried, and every source keeps the one whose draw comes nearest to its target: with few or very
-uneven documents, a single draw may miss it widely.
+uneven documents, a single draw may miss it widely.  With a fractional limit, a source's
+documents are taken up to one time more than it says, so that the source as a whole comes to it.
 
-Null or blank texts have size 0.  Rows without a source form a source of their own.  A source of
+Null or blank texts have size 0.  Texts may be of any length.  Repeated rows all take part; those with the same
+id are taken equally often.  Rows without a source form a source of their own.  A source of
 size 0 has target 0 and its documents are left out.  An empty table gives an empty mix.  Columns
 of the input stay, except that the columns added here replace any of the same name.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +82,7 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: tuple[floa
     )
     misses = F.array(*(F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")).alias("by"), F.lit(s).alias("seed")) for s in range(SEEDS)))
     seeds = taken.select("source", "source_size", "target", F.array_min(misses)["seed"].alias("seed")).checkpoint()
-    return with_source(docs, seeds, few).withColumn("copies", F.least(copies(F.col("seed")), F.lit(int(most)))).drop("seed")
+    return with_source(docs, seeds, few).withColumn("copies", F.least(copies(F.col("seed")), F.lit(math.ceil(most)))).drop("seed")
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

@@ -79,14 +79,14 @@ def answer_shared(asked: DataFrame) -> DataFrame:
 
 
 def answer_totals(asked: DataFrame) -> DataFrame:
-    """For each value asked, the sum of all blocks' counts for it (32 bits each)."""
+    """For each value asked, the sum of all blocks' counts for it, 2**32 - 1 at most."""
 
     def answer(table: pa.Table) -> pa.Table:
         kind = np.uint64 if table["whole"][0].as_py() else np.uint32
         codes = [np.frombuffer(x, kind) for x in table["codes"].to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
         _, at = np.unique(np.concatenate(codes), return_inverse=True)
-        totals = np.split(np.bincount(at, counts).astype(np.uint32)[at], np.cumsum([len(x) for x in codes])[:-1])
+        totals = np.split(np.minimum(np.bincount(at, counts), 0xFFFFFFFF).astype(np.uint32)[at], np.cumsum([len(x) for x in codes])[:-1])
         return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": pa.array([x.tobytes() for x in totals], pa.binary())})
 
     return asked.groupBy("bucket").applyInArrow(answer, ANSWERED)
