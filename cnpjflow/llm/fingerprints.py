@@ -10,6 +10,7 @@ order, and a paragraph is added or taken away without reading the rest (`add`, `
 fingerprints' distance from chance also tells how many pieces the texts share (`likeness`).
 
 A null, empty or blank text has no pieces and the fingerprint of all zeros; two such texts are alike.
+Fingerprints are columns of any table: repeated rows get equal ones, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -6,6 +6,9 @@ language of the centroid with the highest cosine.  `accepted` is false for texts
 below what that language's own texts of that length reach, which pieces of the labelled texts tell;
 whether such texts go is the caller's decision.  Texts too short for a trigram are accepted.
 
+Of equally near centroids, the first counts.  Texts may be of any length, and repeated rows get the same answer.  An
+empty table gives an empty result.  Other columns stay, but for one named `language`, which is replaced.
+
 Null texts and texts without a letter are `und` with score 0, and not accepted.  Without any labelled
 text there is no language to be far from: all texts are `und` with score 0, and those with a letter are
 accepted.

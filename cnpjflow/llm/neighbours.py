@@ -11,6 +11,7 @@ component that brings all of them to the same length; queries get a 0 there.
 
 Vectors that are null, empty or zero, or that hold null or non-finite components, take no part, nor do
 those whose length differs from the query's.  Ties go to the smaller id; repeated ids are kept.
+An empty table gives an empty result.  Other columns are not read.
 """
 
 from __future__ import annotations

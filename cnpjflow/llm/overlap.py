@@ -14,6 +14,7 @@ only one set per class takes part.  The join goes in three steps, none of which
 
 Null, empty and blank texts have an empty set and link with nothing.  Texts of fewer words than an
 n-gram have the whole sequence as their one element.  Repeated ids and texts are kept row by row.
+Texts may be of any length.  An empty table gives an empty result.  Only doc_id and text are read.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ however many documents share it.
 
 Null texts count as empty.  Texts shorter than `width` stay whole.  Rows with the same doc_id come in
 order of their text; a null doc_id comes before all others.
+Texts may be of any length.  An empty table gives an empty result.  Only doc_id and text are read.
 """
 
 from __future__ import annotations

@@ -5,7 +5,9 @@ The texts of a block are indexed once (trigram -> texts that hold it), a rule's
 posting lists, and the pattern itself runs only on the texts that remain.  A rule without mandatory
 trigrams runs on every text.
 
-Null texts count as empty and have no spans.  Positions are code points of the whole text.
+Null texts count as empty and have no spans.  Positions are code points of the whole text, which may be of any
+length.  Repeated rows are searched one by one.  An empty table gives an empty result.  Other columns stay, but for
+one named `secrets`, which is replaced.
 """
 
 from __future__ import annotations
