@@ -174,23 +174,33 @@ class Model:
         kind = own // self.width
         ahead = p["read"][one] @ p["one"] + p["read"][two] @ p["two"]
 
+        def odds(score: np.ndarray, more: np.ndarray) -> np.ndarray:
+            """Probability that an entry was observed, not drawn; computed in place."""
+            score += more
+            np.exp(np.minimum(np.negative(score, out=score), 30, out=score), out=score)
+            score += 1
+            return np.reciprocal(score, out=score)
+
+        def firsts(ascending: np.ndarray) -> np.ndarray:
+            return np.concatenate(([0], np.flatnonzero(ascending[1:] != ascending[:-1]) + 1))
+
         def tell(name: str, true: np.ndarray, false: np.ndarray, chance: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, ...]:
             """Slopes of the entries from `true[0]` on up to the last, and of the contexts; `true` ascends."""
             first = min(true[0], false.min())
             vectors, bias = p[name], p[name + "_bias"][:, 0]
             ours = vectors[true]
-            odds = lambda score, which: 1 / (1 + np.exp(np.clip(chance[which] - score, -30, 30)))
-            up = 1 - odds(np.einsum("nd,nd->n", ahead, ours) + bias[true], true)
-            down = -odds(ahead @ vectors[false].T + bias[false], false)
-            starts = np.flatnonzero(np.r_[True, true[1:] != true[:-1]])
+            up = 1 - odds(np.einsum("nd,nd->n", ahead, ours), bias[true] - chance[true])
+            down = -odds(ahead @ vectors[false].T, bias[false] - chance[false])
+            starts = firsts(true)
             change = np.zeros((max(true[-1], false.max()) + 1 - first, SIZE + 1), np.float32)
             change[true[starts] - first, :SIZE] = np.add.reduceat(up[:, None] * ahead, starts)
             change[true[starts] - first, SIZE] = np.add.reduceat(up, starts)
-            np.add.at(change, false - first, np.c_[down.T @ ahead, down.sum(axis=0)])
+            np.add.at(change[:, :SIZE], false - first, down.T @ ahead)
+            np.add.at(change[:, SIZE], false - first, down.sum(axis=0))
             return first, change, up[:, None] * ours + down @ vectors[false]
 
         def move(name: str, rows: np.ndarray | slice, change: np.ndarray) -> None:
-            seen[name][rows] += (change * change).mean(axis=1, keepdims=True)
+            seen[name][rows] += np.einsum("nd,nd->n", change, change)[:, None] / change.shape[1]
             p[name][rows] += rate * change / np.sqrt(seen[name][rows] + 1e-6)
 
         false = rng.choice(len(self.mass), classes, p=self.mass / self.mass.sum())
@@ -208,12 +218,18 @@ class Model:
         for name, first, change in moves:
             move(name, slice(first, first + len(change)), change[:, :SIZE])
             move(name + "_bias", slice(first, first + len(change)), change[:, SIZE:])
-        rows = np.r_[one, two]
-        order = np.argsort(rows)
-        starts = np.flatnonzero(np.r_[True, np.diff(rows[order]) > 0])
-        moved = np.r_[back @ p["one"].T, back @ p["two"].T]
-        slopes = {name: p["read"][entry].T @ back / 10 for name, entry in (("one", one), ("two", two))}
-        move("read", rows[order][starts], np.add.reduceat(moved[order], starts))
+        read, slopes = [], {}
+        for name, entry in (("one", one), ("two", two)):
+            order = np.argsort(entry)
+            starts = firsts(entry[order])
+            rows, sums = entry[order[starts]], np.add.reduceat(back[order], starts)
+            read.append((rows, sums @ p[name].T))
+            slopes[name] = p["read"][rows].T @ sums / 10
+        rows = np.union1d(read[0][0], read[1][0])
+        change = np.zeros((len(rows), SIZE), np.float32)
+        for some, part in read:
+            change[np.searchsorted(rows, some)] += part
+        move("read", rows, change)
         for name, change in slopes.items():
             move(name, slice(None), change)
 
