@@ -29,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnpjflow.llm.blocks import LOWER, blocks, text_bytes, word_values, words
@@ -255,16 +256,29 @@ class Model:
         return out
 
 
+def share(spark: SparkSession, vocabulary: Vocabulary, model: Model) -> Broadcast:
+    """Send both to all executors, as plain arrays: tasks bring the classes, so executors need not have this package."""
+    return spark.sparkContext.broadcast((vars(vocabulary), vars(model)))
+
+
+def received(shared: Broadcast) -> tuple[Vocabulary, Model]:
+    """What `share` sent, with fresh objects around the shared arrays."""
+    found = Vocabulary.__new__(Vocabulary), Model.__new__(Model)
+    for one, parts in zip(found, shared.value):
+        vars(one).update(parts)
+    return found
+
+
 def train(training: DataFrame, vocabulary: Vocabulary, size: int, n: int) -> Model:
     """The mean of the models that all shards of the training texts train, weighted by their tokens."""
     model = Model(vocabulary)
     spark, told = training.sparkSession, {k: v.shape for k, v in model.parts.items()}
     shards = max(1, size // (32 * sum(v.nbytes for v in model.parts.values())))
     batch = min(1 << 15, max(1 << 11, n // shards // 300))  # a few hundred steps at least
-    passes, shared = max(1, min(40, LEAST_TRAINING // max(1, n))), spark.sparkContext.broadcast((vocabulary, model))
+    passes, shared = max(1, min(40, LEAST_TRAINING // max(1, n))), share(spark, vocabulary, model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own = shared.value
+        words, own = received(shared)
         own.parts = {k: v.copy() for k, v in own.parts.items()}
         seen, rng, read = {k: np.zeros((s[0], 1), np.float32) for k, s in told.items()}, np.random.default_rng(2), 0
         for piece in blocks(batches):
@@ -304,7 +318,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n, v = totals[0] or 0, totals[1] or 0
     vocabulary = Vocabulary.choose(counted, vocabulary_size(n), n)
     other_tokens, other_known = vocabulary.others, v - len(vocabulary.codes)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(docs.where("learned"), vocabulary, size, n)))
+    shared = share(docs.sparkSession, vocabulary, train(docs.where("learned"), vocabulary, size, n))
     texts = in_blocks(docs, size, "learned").groupBy("block")
 
     def ordered(rows: pa.Table) -> pa.RecordBatch:
@@ -331,7 +345,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         hashes, bounds = tokens(rows["text"])
         values, at = np.unique(hashes, return_inverse=True)
         count = answered(answers, values, bits, marks=False, kind=np.uint64)[at].astype(float)
-        words, model = shared.value
+        words, model = received(shared)
         one, two, own = words.contexts(hashes, bounds)
         base = np.log10((count + 1) / (n + v + 1))
         among = np.where(own == words.OTHERS, np.log10((count + 1) / (other_tokens + other_known + 1)), 0)
