@@ -19,6 +19,13 @@ from cnpjflow.operators.prospects import DEFAULT_SEGMENT, Segment, filter_active
 PERIOD_VALUES = ["situ_cad", "cnae_fisc_prin", "uf", "municipio"]
 
 
+def release_rows(monthly: DataFrame, month: str) -> DataFrame:
+    """The establishments of one release, each with the values of its row that counts."""
+    values = [c for c in monthly.columns if c not in EST_KEY]
+    newest = F.max_by(F.struct(*values), "record_id").alias("row")
+    return monthly.where(F.col(RELEASE_COL) == month).groupBy(*EST_KEY).agg(newest).select(*EST_KEY, "row.*")
+
+
 def contactable_leads(monthly: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """Rows of the segment with an email, each record once, with the normalised ``email_norm``."""
     return (

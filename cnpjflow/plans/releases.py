@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cnpjflow.layouts import RELEASE_COL
+from cnpjflow.operators import publishing as PB
 from cnpjflow.operators import releases as RL
 from cnpjflow.operators.leads import EXPORT_LABELS
 from cnpjflow.operators.prospects import DEFAULT_SEGMENT, Segment
@@ -53,6 +55,19 @@ def registry_change_feed(spark: SparkSession, tables: str, target: str | None =
     return sinks.read_partitioned(stored, spark, path, RELEASE_COL)
 
 
+def publish_releases(monthly: DataFrame, target: str | None = None, releases: list[str] | None = None,
+                     least_percent: int = 95) -> DataFrame:
+    """Check the releases in ``monthly`` one after another and publish the sound ones.
+
+    Returns the verdict on each release; :func:`cnpjflow.operators.publishing.read_published` reads
+    what is published under ``target``.  ``releases`` names those that arrive, by default all."""
+    spark = monthly.sparkSession
+    store = output_root(spark, target, "published")
+    for month in sorted(_releases(monthly) if releases is None else releases):
+        PB.publish_release(monthly.where(F.col(RELEASE_COL) == month), month, store, least_percent)
+    return PB.release_verdicts(spark, store)
+
+
 def establishment_history(spark: SparkSession, tables: str) -> DataFrame:
     """Periods of unchanged status, activity and place of every establishment."""
     monthly = _monthly(spark, tables)
