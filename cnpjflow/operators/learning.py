@@ -14,18 +14,19 @@ across runs and executor retries.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
 from cnpjflow.layouts import EMPRESAS, ESTABELECIMENTOS, RELEASE_COL
 from cnpjflow.operators.history import latest_versions
 from cnpjflow.operators.joins import grid_join
+from cnpjflow.session import scratch_path
 
 _EST_KEY = ["cnpj_basico", "cnpj_ordem"]
 
@@ -36,6 +37,16 @@ def _holdout(test_share: float) -> F.Column:
     return F.when(bucket < int(test_share * 1000), "test").otherwise("train")
 
 
+def stored_model(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The fitted model, stored and read back.
+
+    A regression fresh from training holds on to its training table and the session.  Scoring sends
+    both to the executors, which fails once the session has observed any other query."""
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def name_words(*cols: str) -> F.Column:
     """Lower-case ASCII words of the given name columns (accents folded, other characters split)."""
     text = F.concat_ws(" ", *[F.expr(R.fold_accents(c)) for c in cols])
@@ -146,7 +157,7 @@ def closure_risk(estabelecimentos: DataFrame, empresas: DataFrame, socios: DataF
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=1000, regParam=0.01,
                             standardization=True)
-    model = Pipeline(stages=[assembler, lr]).fit(training)
+    model = stored_model(Pipeline(stages=[assembler, lr]).fit(training), training.sparkSession)
     training.unpersist()
     current = feats.where((F.col(RELEASE_COL) == newest) & (F.col("situ_cad") == "02"))
     return model.transform(current).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
 from cnpjflow.operators.history import EST_KEY
+from cnpjflow.operators.learning import stored_model
 from cnpjflow.session import scratch_path
 from cnpjflow.sources import sinks
 
@@ -60,6 +61,6 @@ def rank_lookalikes(businesses: DataFrame, customers: DataFrame, num_features: i
         weight = F.when(F.col("label") == 1, total / (2 * positive)).otherwise(total / (2 * (total - positive)))
         hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=num_features)
         regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=50)
-        model = Pipeline(stages=[hasher, regression]).fit(rows.withColumn("weight", weight))
+        model = stored_model(Pipeline(stages=[hasher, regression]).fit(rows.withColumn("weight", weight)), rows.sparkSession)
         scored = model.transform(others).select(*EST_KEY, vector_to_array("probability")[1].alias("score"))
     return number_rows(scored, [F.desc("score"), *EST_KEY])

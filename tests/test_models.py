@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cnpjflow.operators.learning import predict_activity
@@ -52,6 +53,13 @@ def test_closure_risk_scores_active_newest_rows(spark, small):
     assert len({(r.cnpj_basico, r.cnpj_ordem) for r in rows}) == len(rows)
 
 
+def test_scores_after_an_observed_query(spark, small):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert analytics.closure_risk_score(spark, small).collect()
+
+
 def test_salting_does_not_change_models(spark, small):
     plain = {(r.cnpj_basico, r.cnpj_ordem): r.predicted_division
              for r in analytics.activity_from_trade_name(spark, small).collect()}
