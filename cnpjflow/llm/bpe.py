@@ -139,6 +139,11 @@ class Tokenizer:
         return cls(np.array([single[b] for b in range(256)]), pairs[order], order, np.array([vocab[a + b] for a, b in merges])[order],
                    np.frombuffer(b"".join(flat), np.uint8), np.cumsum([0, *map(len, flat)]), special)
 
+    def text(self, ids: np.ndarray) -> str:
+        """The text that token ids stand for."""
+        starts = self.offsets[ids]
+        return gather(self.pieces, starts, self.offsets[ids + np.uint32(1)] - starts).tobytes().decode("utf-8", "replace")
+
     def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words that lie end to end in `data`, and how many each word has.
 
@@ -329,12 +334,13 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
     return [] if least is None else [bytes(r.word) for r in counted.where(F.col("size") >= least).select("word").collect()]
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, words: list[bytes] | None = None) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, words: list[bytes] | None = None, decoded: str | None = None) -> DataFrame:
     """Add `ids`: the text's token ids as little-endian unsigned 32-bit integers.
 
-    `words` fill the lexicon; by default, they are the frequent words of these documents.
+    `words` fill the lexicon; by default, they are the frequent words of these documents.  `decoded`
+    names a column for the text that the ids stand for, made in the same pass (see `decode`).
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", *([decoded] if decoded else []))
     name = f"lexicon-{uuid.uuid4().hex}"
     served.append(tempfile.TemporaryDirectory())
     path = f"{served[-1].name}/{name}"
@@ -347,10 +353,14 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, words: list[bytes] | None = No
             data, ends = text_bytes(batch.column(batch.schema.get_field_index("text")))
             ids, stops = encode_block(data, ends, tokenizer, lexicon)
             raw = ids.astype("<u4").tobytes()
-            found = pa.array([raw[4 * a : 4 * b] for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "ids"])
+            spans = list(zip(stops[:-1].tolist(), stops[1:].tolist()))
+            found = {"ids": pa.array([raw[4 * a : 4 * b] for a, b in spans], pa.binary())}
+            if decoded:
+                found[decoded] = pa.array([tokenizer.text(ids[a:b]) for a, b in spans], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found.values()], [*batch.schema.names, *found])
 
-    return docs.mapInArrow(run, schema_with(docs, "ids", "binary"))
+    schema = schema_with(docs, "ids", "binary")
+    return docs.mapInArrow(run, schema.add(decoded, "string") if decoded else schema)
 
 
 def encode_block(data: np.ndarray, ends: np.ndarray, tokenizer: Tokenizer, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
@@ -384,12 +394,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, to: str = "decoded") -> Dat
     encoded = encoded.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.diff(tokenizer.offsets)
         for batch in blocks(batches, "ids"):
-            texts = []
-            for x in batch.column(batch.schema.get_field_index("ids")).to_pylist():
-                ids = np.frombuffer(x or b"", "<u4")
-                texts.append(gather(tokenizer.pieces, tokenizer.offsets[ids], sizes[ids]).tobytes().decode("utf-8", "replace"))
+            column = batch.column(batch.schema.get_field_index("ids")).to_pylist()
+            texts = [tokenizer.text(np.frombuffer(x or b"", "<u4")) for x in column]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
 
     return encoded.mapInArrow(run, schema_with(encoded, to, "string"))

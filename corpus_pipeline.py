@@ -47,7 +47,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text; `exact` tells whether its ids decode to the same text."""
     known = bpe.Tokenizer.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    done = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), known), known)
+    done = bpe.encode(docs.select("doc_id", "lang", "source", "text"), known, decoded="decoded")
     return done.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

@@ -28,12 +28,12 @@ def test_same_ids_as_the_library_and_back(spark, words):
     texts = odd_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").withColumnRenamed("n", "doc_id")
     known = bpe.Tokenizer.read(FILE)
-    found = sorted(bpe.decode(bpe.encode(docs, known, words), known).collect(), key=lambda r: r.doc_id)
+    found = sorted(bpe.decode(bpe.encode(docs, known, words, decoded="at_once"), known).collect(), key=lambda r: r.doc_id)
     library = Library.from_file(FILE)
     for row, text in zip(found, texts, strict=True):
         wanted = library.encode(text or "", add_special_tokens=False).ids
         assert list(struct.unpack(f"<{len(row.ids) // 4}I", row.ids)) == wanted, text
-        assert row.decoded == library.decode(wanted, skip_special_tokens=False) == (text or "")
+        assert row.at_once == row.decoded == library.decode(wanted, skip_special_tokens=False) == (text or "")
 
 
 def test_transducer_numbers_words_in_order():
