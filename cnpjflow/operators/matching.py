@@ -32,12 +32,19 @@ def _pair_hash(length: Column, i: Column, j: Column, move_i: Column, move_j: Col
 
 
 def _places(edits: int, moves: bool) -> Column:
-    """All (i, j, move_i, move_j, longer): two pieces, how far each may have moved and how much longer
-    the misspelt name is.  Without ``moves``, the pieces' places in the registry name itself."""
-    reach = range(-edits, edits + 1) if moves else [0]
-    steps = [s for s in product(reach, repeat=3) if sum(map(abs, s)) <= edits]
+    """All (i, j, move_i, move_j, longer): the first two unchanged pieces, how far each may have moved and how
+    much longer the misspelt name is.  Without ``moves``, the pieces' places in the registry name itself.
+
+    All pieces before ``i`` and between ``i`` and ``j`` hold an error then, and only pieces with errors move what follows."""
+    last = edits + 1
+    places = []
+    for i, j in combinations(range(edits + 2), 2):
+        for a, b, c in product(range(-edits, edits + 1) if moves else [0], repeat=3):
+            spoilt = (i, j - i - 1, 0)
+            possible = (i or not a) and (j > i + 1 or not b) and (j < last or not c)
+            if possible and sum(max(n, abs(x)) for n, x in zip(spoilt, (a, b, c))) <= edits:
+                places.append((i, j, a, a + b, a + b + c))
     names = ("i", "j", "move_i", "move_j", "longer")
-    places = [(i, j, a, a + b, a + b + c) for i, j in combinations(range(edits + 2), 2) for a, b, c in steps]
     return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, p)]) for p in places])
 
 

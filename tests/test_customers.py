@@ -7,7 +7,7 @@ import random
 import pytest
 
 from cnpjflow.operators.lookalikes import number_rows, rank_lookalikes
-from cnpjflow.operators.matching import match_customers
+from cnpjflow.operators.matching import _keys, match_customers
 
 BUSINESS = ("cnpj_basico string, cnpj_ordem string, uf string, municipio string, cnae_fisc_prin string, nat_jurid string, "
             "porte_empresa string, id_matriz_filial string, dat_ini_ativ string, capital_social string")
@@ -41,6 +41,12 @@ def test_misspelt_names_like_all_pairs(spark, edits):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_a_misspelt_name_is_looked_up_in_few_places(spark):
+    # An invented name without repeated letters, so that no two places look alike.
+    row = spark.sql("SELECT '1' AS municipio, 'ABCDEFGHIJKLMNOPQRST' AS name").select(_keys(2, True).alias("found"), _keys(2, False).alias("known")).first()
+    assert len(row.found) <= 46 and len(row.known) == 6
+
+
 def _businesses(n):
     # Invented businesses; every trait is drawn at random.
     rnd = random.Random(3)
