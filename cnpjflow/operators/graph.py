@@ -2,19 +2,22 @@
 
 A partner row with kind '1' (a company) and a 14-digit id links the partner company (its first
 eight digits, the root) to the company it holds shares in.  The jobs below iterate joins and
-aggregations until a fixpoint.  Every iteration's state is checkpointed to the session's
+aggregations until a fixpoint.  Every iteration's state is stored as a table in the session's
 shared checkpoint folder, which cuts the lineage (plans stay small) and lets a lost executor's
 work be recovered from storage instead of recomputing all earlier iterations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import cycle
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnpjflow.functions import rules as R
 from cnpjflow.operators.joins import grid_join, measure_grids
-from cnpjflow.session import checkpoint_root
+from cnpjflow.session import scratch_path
 
 #: Nodes of one component that a single task handles.
 COMPONENT_ROWS = 1_000_000
@@ -38,19 +41,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _save(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _save(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Store ``df`` in a new folder, or in place of what ``path`` holds, and read it back.
+
+    Spark takes the size of a stored table from its files.  A checkpoint would keep the size guessed
+    for its plan, the product of all joined tables; in a loop that number doubles its digits every
+    round, until it fills the driver's memory.  Values are written plainly, so that tables are not
+    taken for smaller than they are when Spark decides what to broadcast.
+    """
+    path = path or scratch_path(df.sparkSession, "graph")
+    df.write.mode("overwrite").options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _two_places(spark: SparkSession) -> Iterator[str]:
+    """Two new folders in turn: a round's state replaces the one before the last, which nothing reads any more."""
+    return cycle([scratch_path(spark, "graph"), scratch_path(spark, "graph")])
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph: (node, component = smallest node id).
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label.  Labels only decrease and stay
-    inside the component, and at the fixpoint every edge joins equal labels, so each component
-    carries its smallest node.  Pointer jumping makes the number of rounds grow with the
-    logarithm of the component's diameter rather than the diameter itself.
+    among itself and its neighbours, then the label of its label.  A node that changes its label
+    also offers the new one to the node it was labelled with, which hands it on to all others of
+    that label.  Labels only decrease and stay inside the component, and at the fixpoint every edge
+    joins equal labels, so each component carries its smallest node.  The number of rounds grows
+    with the logarithm of the component's diameter rather than the diameter itself, in whatever
+    order the nodes are numbered.
 
     In a giant component most nodes come to carry one label.  The join on labels has one row per
     label on its other side and nothing after it that needs the rows together, so adaptive
@@ -59,27 +77,23 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct()
-    both = _save(both)
-    labels = _save(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node"))
+    both, places = _save(both), _two_places(edges.sparkSession)
+    first = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    state = _save(first.select(F.col("a").alias("node"), F.col("a").alias("old"), "label"), next(places))
     while True:
-        via_neighbours = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a").agg(F.min("label").alias("nl"))
-            .withColumnRenamed("a", "node")
+        labels = state.select("node", "label")
+        offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label").unionByName(
+            state.where("label != old").select(F.col("old").alias("node"), "label")
         )
-        stepped = labels.join(via_neighbours, "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+        stepped = labels.join(offers.groupBy("node").agg(F.min("label").alias("offered")), "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "offered").alias("label")
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         # The previous label travels with the new one, so convergence is a filter on the saved
         # state rather than another join.
-        jumped = _save(stepped.join(hop, "label", "left").select(
-            "node", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        ))
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
+        state = _save(stepped.join(hop, "label", "left").select("node", "old", F.least("label", "label2").alias("label")), next(places))
+        if state.where("label != old").isEmpty():
+            return state.select("node", F.col("label").alias("component"))
 
 
 def with_sizes(components: DataFrame, size: str, rows_per_task: int = COMPONENT_ROWS) -> DataFrame:
@@ -145,10 +159,10 @@ def beneficial_owners(socios: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop links that cannot lie on a ring: those whose owner nobody owns or whose company owns none."""
-    links = edges.count()
+    links, places = edges.count(), _two_places(edges.sparkSession)
     while links:
         owned, owners = edges.select(F.col("child").alias("parent")).distinct(), edges.select(F.col("parent").alias("child")).distinct()
-        edges = _save(edges.join(owned, "parent", "left_semi").join(owners, "child", "left_semi").select("child", "parent"))
+        edges = _save(edges.join(owned, "parent", "left_semi").join(owners, "child", "left_semi").select("child", "parent"), next(places))
         before, links = links, edges.count()
         if links == before:
             break
@@ -158,11 +172,12 @@ def _trim(edges: DataFrame) -> DataFrame:
 def _least_below(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest company from which each company is reached by going from owned to owner."""
     nodes = edges.select(F.explode(F.array("child", "parent")).alias("node")).distinct()
-    labels = _save(nodes.withColumn("label", F.col("node")))
+    places = _two_places(edges.sparkSession)
+    labels = _save(nodes.withColumn("label", F.col("node")), next(places))
     while True:
         handed = edges.join(labels, edges["child"] == labels["node"]).groupBy("parent").agg(F.min("label").alias("handed"))
         stepped = _save(labels.join(handed, F.col("node") == F.col("parent"), "left").select(
-            "node", F.col("label").alias("old"), F.least("label", "handed").alias("label")))
+            "node", F.col("label").alias("old"), F.least("label", "handed").alias("label")), next(places))
         labels = stepped.select("node", "label")
         if stepped.where("label != old").isEmpty():
             return labels

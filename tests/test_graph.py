@@ -6,6 +6,7 @@ import random
 from collections import defaultdict, deque
 
 from cnpjflow.layouts import SOCIOS, schema_of
+from cnpjflow.operators import graph
 from cnpjflow.operators.graph import connected_components, corporate_groups, ownership_rings, ultimate_parents, with_sizes
 
 
@@ -94,6 +95,19 @@ def test_long_chain_components(spark):
     assert len(got) == 40
 
 
+def test_chain_in_random_order_takes_few_rounds(spark, monkeypatch, capsys):
+    """Neither the rounds nor the size that Spark expects of the result grow with the chain's length."""
+    saved, save = [], graph._save
+    monkeypatch.setattr(graph, "_save", lambda *args: saved.append(save(*args)) or saved[-1])
+    nodes = random.Random(1).sample(range(300), 300)
+    found = connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(300)]
+    assert len(saved) < 20
+    found.explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes" in plan and "EiB" not in plan
+
+
 def test_sizes_of_giant_components(spark):
     # Invented components of 1, 2 and 500 nodes; the last is spread over ten tasks' worth of cells.
     nodes = [(f"{c}{i}", c) for c, n in (("a", 1), ("b", 2), ("c", 500)) for i in range(n)]
